@@ -130,12 +130,14 @@ CSV_OPTIONS = {
 def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read snapshot CSV files (quoted multi-line text kept whole) and type their columns.
 
-    The file name of each row becomes ``source_file``.
+    ``source_file`` is the ``source_file=`` folder of a partitioned data set, or else the
+    name of the file each row came from.
     """
     text_schema = SNAPSHOT_THREADS[1:]
     raw = spark.read.options(**CSV_OPTIONS).schema(text_schema).csv(path)
-    named = raw.select(F.col("_metadata.file_name").alias("source_file"), "*")
-    return typed_snapshot(named)
+    if "source_file" not in raw.columns:
+        raw = raw.withColumn("source_file", F.col("_metadata.file_name"))
+    return typed_snapshot(raw)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
