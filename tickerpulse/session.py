@@ -49,9 +49,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one run of a job, under the shared checkpoint folder."""
+    """A fresh path for one run of a job, under the shared checkpoint folder.
+
+    The path is not created here: the first write into it creates it, so a writer in
+    ``errorifexists`` mode can use the path itself.
+    """
     root = checkpoint_root(spark)
-    path = os.path.join(root, "tickerpulse", name, uuid.uuid4().hex[:12])
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return os.path.join(root, "tickerpulse", name, uuid.uuid4().hex[:12])

@@ -31,7 +31,7 @@ def file_date(name: Column) -> Column:
     """
     field = F.split_part(name, F.lit("_"), F.lit(4))
     ok = name.startswith(FILE_PREFIX) & name.endswith(FILE_SUFFIX) & field.rlike(r"^[0-9]{8}$")
-    return F.when(ok, F.try_to_date(field, F.lit("yyyyMMdd")))
+    return F.when(ok, F.try_to_date(field, "yyyyMMdd"))
 
 
 def file_time(name: Column) -> Column:
