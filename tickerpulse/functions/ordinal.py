@@ -6,9 +6,11 @@ are range-partitioned on (group, order): a hot group is spread over many partiti
 order. Each partition numbers its rows; a small table of (partition, group) blocks
 gives, for every block, how many rows of the group lie in earlier partitions.
 
-The repartition names its partition count, so adaptive execution keeps it as it is and
-both reads of the shuffle see the same partitions. Group and order columns together
-must identify a row, and group keys must not be null.
+The ranged rows are read twice (to count the blocks and to number the rows), and a range
+shuffle samples its input to pick its bounds, so two evaluations could cut the data
+differently. The numbered partitions are therefore checkpointed once into the shared
+checkpoint folder and both reads use that copy. Group and order columns together must
+identify a row, and group keys must not be null.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerpulse.session import checkpoint_root
+
 
 def ordinal_within(
     df: DataFrame,
@@ -33,6 +37,8 @@ def ordinal_within(
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
     )
+    checkpoint_root(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
     earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
         ranged.groupBy("_part", *group_cols)

@@ -32,6 +32,10 @@ BUT_AFTER = 1.5
 EXCLAMATION_INCREMENT = 0.292
 EXCLAMATION_CAP = 4
 NORMALIZATION_ALPHA = 15.0
+# Lexicon weights are summed exactly as integer multiples of 1 / WEIGHT_SCALE.
+WEIGHT_SCALE = 1_000_000
+# Decimal places kept of a text's summed valence.
+SUM_DECIMALS = 9
 # Blend weights and label thresholds.
 COMPOUND_WEIGHT = 0.7
 WORD_WEIGHT = 0.3
@@ -44,16 +48,35 @@ _EDGE_PUNCT = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
 
 
 def with_word_score(units: DataFrame, merged: Column, name: str = "word_score") -> DataFrame:
-    """Add the word score of ``text`` against the merged lexicon map."""
+    """Add the word score of ``text`` against the merged lexicon map.
+
+    ``round((m + 1) / 2 * 100, 1)`` is computed exactly: the matched weights are summed
+    as integer multiples of ``1 / WEIGHT_SCALE``, and the rounding works on that exact
+    fraction, half up. Float sums in a different order would otherwise land on either
+    side of a rounding tie.
+    """
     pieces = F.transform(F.split(F.lower("text"), WS_RUN), lambda p: F.regexp_replace(p, NON_ALNUM, ""))
     weights = F.filter(F.transform(pieces, lambda p: F.try_element_at(merged, p)), lambda w: w.isNotNull())
     with_w = units.withColumn("_weights", weights)
-    n = F.size("_weights")
-    total = F.aggregate("_weights", F.lit(0.0), lambda acc, w: acc + w)
-    score = F.when(n > 0, F.round((total / n + F.lit(1.0)) / F.lit(2.0) * F.lit(100.0), 1)).otherwise(F.lit(50.0))
+    n = F.size("_weights").cast("long")
+    units_sum = F.aggregate(
+        "_weights", F.lit(0).cast("long"), lambda acc, w: acc + F.round(w * F.lit(WEIGHT_SCALE)).cast("long")
+    )
+    score = F.when(n > 0, word_score_from_sum(units_sum, n)).otherwise(F.lit(50.0))
     return with_w.withColumn(name, score).drop("_weights")
 
 
+def word_score_from_sum(scaled_sum: Column, n: Column) -> Column:
+    """``round((S / (W n) + 1) / 2 * 100, 1)`` for an integer sum ``S`` of weights scaled by W.
+
+    Ten times the score is ``p / q`` with ``p = 1000 (S + W n)`` and ``q = 2 W n``; half up
+    is ``floor((2p + q) / 2q)``, exact in double arithmetic for these magnitudes.
+    """
+    p = (scaled_sum + n * F.lit(WEIGHT_SCALE)) * F.lit(1000)
+    q = n * F.lit(2 * WEIGHT_SCALE)
+    return F.floor((p * 2 + q) / (q * 2)) / F.lit(10.0)
+
+
 def with_rule_valence(units: DataFrame, d: SentimentDictionary, name: str = "compound") -> DataFrame:
     """Add the compound valence of ``text`` (0 when no base term occurs).
 
@@ -90,7 +113,10 @@ def with_rule_valence(units: DataFrame, d: SentimentDictionary, name: str = "com
         )
         return F.when(v0.isNull(), F.lit(0.0)).otherwise(negated * damp)
 
-    summed = prepared.withColumn("_s", F.aggregate(F.transform(low, valence), F.lit(0.0), lambda acc, v: acc + v))
+    # Weights carry a few decimals, so the exact sum has at most about six; rounding to
+    # nine removes the binary noise that would make a sum of zero test as non-zero.
+    total = F.aggregate(F.transform(low, valence), F.lit(0.0), lambda acc, v: acc + v)
+    summed = prepared.withColumn("_s", F.round(total, SUM_DECIMALS))
     s = F.col("_s")
     bangs = F.least(count_char(F.col("text"), "!"), F.lit(EXCLAMATION_CAP))
     s2 = F.when(s != 0, s + F.signum(s) * F.lit(EXCLAMATION_INCREMENT) * bangs).otherwise(s)
