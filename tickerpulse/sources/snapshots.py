@@ -127,37 +127,50 @@ CSV_OPTIONS = {
 }
 
 
+# On read, a quoted empty field ("") comes back as this private-use character and is
+# then turned into '', while an unquoted empty field is null: so null and '' both survive.
+_EMPTY_MARK = "\ue000"
+
+# Writer options: null is an unquoted empty field, '' is written as "".
+WRITE_OPTIONS = {
+    **{k: v for k, v in CSV_OPTIONS.items() if k not in ("multiLine", "mode")},
+    "emptyValue": '""',
+    "nullValue": "",
+}
+
+
+def _restore_empty(raw: DataFrame) -> DataFrame:
+    text = [f.name for f in raw.schema.fields if f.dataType.typeName() == "string"]
+    return raw.withColumns(
+        {c: F.when(F.col(c) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(c)) for c in text}
+    )
+
+
+def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a CSV data set written by ``write_csv_table`` with a declared schema."""
+    raw = spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).schema(schema).csv(path)
+    return _restore_empty(raw)
+
+
 def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read snapshot CSV files (quoted multi-line text kept whole) and type their columns.
 
     ``source_file`` is the ``source_file=`` folder of a partitioned data set, or else the
     name of the file each row came from.
     """
-    text_schema = SNAPSHOT_THREADS[1:]
-    raw = spark.read.options(**CSV_OPTIONS).schema(text_schema).csv(path)
+    raw = read_csv_table(spark, path, SNAPSHOT_THREADS[1:])
     if "source_file" not in raw.columns:
         raw = raw.withColumn("source_file", F.col("_metadata.file_name"))
     return typed_snapshot(raw)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a CSV data set written by ``write_csv_table`` with a declared schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+def write_csv_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write a CSV data set with a header that ``read_csv_table`` reads back exactly.
 
-
-def write_csv_table(df: DataFrame, path: str) -> None:
-    """Write a CSV data set with a header that reads back exactly.
-
-    Null is written as an empty field and '' as a quoted empty string, so both survive;
-    quotes are doubled and spaces are kept.
+    Null is an empty field and '' a quoted empty string, so both survive; quotes are
+    doubled, newlines stay inside quoted fields and spaces are kept.
     """
-    (
-        df.write.mode("errorifexists")
-        .options(**{k: v for k, v in CSV_OPTIONS.items() if k not in ("multiLine", "mode")})
-        .option("quoteAll", "true")
-        .option("emptyValue", '""')
-        .csv(path)
-    )
+    df.write.mode("errorifexists").options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
 
 
 def snapshot_folder(root: str, stamp: str) -> str:
