@@ -30,9 +30,18 @@ def symbol_tickers_expr(text: Column, d: TickerDictionary) -> Column:
 
 
 def alias_tickers_expr(low: Column, d: TickerDictionary) -> Column:
-    """Distinct tickers whose alias is a substring of the already lower-cased text."""
-    hits = F.filter(d.aliases, lambda a: F.contains(low, a["alias"]))
-    return F.array_distinct(F.transform(hits, lambda a: a["ticker"]))
+    """Distinct tickers whose alias is a substring of the lower-cased text ``low``.
+
+    ``low`` is bound once per row as a lambda variable: written directly inside the
+    alias filter, the optimizer would fold the lower-casing into the lambda and redo it
+    for every alias.
+    """
+
+    def matches(text: Column) -> Column:
+        hits = F.filter(d.aliases, lambda a: F.contains(text, a["alias"]))
+        return F.array_distinct(F.transform(hits, lambda a: a["ticker"]))
+
+    return F.get(F.transform(F.array(low), matches), 0)
 
 
 def tickers_expr(text: Column, low: Column, d: TickerDictionary) -> Column:
