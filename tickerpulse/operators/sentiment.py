@@ -171,30 +171,42 @@ def comment_rollup(scored_comments: DataFrame) -> DataFrame:
     )
 
 
-def thread_scores(scored_posts: DataFrame, rollup: DataFrame) -> DataFrame:
-    """The nine sentiment columns per thread from the post unit and the comment roll-up.
+def thread_columns(with_list: bool = True) -> list[Column]:
+    """The sentiment columns of a thread row.
 
-    ``scored_posts`` has one row per thread with ``post_id, word_score, blend``.
+    The row holds the post unit's ``word_score`` and ``blend`` and the comment roll-up's
+    ``num_comments_analyzed`` and ``comment_mean`` (null for a thread without comments),
+    plus ``comment_word_scores`` when ``with_list``.
     """
-    joined = scored_posts.join(rollup, "post_id", "left")
     n = F.coalesce(F.col("num_comments_analyzed"), F.lit(0)).cast("long")
     mean = F.coalesce(F.col("comment_mean"), F.lit(0.0))
     overall = F.when(n > 0, F.lit(POST_WEIGHT) * F.col("blend") + F.lit(COMMENT_WEIGHT) * mean).otherwise(F.col("blend"))
-    return joined.select(
-        "post_id",
+    cols = [
         label(F.col("blend")).alias("post_sentiment"),
         scaled(F.col("blend")).alias("post_score"),
         F.col("word_score").alias("post_word_score"),
         label(mean).alias("comment_sentiment"),
         scaled(mean).alias("comment_score"),
-        F.coalesce("comment_word_scores", F.array().cast("array<double>")).alias("comment_word_scores"),
+    ]
+    if with_list:
+        cols.append(F.coalesce("comment_word_scores", F.array().cast("array<double>")).alias("comment_word_scores"))
+    return cols + [
         label(overall).alias("overall_sentiment"),
         scaled(overall).alias("overall_score"),
         n.alias("num_comments_analyzed"),
         F.col("blend").alias("_post"),
         mean.alias("_comment_mean"),
         overall.alias("_overall"),
-    )
+    ]
+
+
+def thread_scores(scored_posts: DataFrame, rollup: DataFrame) -> DataFrame:
+    """The nine sentiment columns per thread from the post unit and the comment roll-up.
+
+    ``scored_posts`` has one row per thread with ``post_id, word_score, blend``.
+    """
+    joined = scored_posts.join(rollup, "post_id", "left")
+    return joined.select("post_id", *thread_columns())
 
 
 SENTIMENT_COLUMNS = [

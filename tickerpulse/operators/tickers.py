@@ -83,8 +83,9 @@ def thread_tickers(post_units: DataFrame, comment_units: DataFrame | None, d: Ti
     """``post_id, mentioned_tickers``: sorted ticker set per thread over all its texts.
 
     Post units must hold one row per thread; comment units (or ``None`` to search only
-    the post text) are tagged on their own and folded in with a map-side distinct, so a
-    busy thread never becomes one task. Threads without a ticker get an empty list.
+    the post text) are tagged on their own and folded in with a ticker set that is merged
+    map-side, so a busy thread's state stays bounded by the ticker universe. Threads
+    without a ticker get an empty list.
     """
     post_tags = tag_texts(post_units, d, name="_post").select("post_id", "_post")
     if comment_units is None:
@@ -92,9 +93,8 @@ def thread_tickers(post_units: DataFrame, comment_units: DataFrame | None, d: Ti
     comment_tags = (
         tag_texts(comment_units, d)
         .select("post_id", F.explode("tickers").alias("ticker"))
-        .distinct()
         .groupBy("post_id")
-        .agg(F.collect_list("ticker").alias("_comments"))
+        .agg(F.collect_set("ticker").alias("_comments"))
     )
     return post_tags.join(comment_tags, "post_id", "left").select(
         "post_id",

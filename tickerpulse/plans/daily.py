@@ -85,13 +85,10 @@ def run_daily(spark: SparkSession, root: str, run_id: str = "daily", run_date: d
     checkpoint_root(spark)
     folder = job_folder(spark, "run_daily")
     feed = live.open_feed(spark, root)
-    tagged = live._tagged(feed)
-    scores = live._scores(feed)
     day = date_lit(run_date) if run_date is not None else utc_day(F.col("created"))
+    analyzed = live.analyzed_threads(feed).drop("forum", "created")
     scored = (
-        feed.posts.join(tagged, "post_id")
-        .join(threads.thread_comment_counts(feed.kept), "post_id", "left")
-        .join(scores, "post_id")
+        feed.posts.join(analyzed, "post_id")
         .select(
             day.alias("date"),
             F.lit(run_id).alias("run_id"),
@@ -102,7 +99,7 @@ def run_daily(spark: SparkSession, root: str, run_id: str = "daily", run_date: d
             "post_content",
             "post_author",
             "upvotes",
-            F.coalesce("num_comments", F.lit(0)).cast("long").alias("num_comments"),
+            F.col("num_comments_analyzed").alias("num_comments"),
             "created",
             "url",
             "mentioned_tickers",

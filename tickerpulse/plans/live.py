@@ -61,12 +61,53 @@ def _scores(feed: Feed) -> DataFrame:
     return sent.thread_scores(posts, sent.comment_rollup(comments))
 
 
+def analyzed_threads(feed: Feed) -> DataFrame:
+    """One row per current post: ``forum``, ``created``, ``mentioned_tickers`` and its scores.
+
+    Every text is tagged and scored in one projection. Comments then meet their thread
+    in a single aggregation by ``post_id`` whose state is bounded whatever the thread's
+    size: a count, a sum and the set of tickers (each comment contributes one statistics
+    row and one row per ticker it names, so the set is merged map-side). The per-comment
+    score list is not built here; ``score_threads`` builds it where it is asked for.
+    """
+
+    def tag_and_score(units: DataFrame) -> DataFrame:
+        return sent.score_units(tickers.tag_texts(units, feed.tickers), feed.sentiment)
+
+    post_units = feed.posts.select("post_id", "forum", "created", threads.post_text().alias("text"))
+    posts = tag_and_score(post_units).select(
+        "post_id", "forum", "created", F.col("tickers").alias("_post_tickers"), "word_score", "blend"
+    )
+    comments = tag_and_score(feed.kept).select(
+        "post_id", "blend", F.explode(F.concat(F.array(F.lit(None).cast("string")), "tickers")).alias("_ticker")
+    )
+    stat = F.col("_ticker").isNull()
+    stats = comments.groupBy("post_id").agg(
+        F.count_if(stat).alias("num_comments_analyzed"),
+        F.avg(F.when(stat, F.col("blend"))).alias("comment_mean"),
+        F.collect_set("_ticker").alias("_comment_tickers"),
+    )
+    empty = F.array().cast("array<string>")
+    return posts.join(stats, "post_id", "left").select(
+        "post_id",
+        "forum",
+        "created",
+        F.array_sort(
+            F.array_distinct(F.concat("_post_tickers", F.coalesce("_comment_tickers", empty)))
+        ).alias("mentioned_tickers"),
+        *sent.thread_columns(with_list=False),
+    )
+
+
 def _facts(feed: Feed, run_date: date | None = None) -> DataFrame:
     """Mention facts of the feed: one row per (thread, ticker) with its scores."""
-    tagged = _tagged(feed).join(feed.posts.select("post_id", "forum", "created"), "post_id")
     day = date_lit(run_date) if run_date is not None else utc_day(F.col("created"))
-    mentions = tagged.select("post_id", "forum", day.alias("date"), F.explode("mentioned_tickers").alias("ticker"))
-    return mentions.join(_scores(feed), "post_id")
+    analyzed = analyzed_threads(feed)
+    return analyzed.select(
+        "post_id", "forum", day.alias("date"), F.explode("mentioned_tickers").alias("ticker"), *[
+            c for c in analyzed.columns if c not in ("post_id", "forum", "created", "mentioned_tickers")
+        ]
+    )
 
 
 # ---------------------------------------------------------------- posts and comments
