@@ -10,9 +10,13 @@ broadcast never grows with the data unnoticed.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Largest dictionary, in rows, that is shipped to every task as one value.
 MAX_DICTIONARY_ROWS = 200_000
 
@@ -44,3 +48,18 @@ def entries(df: DataFrame, cols: list[str], what: str, max_rows: int = MAX_DICTI
 def values_array(df: DataFrame, col: str, what: str, max_rows: int = MAX_DICTIONARY_ROWS) -> Column:
     """Sorted ``array`` of the distinct values of one column."""
     return _bounded(df.select(col).distinct(), F.array_sort(F.collect_list(F.col(col))), what, max_rows)
+
+
+def bounded_broadcast(df: DataFrame, what: str, max_rows: int = MAX_DICTIONARY_ROWS) -> DataFrame:
+    """A dictionary table materialised once and marked for broadcast when it is small.
+
+    The table is cached and counted (a small job on a dictionary-sized table), so the
+    plans that read it share one copy instead of recomputing it. Within ``max_rows`` it
+    is marked for broadcast; beyond, it is joined with a shuffle instead of being
+    shipped whole to every task.
+    """
+    kept = df.persist()
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    log.warning("%s has more than %d rows; joined with a shuffle instead of a broadcast", what, max_rows)
+    return kept

@@ -47,82 +47,143 @@ NEGATIVE_AT = -0.05
 _EDGE_PUNCT = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
 
 
-def with_word_score(units: DataFrame, merged: Column, name: str = "word_score") -> DataFrame:
-    """Add the word score of ``text`` against the merged lexicon map.
+_TOKEN = "struct<kind:string,key:string,i:int,tok:string>"
+_TERM = "struct<i:int,tok:string,base:double,boost:double,neg:double,is_but:boolean>"
 
-    ``round((m + 1) / 2 * 100, 1)`` is computed exactly: the matched weights are summed
-    as integer multiples of ``1 / WEIGHT_SCALE``, and the rounding works on that exact
-    fraction, half up. Float sums in a different order would otherwise land on either
-    side of a rounding tie.
+
+def _token_rows(text: Column) -> Column:
+    """Every lookup a text needs, as one array of ``struct<kind, key, i, tok>``.
+
+    Kind ``w``: each piece of the lower-cased text split on white space, non-alphanumerics
+    deleted (word score). Kind ``v``: each token of the text split on white space, edge
+    punctuation stripped, empty tokens dropped, with its 0-based index ``i`` and its
+    lower-cased form as the key (rule valence).
     """
-    pieces = F.transform(F.split(F.lower("text"), WS_RUN), lambda p: F.regexp_replace(p, NON_ALNUM, ""))
-    weights = F.filter(F.transform(pieces, lambda p: F.try_element_at(merged, p)), lambda w: w.isNotNull())
-    with_w = units.withColumn("_weights", weights)
-    n = F.size("_weights").cast("long")
-    units_sum = F.aggregate(
-        "_weights", F.lit(0).cast("long"), lambda acc, w: acc + F.round(w * F.lit(WEIGHT_SCALE)).cast("long")
+    pieces = F.transform(
+        F.split(F.lower(text), WS_RUN),
+        lambda p: F.struct(
+            F.lit("w").alias("kind"),
+            F.regexp_replace(p, NON_ALNUM, "").alias("key"),
+            F.lit(None).cast("int").alias("i"),
+            F.lit(None).cast("string").alias("tok"),
+        ),
+    )
+    toks = F.filter(F.transform(F.split(text, WS_RUN), lambda t: F.regexp_replace(t, _EDGE_PUNCT, "")), lambda t: t != F.lit(""))
+    valence = F.transform(
+        toks,
+        lambda t, i: F.struct(F.lit("v").alias("kind"), F.lower(t).alias("key"), i.alias("i"), t.alias("tok")),
+    )
+    return F.concat(pieces, valence)
+
+
+def unit_lookups(units: DataFrame, d: SentimentDictionary, key: list[str], carry: list[str]) -> DataFrame:
+    """Per unit: ``key``, ``carry``, ``_n`` and ``_s`` (word-score sums) and ``_terms``.
+
+    The text's token rows are exploded, joined to the broadcast word table and folded
+    back by the unit key in one aggregation; the text itself is not repeated on the
+    token rows (only small per-unit values ride along). Units are usually partitioned
+    by their key already (deduplicated posts and comments are), so the aggregation
+    moves no data. ``_terms`` lists the tokens found among base terms, boosters,
+    negators and 'but' as ``struct<i, tok, base, boost, neg, is_but>`` in text order.
+    """
+    # The per-unit values are computed before the explode, in a projection of their own:
+    # next to the generator they would be evaluated (and the text carried) per token.
+    per_unit = units.select(
+        *key,
+        *carry,
+        F.col("text").rlike(r"\p{Ll}").alias("_has_lower"),
+        F.least(count_char(F.col("text"), "!"), F.lit(EXCLAMATION_CAP)).alias("_bangs"),
+        _token_rows(F.col("text")).alias("_tokens"),
+    )
+    prepared = per_unit.select(
+        *key, *carry, "_has_lower", "_bangs", F.explode_outer("_tokens").alias("_t")
+    )
+    looked = prepared.join(
+        d.words, (F.col("_t.kind") == F.col("kind")) & (F.col("_t.key") == F.col("key")), "left"
+    )
+    word = F.col("kind") == F.lit("w")
+    found = (F.col("kind") == F.lit("v")) & F.col("key").isNotNull()
+    term = F.struct(
+        F.col("_t.i").alias("i"), F.col("_t.tok").alias("tok"), "base", "boost", "neg", "is_but"
+    )
+    return looked.groupBy(*key).agg(
+        *[F.any_value(c).alias(c) for c in carry],
+        F.any_value("_has_lower").alias("_has_lower"),
+        F.any_value("_bangs").alias("_bangs"),
+        F.count_if(word).alias("_n"),
+        F.sum(F.when(word, F.round(F.col("weight") * F.lit(WEIGHT_SCALE)).cast("long"))).alias("_s"),
+        F.sort_array(F.collect_list(F.when(found, term))).alias("_terms"),
     )
-    score = F.when(n > 0, word_score_from_sum(units_sum, n)).otherwise(F.lit(50.0))
-    return with_w.withColumn(name, score).drop("_weights")
 
 
 def word_score_from_sum(scaled_sum: Column, n: Column) -> Column:
     """``round((S / (W n) + 1) / 2 * 100, 1)`` for an integer sum ``S`` of weights scaled by W.
 
     Ten times the score is ``p / q`` with ``p = 1000 (S + W n)`` and ``q = 2 W n``; half up
-    is ``floor((2p + q) / 2q)``, exact in double arithmetic for these magnitudes.
+    is ``floor((2p + q) / 2q)``, exact in double arithmetic for these magnitudes. Summing
+    integers makes the result independent of summation order, so a rounding tie never
+    lands on either side depending on the partitioning.
     """
     p = (scaled_sum + n * F.lit(WEIGHT_SCALE)) * F.lit(1000)
     q = n * F.lit(2 * WEIGHT_SCALE)
     return F.floor((p * 2 + q) / (q * 2)) / F.lit(10.0)
 
 
-def with_rule_valence(units: DataFrame, d: SentimentDictionary, name: str = "compound") -> DataFrame:
-    """Add the compound valence of ``text`` (0 when no base term occurs).
+def word_score_expr() -> Column:
+    """The word score of a unit row carrying ``_n`` and ``_s`` (50 when nothing matched)."""
+    n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
+    return F.when(n > 0, word_score_from_sum(F.col("_s"), n)).otherwise(F.lit(50.0))
+
 
-    The token arrays are columns of their own so each element lookup reads them
-    instead of re-splitting the text.
+def compound_expr() -> Column:
+    """The compound valence of a unit row carrying ``_terms``, ``_has_lower`` and ``_bangs``.
+
+    A booster or negator counts for a term when it sits one, two or three tokens before
+    it; since the listed tokens are sorted by index, those are among the three entries
+    just before the term's own entry. The valence is 0 when no base term occurs.
     """
-    toks = F.filter(
-        F.transform(F.split("text", WS_RUN), lambda t: F.regexp_replace(t, _EDGE_PUNCT, "")), lambda t: t != F.lit("")
-    )
-    prepared = (
-        units.withColumn("_toks", toks)
-        .withColumn("_low", F.transform("_toks", lambda t: F.lower(t)))
-        .withColumn("_has_lower", F.col("text").rlike(r"\p{Ll}"))
-        .withColumn("_but_at", F.array_position("_low", "but"))
-    )
-    low = F.col("_low")
-    but_at = F.col("_but_at")
+    listed = F.coalesce(F.col("_terms"), F.array().cast(f"array<{_TERM}>"))
+    but_at = F.array_min(F.transform(F.filter(listed, lambda e: e["is_but"]), lambda e: e["i"]))
 
-    def valence(w: Column, i: Column) -> Column:
-        v0 = F.try_element_at(d.base, w)
-        tok = F.get(F.col("_toks"), i)
+    def valence(e: Column, j: Column) -> Column:
+        v0 = e["base"]
+        tok = e["tok"]
         caps = tok.rlike(r"\p{Lu}") & ~tok.rlike(r"[\p{Ll}\p{Lt}]") & F.col("_has_lower")
         v1 = v0 + F.when(caps, F.lit(CAPS_INCREMENT) * F.signum(v0)).otherwise(F.lit(0.0))
-        before = [F.get(low, i - F.lit(k)) for k in (1, 2, 3)]
-        boosts = F.array(*[F.coalesce(F.try_element_at(d.boosters, b), F.lit(0.0)) for b in before])
+
+        def before(k: int, field: str) -> Column:
+            near = [F.get(listed, j - F.lit(m)) for m in (1, 2, 3)]
+            return F.coalesce(*[F.when(x["i"] == e["i"] - F.lit(k), x[field]) for x in near])
+
+        boosts = F.array(*[F.coalesce(before(k, "boost"), F.lit(0.0)) for k in (1, 2, 3)])
         boosted = F.aggregate(boosts, v1, lambda acc, b: acc + b * F.signum(acc))
-        neg = F.coalesce(*[F.try_element_at(d.negators, b) for b in before])
+        neg = F.coalesce(*[before(k, "neg") for k in (1, 2, 3)])
         negated = F.when(neg.isNotNull(), boosted * neg).otherwise(boosted)
-        pos = i + F.lit(1)
         damp = (
-            F.when((but_at > 0) & (pos < but_at), F.lit(BUT_BEFORE))
-            .when((but_at > 0) & (pos > but_at), F.lit(BUT_AFTER))
+            F.when(but_at.isNotNull() & (e["i"] < but_at), F.lit(BUT_BEFORE))
+            .when(but_at.isNotNull() & (e["i"] > but_at), F.lit(BUT_AFTER))
             .otherwise(F.lit(1.0))
         )
         return F.when(v0.isNull(), F.lit(0.0)).otherwise(negated * damp)
 
     # Weights carry a few decimals, so the exact sum has at most about six; rounding to
     # nine removes the binary noise that would make a sum of zero test as non-zero.
-    total = F.aggregate(F.transform(low, valence), F.lit(0.0), lambda acc, v: acc + v)
-    summed = prepared.withColumn("_s", F.round(total, SUM_DECIMALS))
-    s = F.col("_s")
-    bangs = F.least(count_char(F.col("text"), "!"), F.lit(EXCLAMATION_CAP))
-    s2 = F.when(s != 0, s + F.signum(s) * F.lit(EXCLAMATION_INCREMENT) * bangs).otherwise(s)
-    return summed.withColumn(name, s2 / F.sqrt(s2 * s2 + F.lit(NORMALIZATION_ALPHA))).drop(
-        "_toks", "_low", "_has_lower", "_but_at", "_s"
-    )
+    s = F.round(F.aggregate(F.transform(listed, valence), F.lit(0.0), lambda acc, v: acc + v), SUM_DECIMALS)
+    s2 = F.when(s != 0, s + F.signum(s) * F.lit(EXCLAMATION_INCREMENT) * F.col("_bangs")).otherwise(s)
+    return s2 / F.sqrt(s2 * s2 + F.lit(NORMALIZATION_ALPHA))
+
+
+_LOOKUP_COLUMNS = ["_has_lower", "_bangs", "_n", "_s", "_terms"]
+
+
+def with_word_score(units: DataFrame, d: SentimentDictionary, key: list[str], name: str = "word_score") -> DataFrame:
+    """``key`` and ``name``: the word score of each unit's ``text``."""
+    return unit_lookups(units, d, key, []).select(*key, word_score_expr().alias(name))
+
+
+def with_rule_valence(units: DataFrame, d: SentimentDictionary, key: list[str], name: str = "compound") -> DataFrame:
+    """``key`` and ``name``: the compound valence of each unit's ``text``."""
+    return unit_lookups(units, d, key, []).select(*key, compound_expr().alias(name))
 
 
 def blend_expr(compound: Column, word_score: Column) -> Column:
@@ -142,18 +203,22 @@ def label(x: Column) -> Column:
     )
 
 
-def score_units(units: DataFrame, d: SentimentDictionary, compound: str | None = None) -> DataFrame:
-    """Add ``word_score``, ``compound`` and ``blend`` to text units.
+def score_units(
+    units: DataFrame, d: SentimentDictionary, key: list[str], carry: list[str] | None = None, compound: str | None = None
+) -> DataFrame:
+    """``key``, ``carry``, ``word_score``, ``compound`` and ``blend`` for text units.
 
-    When ``compound`` names an existing column it is used as the valence as it is.
+    ``key`` identifies a unit; ``carry`` names other columns of the unit to keep (the
+    text is dropped). When ``compound`` names a column of the units (carried along), it
+    is used as the valence as it is.
     """
-    r = d.ref
-    with_ws = with_word_score(d.attach(units), r.merged)
-    if compound is None:
-        with_ws = with_rule_valence(with_ws, r)
-    elif compound != "compound":
-        with_ws = with_ws.withColumn("compound", F.col(compound))
-    return d.detach(with_ws.withColumn("blend", blend_expr(F.col("compound"), F.col("word_score"))))
+    keep = list(carry or [])
+    if compound is not None and compound not in keep:
+        keep.append(compound)
+    looked = unit_lookups(units, d, key, keep)
+    valence = compound_expr() if compound is None else F.col(compound)
+    scored = looked.withColumn("word_score", word_score_expr()).withColumn("compound", valence)
+    return scored.withColumn("blend", blend_expr(F.col("compound"), F.col("word_score"))).drop(*_LOOKUP_COLUMNS)
 
 
 def comment_rollup(scored_comments: DataFrame) -> DataFrame:

@@ -56,8 +56,10 @@ def _tagged(feed: Feed, include_comments: bool = True) -> DataFrame:
 
 
 def _scores(feed: Feed) -> DataFrame:
-    posts = sent.score_units(threads.post_units(feed.posts), feed.sentiment).select("post_id", "word_score", "blend")
-    comments = sent.score_units(feed.kept, feed.sentiment)
+    posts = sent.score_units(threads.post_units(feed.posts), feed.sentiment, ["post_id"]).select(
+        "post_id", "word_score", "blend"
+    )
+    comments = sent.score_units(feed.kept, feed.sentiment, ["comment_id"], carry=["post_id", "position"])
     return sent.thread_scores(posts, sent.comment_rollup(comments))
 
 
@@ -71,14 +73,16 @@ def analyzed_threads(feed: Feed) -> DataFrame:
     score list is not built here; ``score_threads`` builds it where it is asked for.
     """
 
-    def tag_and_score(units: DataFrame) -> DataFrame:
-        return sent.score_units(tickers.tag_texts(units, feed.tickers), feed.sentiment)
+    def tag_and_score(units: DataFrame, key: str) -> DataFrame:
+        tagged = tickers.tag_texts(units, feed.tickers)
+        carry = [c for c in tagged.columns if c not in (key, "text")]
+        return sent.score_units(tagged, feed.sentiment, [key], carry=carry)
 
     post_units = feed.posts.select("post_id", "forum", "created", threads.post_text().alias("text"))
-    posts = tag_and_score(post_units).select(
+    posts = tag_and_score(post_units, "post_id").select(
         "post_id", "forum", "created", F.col("tickers").alias("_post_tickers"), "word_score", "blend"
     )
-    comments = tag_and_score(feed.kept).select(
+    comments = tag_and_score(feed.kept, "comment_id").select(
         "post_id", "blend", F.explode(F.concat(F.array(F.lit(None).cast("string")), "tickers")).alias("_ticker")
     )
     stat = F.col("_ticker").isNull()
@@ -260,23 +264,21 @@ def merge_lexicon(spark: SparkSession, root: str) -> DataFrame:
 
 def _scored_units(feed: Feed) -> DataFrame:
     units = threads.text_units(feed.posts, feed.kept)
-    return sent.score_units(units, feed.sentiment)
+    return sent.score_units(units, feed.sentiment, ["post_id", "pos"])
 
 
 def word_score(spark: SparkSession, root: str) -> DataFrame:
     """``post_id, pos, word_score`` of every text unit."""
     feed = open_feed(spark, root)
     units = threads.text_units(feed.posts, feed.kept)
-    d = feed.sentiment
-    return sent.with_word_score(d.attach(units), d.ref.merged).select("post_id", "pos", "word_score")
+    return sent.with_word_score(units, feed.sentiment, ["post_id", "pos"]).select("post_id", "pos", "word_score")
 
 
 def rule_valence(spark: SparkSession, root: str) -> DataFrame:
     """``post_id, pos, compound`` of every text unit."""
     feed = open_feed(spark, root)
     units = threads.text_units(feed.posts, feed.kept)
-    d = feed.sentiment
-    return sent.with_rule_valence(d.attach(units), d.ref).select("post_id", "pos", "compound")
+    return sent.with_rule_valence(units, feed.sentiment, ["post_id", "pos"]).select("post_id", "pos", "compound")
 
 
 def blend_score(spark: SparkSession, root: str) -> DataFrame:
@@ -287,7 +289,9 @@ def blend_score(spark: SparkSession, root: str) -> DataFrame:
 def comment_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Per thread: comments analysed, mean comment blend and the rescaled blends."""
     feed = open_feed(spark, root)
-    rollup = sent.comment_rollup(sent.score_units(feed.kept, feed.sentiment))
+    rollup = sent.comment_rollup(
+        sent.score_units(feed.kept, feed.sentiment, ["comment_id"], carry=["post_id", "position"])
+    )
     return feed.posts.select("post_id").join(rollup, "post_id", "left").select(
         "post_id",
         F.coalesce("num_comments_analyzed", F.lit(0)).cast("long").alias("num_comments_analyzed"),

@@ -25,6 +25,10 @@ def merge_lexicon(lexicon_terms: DataFrame) -> DataFrame:
     return finance.unionByName(base.join(finance.select("term"), "term", "left_anti"))
 
 
+# The contrastive word of the rule valence.
+BUT = "but"
+
+
 class _Attached:
     """Dictionary values that ride along as columns of the rows that use them.
 
@@ -67,13 +71,18 @@ def ticker_dictionary(ticker_aliases: DataFrame, word_lists: DataFrame) -> Ticke
 
 
 @dataclass(frozen=True)
-class SentimentDictionary(_Attached):
-    """Lexicons and modifier words as per-task values."""
+class SentimentDictionary:
+    """Lexicons and modifier words as one small table that token rows join to.
+
+    ``words`` has ``kind, key, weight, base, boost, neg, is_but``. Rows of kind ``w``
+    hold the merged lexicon (finance over base) under its terms, for the word score.
+    Rows of kind ``v`` hold, per lower-cased word, the base-lexicon weight, booster
+    adjustment, negator factor and whether it is the contrastive 'but', for the rule
+    valence. The table is materialised once and broadcast when its size is within the
+    bound, so every token is looked up in a hash table on the task that holds it.
+    """
 
-    merged: Column  # map<term, weight>: finance over base, for the word score
-    base: Column  # map<term, weight>: base lexicon only, for the rule valence
-    boosters: Column  # map<word, adjustment>
-    negators: Column  # map<word, factor>
+    words: DataFrame
 
 
 def _first_weight(df: DataFrame, key: str) -> DataFrame:
@@ -81,11 +90,28 @@ def _first_weight(df: DataFrame, key: str) -> DataFrame:
 
 
 def sentiment_dictionary(lexicon_terms: DataFrame, word_lists: DataFrame) -> SentimentDictionary:
-    merged = lookup.weight_map(merge_lexicon(lexicon_terms), "term", "weight", "merged_lexicon")
-    base_rows = _first_weight(lexicon_terms.where(F.col("source") == "base").select("term", "weight").distinct(), "term")
-    base = lookup.weight_map(base_rows, "term", "weight", "base_lexicon")
-    boost_rows = _first_weight(word_lists.where(F.col("list_name") == "booster"), "word")
-    boosters = lookup.weight_map(boost_rows, "word", "weight", "boosters")
-    neg_rows = _first_weight(word_lists.where(F.col("list_name") == "negator"), "word")
-    negators = lookup.weight_map(neg_rows, "word", "weight", "negators")
-    return SentimentDictionary(merged, base, boosters, negators)
+    null = F.lit(None).cast("double")
+
+    def rows(df: DataFrame, kind: str, key: str, **values: Column) -> DataFrame:
+        cols = {"weight": null, "base": null, "boost": null, "neg": null, "is_but": F.lit(False), **values}
+        return df.select(F.lit(kind).alias("kind"), F.col(key).alias("key"), *[v.alias(k) for k, v in cols.items()])
+
+    merged = merge_lexicon(lexicon_terms)
+    base = _first_weight(lexicon_terms.where(F.col("source") == "base").select("term", "weight"), "term")
+    boosters = _first_weight(word_lists.where(F.col("list_name") == "booster"), "word")
+    negators = _first_weight(word_lists.where(F.col("list_name") == "negator"), "word")
+    but = lexicon_terms.sparkSession.range(1).select(F.lit(BUT).alias("word"))
+    valence = (
+        rows(base, "v", "term", base=F.col("weight"))
+        .unionByName(rows(boosters, "v", "word", boost=F.col("weight")))
+        .unionByName(rows(negators, "v", "word", neg=F.col("weight")))
+        .unionByName(rows(but, "v", "word", is_but=F.lit(True)))
+        .groupBy("kind", "key")
+        .agg(
+            null.alias("weight"),
+            *[F.first(c, ignorenulls=True).alias(c) for c in ("base", "boost", "neg")],
+            F.bool_or("is_but").alias("is_but"),
+        )
+    )
+    words = rows(merged, "w", "term", weight=F.col("weight")).unionByName(valence)
+    return SentimentDictionary(lookup.bounded_broadcast(words, "sentiment_words"))
