@@ -3,8 +3,10 @@
 For every row: the largest ``value`` among rows whose ``order`` is strictly smaller.
 Rows are range-partitioned on ``order`` (equal keys share a partition); inside each
 partition a range window gives the local running maximum, and a table with one row
-per partition gives the maximum of all earlier partitions. The repartition names its
-partition count, so adaptive execution keeps it and both reads agree.
+per partition gives the maximum of all earlier partitions. The ranged rows are read twice
+(for the per-partition maxima and for the local running maximum); a range shuffle
+samples its input to pick its bounds, so they are checkpointed once into the shared
+checkpoint folder and both reads use that copy.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerpulse.session import checkpoint_root
+
 
 def max_before(df: DataFrame, order_col: str, value_col: str, name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name``: max of ``value_col`` over rows with a strictly smaller ``order_col`` (a timestamp)."""
@@ -21,6 +25,8 @@ def max_before(df: DataFrame, order_col: str, value_col: str, name: str, partiti
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_o", F.unix_micros(F.col(order_col)))
     )
+    checkpoint_root(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
     local = Window.partitionBy("_part").orderBy("_o").rangeBetween(Window.unboundedPreceding, -1)
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     per_part = (
