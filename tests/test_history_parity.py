@@ -38,6 +38,7 @@ CASES = [
     ("top_by_sentiment", dashboard.top_by_sentiment, d.TOP_BY_SENTIMENT_SQL, {"avg": 0.0100001}),
     ("focus_top_tickers", dashboard.focus_top_tickers, d.FOCUSED_SERIES_SQL, {"value": 0.0100001}),
     ("series_domains", dashboard.series_domains, d.SERIES_DOMAINS_SQL, None),
+    ("sentiment_change", dashboard.sentiment_change, d.SENTIMENT_CHANGE_SQL, {"avg_overall_score": 0.0100001, "previous_score": 0.0100001, "change": 0.0200001}),
     ("export_views", dashboard.export_views, d.EXPORTED_VIEWS_SQL, ROUNDED_2),
     ("read_exports", dashboard.read_exports, d.EXPORTED_VIEWS_SQL, ROUNDED_2),
 ]

@@ -49,6 +49,7 @@ CASES = [
     ("daily_ticker_summary", live.daily_ticker_summary, q.DAILY_TICKER_SUMMARY_SQL, ROUNDED_2),
     ("company_summary", live.company_summary, q.COMPANY_SUMMARY_SQL, ROUNDED_1),
     ("top_companies", live.top_companies, q.TOP_COMPANIES_SQL, ROUNDED_1),
+    ("forum_daily_sentiment", live.forum_daily_sentiment, q.FORUM_DAILY_SENTIMENT_SQL, ROUNDED_2),
 ]
 
 

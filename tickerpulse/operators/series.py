@@ -179,3 +179,20 @@ def ticker_history(summary: DataFrame, ticker: str | None = None, days: int = 30
         chosen = F.lit(ticker)
     rows = summary.where(F.col("ticker") == chosen)
     return _ranked(rows, [F.col("date").desc()], days, HISTORY_COLUMNS)
+
+
+def sentiment_change(summary: DataFrame) -> DataFrame:
+    """Per (ticker, date) of the summary: the score, the previous stored date's score and the change.
+
+    The window is per ticker over its stored dates, so each group holds at most one row
+    per calendar day. ``change`` is null on a ticker's first date or when either score
+    is null.
+    """
+    w = Window.partitionBy("ticker").orderBy("date")
+    return summary.select(
+        "ticker",
+        "date",
+        "avg_overall_score",
+        F.lag("date").over(w).alias("previous_date"),
+        F.lag("avg_overall_score").over(w).alias("previous_score"),
+    ).withColumn("change", F.col("avg_overall_score") - F.col("previous_score"))

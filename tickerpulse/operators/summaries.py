@@ -98,3 +98,17 @@ def top_companies(summary: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` company-summary rows with the most threads, ties by ticker."""
     order = [F.col("post_score_count").desc(), F.col("ticker").asc()]
     return summary.orderBy(*order).limit(n).select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+
+
+def forum_daily_sentiment(analyzed: DataFrame) -> DataFrame:
+    """``date, forum, threads, avg_overall_score, positive, negative, neutral`` per (day, forum).
+
+    ``analyzed`` has one row per thread with ``created``, ``forum``, ``overall_score`` and
+    ``overall_sentiment``. The mean is rounded to 2 places.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("created") / F.lit(86_400_000_000)).cast("int"))
+    return analyzed.groupBy(day.alias("date"), "forum").agg(
+        F.count(F.lit(1)).alias("threads"),
+        F.round(F.avg("overall_score"), 2).alias("avg_overall_score"),
+        *[F.count_if(F.col("overall_sentiment") == F.lit(lab)).alias(lab) for lab in LABELS],
+    )

@@ -87,6 +87,11 @@ def focus_top_tickers(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return series.tagged_union(series.focus(s, top), series.focus(m, top))
 
 
+def sentiment_change(spark: SparkSession, root: str) -> DataFrame:
+    """Day-over-day change of each ticker's daily score across its stored dates."""
+    return series.sentiment_change(summary_of(spark, root))
+
+
 def series_domains(spark: SparkSession, root: str) -> DataFrame:
     """The dashboard's sorted date and ticker choice lists."""
     s, m = _series(spark, root)

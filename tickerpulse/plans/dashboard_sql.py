@@ -96,3 +96,10 @@ SELECT 'mentions_over_time', date, ticker, NULL, CAST(mention_count AS BIGINT),
 UNION ALL
 SELECT 'engagement_by_ticker', NULL, ticker, avg_overall_score, mention_count, total_comments FROM summary
 WHERE date = (SELECT max(date) FROM summary)"""
+
+SENTIMENT_CHANGE_SQL = _SERIES + """
+SELECT ticker, date, avg_overall_score,
+       lag(date) OVER (PARTITION BY ticker ORDER BY date) AS previous_date,
+       lag(avg_overall_score) OVER (PARTITION BY ticker ORDER BY date) AS previous_score,
+       avg_overall_score - lag(avg_overall_score) OVER (PARTITION BY ticker ORDER BY date) AS change
+FROM summary"""

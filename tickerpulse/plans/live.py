@@ -354,3 +354,12 @@ def company_summary(spark: SparkSession, root: str) -> DataFrame:
 def top_companies(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The company-summary rows with the most threads."""
     return summaries.top_companies(company_summary(spark, root), n)
+
+
+def forum_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day of creation and forum: threads, their mean overall score and label counts.
+
+    Forums are heavily skewed, so the counts and sums are combined map-side before the
+    shuffle by (date, forum).
+    """
+    return summaries.forum_daily_sentiment(analyzed_threads(open_feed(spark, root)))

@@ -390,3 +390,11 @@ TOP_COMPANIES_SQL = (
     + COMPANY_SUMMARY_SQL
     + ") ORDER BY post_score_count DESC, ticker LIMIT 10"
 )
+
+FORUM_DAILY_SENTIMENT_SQL = _with(_FEED, _TICKER_DICT, _UNIT_TICKERS, _SENTIMENT) + """
+SELECT CAST(p.created AS DATE) AS date, p.forum, count(*) AS threads, round(avg(s.overall_score), 2) AS avg_overall_score,
+       count(*) FILTER (WHERE s.overall_sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE s.overall_sentiment = 'negative') AS negative,
+       count(*) FILTER (WHERE s.overall_sentiment = 'neutral') AS neutral
+FROM posts p JOIN scores s USING (post_id)
+GROUP BY ALL"""
