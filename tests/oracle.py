@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the landed tables and compare it with a Spark result.
+"""Run result SQL in DuckDB over the landed tables and compare it with a Spark result.
 
 Rows are compared as multisets. Floats match within a small relative tolerance (sums
 in a different order differ in the last bits); a column may be given a wider absolute

@@ -1,4 +1,4 @@
-"""Snapshot-archive and dashboard jobs agree with their reference SQL."""
+"""Snapshot-archive and dashboard jobs agree with the SQL that states their result."""
 
 from __future__ import annotations
 
@@ -46,6 +46,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name,job,sql,tol", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, job, sql, tol):
+def test_matches_its_sql(spark, folder, name, job, sql, tol):
     root = data_dir(folder)
     compare(job(spark, root), connect(root), sql, tol)

@@ -1,4 +1,4 @@
-"""Live-feed jobs agree with their reference SQL on the tiny and the odd tables."""
+"""Live-feed jobs agree with the SQL that states their result on the tiny and the odd tables."""
 
 from __future__ import annotations
 
@@ -55,7 +55,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql,tol", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, job, sql, tol):
+def test_matches_its_sql(spark, folder, name, job, sql, tol):
     from tests.conftest import data_dir
 
     root = data_dir(folder)

@@ -1,4 +1,4 @@
-"""Quote jobs agree with their reference SQL."""
+"""Quote jobs agree with the SQL that states their result."""
 
 from __future__ import annotations
 
@@ -20,6 +20,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, job, sql):
+def test_matches_its_sql(spark, folder, name, job, sql):
     root = data_dir(folder)
     compare(job(spark, root), connect(root), sql)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dashboard jobs of ``plans.dashboard``.
+"""Result SQL (DuckDB dialect) for the dashboard jobs of ``plans.dashboard``.
 
 All of them read the history summary ``S`` that the snapshot archive rebuilds (see
 ``history_sql``), with the default date range 2026-02-01 to 2026-02-28, every ticker

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the snapshot-archive jobs of ``plans.history``.
+"""Result SQL (DuckDB dialect) for the snapshot-archive jobs of ``plans.history``.
 
 Each constant states, over ``snapshot_threads`` registered as a view, what one job
 returns. The test suite compares them with the Spark jobs. Ticker lists here are decoded

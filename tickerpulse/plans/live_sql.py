@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the live-feed jobs of ``plans.live``.
+"""Result SQL (DuckDB dialect) for the live-feed jobs of ``plans.live``.
 
 Each constant states, over the landed tables registered as views under their own names,
 what one job returns. The test suite runs them in DuckDB and compares the rows with the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the quote jobs of ``plans.quotes``.
+"""Result SQL (DuckDB dialect) for the quote jobs of ``plans.quotes``.
 
 Defaults: ``as_of`` is the newest ``fetched_at``, the cache lifetime is 5 minutes and
 every distinct ticker value is selected. The test suite compares these with the jobs.

@@ -1,8 +1,9 @@
-"""Reference SQL (DuckDB dialect) for the word-count model jobs of ``plans.training``.
+"""Result SQL (DuckDB dialect) for the word-count model jobs of ``plans.training``.
 
-Comment lists are decoded with a pattern for list literals of plain quoted strings,
-which covers the stored training comments; the general decoder is tested against
-Python's own literal parser. The test suite compares these with the Spark jobs.
+Comment lists are decoded with a pattern for list literals of quoted strings, with
+Python's escapes resolved, which covers the stored training comments; the general
+decoder is also tested against Python's own literal parser. The test suite compares
+these with the Spark jobs.
 """
 
 from __future__ import annotations
