@@ -40,3 +40,30 @@ def leading_double(col: Column) -> Column:
 def sign(col: Column) -> Column:
     """-1, 0 or 1 as a double."""
     return F.signum(col)
+
+
+# Values enter rounded means as integer multiples of 1 / MEAN_SCALE.
+MEAN_SCALE = 1_000_000
+
+
+def scaled_sum(col: Column) -> Column:
+    """Aggregate: the sum of ``col`` in integer units of 1 / MEAN_SCALE (nulls skipped)."""
+    return F.sum(F.round(col * F.lit(MEAN_SCALE)).cast("long"))
+
+
+def rounded_mean(total: Column, count: Column, places: int) -> Column:
+    """The mean ``total / count`` (``total`` from ``scaled_sum``) rounded half up to ``places``.
+
+    The rounding works on the exact fraction of two integers, so the result does not
+    depend on the order in which a float sum would have been taken; null when the count
+    is 0.
+    """
+    unit = MEAN_SCALE // 10**places
+    return F.when(
+        count > 0, F.floor((total * 2 + count * F.lit(unit)) / (count * F.lit(2 * unit))) / F.lit(float(10**places))
+    )
+
+
+def mean_rounded(col: Column, places: int) -> Column:
+    """Aggregate: the mean of ``col`` rounded to ``places`` with ``rounded_mean``."""
+    return rounded_mean(scaled_sum(col), F.count(col), places)

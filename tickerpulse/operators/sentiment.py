@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerpulse.functions.numbers import mean_rounded
 from tickerpulse.functions.text import NON_ALNUM, WS_RUN, count_char
 from tickerpulse.sources.dictionaries import SentimentDictionary
 
@@ -315,5 +316,5 @@ def sentiment_distribution(scores: DataFrame) -> DataFrame:
 def score_averages(scores: DataFrame) -> DataFrame:
     """Run-wide means of the four scores, to one decimal."""
     return scores.agg(
-        *[F.round(F.avg(c), 1).alias(c) for c in ("post_score", "comment_score", "overall_score", "post_word_score")]
+        *[mean_rounded(F.col(c), 1).alias(c) for c in ("post_score", "comment_score", "overall_score", "post_word_score")]
     )

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerpulse.functions.numbers import mean_rounded, rounded_mean, scaled_sum
+
 LABELS = ("positive", "negative", "neutral")
 
 SUMMARY_COLUMNS = [
@@ -48,7 +50,7 @@ def summarize_mentions(facts: DataFrame, keys: tuple[str, ...] = ("date", "ticke
     per_forum = facts.groupBy(*keys, "forum").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("num_comments_analyzed").alias("tc"),
-        *[F.sum(c).alias(f"s_{c}") for c in _SCORES],
+        *[scaled_sum(F.col(c)).alias(f"s_{c}") for c in _SCORES],
         *[F.count(c).alias(f"c_{c}") for c in _SCORES],
         *[F.count_if(F.col("overall_sentiment") == F.lit(lab)).alias(f"l_{lab}") for lab in LABELS],
     )
@@ -57,7 +59,7 @@ def summarize_mentions(facts: DataFrame, keys: tuple[str, ...] = ("date", "ticke
         F.sum("n").alias("total_posts"),
         F.coalesce(F.sum("tc"), F.lit(0)).cast("long").alias("total_comments"),
         *[
-            F.round(F.try_divide(F.sum(f"s_{c}"), F.sum(f"c_{c}")), 2).alias(f"avg_{c}")
+            rounded_mean(F.sum(f"s_{c}"), F.sum(f"c_{c}"), 2).alias(f"avg_{c}")
             for c in _SCORES
         ],
         *[F.sum(f"l_{lab}").alias(f"sentiment_{lab}") for lab in LABELS],
@@ -87,9 +89,9 @@ def company_summary(pairs: DataFrame) -> DataFrame:
     """
     return pairs.groupBy("ticker").agg(
         F.count("post_score").alias("post_score_count"),
-        F.round(F.avg("post_score"), 1).alias("post_score_mean"),
-        F.round(F.avg("comment_score"), 1).alias("comment_score_mean"),
-        F.round(F.avg("overall_score"), 1).alias("overall_score_mean"),
+        mean_rounded(F.col("post_score"), 1).alias("post_score_mean"),
+        mean_rounded(F.col("comment_score"), 1).alias("comment_score_mean"),
+        mean_rounded(F.col("overall_score"), 1).alias("overall_score_mean"),
         F.coalesce(F.sum("num_comments_analyzed"), F.lit(0)).cast("long").alias("num_comments_analyzed_sum"),
     )
 
@@ -109,6 +111,6 @@ def forum_daily_sentiment(analyzed: DataFrame) -> DataFrame:
     day = F.date_from_unix_date(F.floor(F.unix_micros("created") / F.lit(86_400_000_000)).cast("int"))
     return analyzed.groupBy(day.alias("date"), "forum").agg(
         F.count(F.lit(1)).alias("threads"),
-        F.round(F.avg("overall_score"), 2).alias("avg_overall_score"),
+        mean_rounded(F.col("overall_score"), 2).alias("avg_overall_score"),
         *[F.count_if(F.col("overall_sentiment") == F.lit(lab)).alias(lab) for lab in LABELS],
     )

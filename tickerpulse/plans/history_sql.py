@@ -58,8 +58,8 @@ breakdowns AS (
 summary AS (
   SELECT m.date, m.ticker, count(*) AS mention_count, count(*) AS total_posts,
          coalesce(sum(num_comments_analyzed), 0) AS total_comments,
-         round(avg(post_score), 2) AS avg_post_score, round(avg(comment_score), 2) AS avg_comment_score,
-         round(avg(overall_score), 2) AS avg_overall_score,
+         CASE WHEN count(post_score) > 0 THEN floor((2 * sum(CAST(round(post_score * 1000000) AS BIGINT)) + count(post_score) * 10000) / (2 * count(post_score) * 10000)) / 100.0 END AS avg_post_score, CASE WHEN count(comment_score) > 0 THEN floor((2 * sum(CAST(round(comment_score * 1000000) AS BIGINT)) + count(comment_score) * 10000) / (2 * count(comment_score) * 10000)) / 100.0 END AS avg_comment_score,
+         CASE WHEN count(overall_score) > 0 THEN floor((2 * sum(CAST(round(overall_score * 1000000) AS BIGINT)) + count(overall_score) * 10000) / (2 * count(overall_score) * 10000)) / 100.0 END AS avg_overall_score,
          count(*) FILTER (WHERE overall_sentiment = 'positive') AS sentiment_positive,
          count(*) FILTER (WHERE overall_sentiment = 'negative') AS sentiment_negative,
          count(*) FILTER (WHERE overall_sentiment = 'neutral') AS sentiment_neutral,

@@ -353,8 +353,8 @@ SELECT level, label, count(*) AS threads FROM (
 GROUP BY level, label"""
 
 SCORE_AVERAGES_SQL = _with(_FEED, _SENTIMENT) + """
-SELECT round(avg(post_score), 1) AS post_score, round(avg(comment_score), 1) AS comment_score,
-       round(avg(overall_score), 1) AS overall_score, round(avg(post_word_score), 1) AS post_word_score
+SELECT CASE WHEN count(post_score) > 0 THEN floor((2 * sum(CAST(round(post_score * 1000000) AS BIGINT)) + count(post_score) * 100000) / (2 * count(post_score) * 100000)) / 10.0 END AS post_score, CASE WHEN count(comment_score) > 0 THEN floor((2 * sum(CAST(round(comment_score * 1000000) AS BIGINT)) + count(comment_score) * 100000) / (2 * count(comment_score) * 100000)) / 10.0 END AS comment_score,
+       CASE WHEN count(overall_score) > 0 THEN floor((2 * sum(CAST(round(overall_score * 1000000) AS BIGINT)) + count(overall_score) * 100000) / (2 * count(overall_score) * 100000)) / 10.0 END AS overall_score, CASE WHEN count(post_word_score) > 0 THEN floor((2 * sum(CAST(round(post_word_score * 1000000) AS BIGINT)) + count(post_word_score) * 100000) / (2 * count(post_word_score) * 100000)) / 10.0 END AS post_word_score
 FROM scores"""
 
 _FACTS = """
@@ -366,8 +366,8 @@ facts AS (
 DAILY_TICKER_SUMMARY_SQL = _with(_FEED, _TICKER_DICT, _UNIT_TICKERS, _SENTIMENT, _FACTS) + """
 SELECT f.date, f.ticker, count(*) AS mention_count, count(*) AS total_posts,
        coalesce(sum(num_comments_analyzed), 0) AS total_comments,
-       round(avg(post_score), 2) AS avg_post_score, round(avg(comment_score), 2) AS avg_comment_score,
-       round(avg(overall_score), 2) AS avg_overall_score,
+       CASE WHEN count(post_score) > 0 THEN floor((2 * sum(CAST(round(post_score * 1000000) AS BIGINT)) + count(post_score) * 10000) / (2 * count(post_score) * 10000)) / 100.0 END AS avg_post_score, CASE WHEN count(comment_score) > 0 THEN floor((2 * sum(CAST(round(comment_score * 1000000) AS BIGINT)) + count(comment_score) * 10000) / (2 * count(comment_score) * 10000)) / 100.0 END AS avg_comment_score,
+       CASE WHEN count(overall_score) > 0 THEN floor((2 * sum(CAST(round(overall_score * 1000000) AS BIGINT)) + count(overall_score) * 10000) / (2 * count(overall_score) * 10000)) / 100.0 END AS avg_overall_score,
        count(*) FILTER (WHERE overall_sentiment = 'positive') AS sentiment_positive,
        count(*) FILTER (WHERE overall_sentiment = 'negative') AS sentiment_negative,
        count(*) FILTER (WHERE overall_sentiment = 'neutral') AS sentiment_neutral,
@@ -380,8 +380,8 @@ FROM facts f LEFT JOIN (
 GROUP BY f.date, f.ticker"""
 
 COMPANY_SUMMARY_SQL = _with(_FEED, _TICKER_DICT, _UNIT_TICKERS, _SENTIMENT, _FACTS) + """
-SELECT ticker, count(post_score) AS post_score_count, round(avg(post_score), 1) AS post_score_mean,
-       round(avg(comment_score), 1) AS comment_score_mean, round(avg(overall_score), 1) AS overall_score_mean,
+SELECT ticker, count(post_score) AS post_score_count, CASE WHEN count(post_score) > 0 THEN floor((2 * sum(CAST(round(post_score * 1000000) AS BIGINT)) + count(post_score) * 100000) / (2 * count(post_score) * 100000)) / 10.0 END AS post_score_mean,
+       CASE WHEN count(comment_score) > 0 THEN floor((2 * sum(CAST(round(comment_score * 1000000) AS BIGINT)) + count(comment_score) * 100000) / (2 * count(comment_score) * 100000)) / 10.0 END AS comment_score_mean, CASE WHEN count(overall_score) > 0 THEN floor((2 * sum(CAST(round(overall_score * 1000000) AS BIGINT)) + count(overall_score) * 100000) / (2 * count(overall_score) * 100000)) / 10.0 END AS overall_score_mean,
        coalesce(sum(num_comments_analyzed), 0) AS num_comments_analyzed_sum
 FROM facts GROUP BY ticker"""
 
@@ -392,7 +392,7 @@ TOP_COMPANIES_SQL = (
 )
 
 FORUM_DAILY_SENTIMENT_SQL = _with(_FEED, _TICKER_DICT, _UNIT_TICKERS, _SENTIMENT) + """
-SELECT CAST(p.created AS DATE) AS date, p.forum, count(*) AS threads, round(avg(s.overall_score), 2) AS avg_overall_score,
+SELECT CAST(p.created AS DATE) AS date, p.forum, count(*) AS threads, CASE WHEN count(s.overall_score) > 0 THEN floor((2 * sum(CAST(round(s.overall_score * 1000000) AS BIGINT)) + count(s.overall_score) * 10000) / (2 * count(s.overall_score) * 10000)) / 100.0 END AS avg_overall_score,
        count(*) FILTER (WHERE s.overall_sentiment = 'positive') AS positive,
        count(*) FILTER (WHERE s.overall_sentiment = 'negative') AS negative,
        count(*) FILTER (WHERE s.overall_sentiment = 'neutral') AS neutral
