@@ -28,9 +28,15 @@ def table_dir(root: str, name: str) -> str:
 
 
 def write_partitions(df: DataFrame, root: str, name: str, by: list[str]) -> None:
-    """Replace the partitions ``df`` touches, keep all others."""
+    """Replace the partitions ``df`` touches, keep all others.
+
+    A rebalance on the partition columns gathers each table partition's rows into few
+    tasks, so a date does not end up as one small file per upstream task; adaptive
+    execution splits a date that holds a large share of the rows over several tasks.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
         .parquet(table_dir(root, name))
