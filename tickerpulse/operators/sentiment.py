@@ -52,6 +52,16 @@ _TOKEN = "struct<kind:string,key:string,i:int,tok:string>"
 _TERM = "struct<i:int,tok:string,base:double,boost:double,neg:double,is_but:boolean>"
 
 
+def _unit_mark() -> Column:
+    """One row per unit that carries no token, so every unit survives the dictionary join."""
+    return F.struct(
+        F.lit("u").alias("kind"),
+        F.lit(None).cast("string").alias("key"),
+        F.lit(None).cast("int").alias("i"),
+        F.lit(None).cast("string").alias("tok"),
+    )
+
+
 def _token_rows(text: Column) -> Column:
     """Every lookup a text needs, as one array of ``struct<kind, key, i, tok>``.
 
@@ -94,14 +104,14 @@ def unit_lookups(units: DataFrame, d: SentimentDictionary, key: list[str], carry
         *carry,
         F.col("text").rlike(r"\p{Ll}").alias("_has_lower"),
         F.least(count_char(F.col("text"), "!"), F.lit(EXCLAMATION_CAP)).alias("_bangs"),
-        _token_rows(F.col("text")).alias("_tokens"),
-    )
-    prepared = per_unit.select(
-        *key, *carry, "_has_lower", "_bangs", F.explode_outer("_tokens").alias("_t")
+        F.concat(F.array(_unit_mark()), _token_rows(F.col("text"))).alias("_tokens"),
     )
+    prepared = per_unit.select(*key, *carry, "_has_lower", "_bangs", F.explode("_tokens").alias("_t"))
+    # Tokens found in no dictionary are dropped before the aggregation; the marker row
+    # keeps every unit, found words or not.
     looked = prepared.join(
         d.words, (F.col("_t.kind") == F.col("kind")) & (F.col("_t.key") == F.col("key")), "left"
-    )
+    ).where((F.col("_t.kind") == F.lit("u")) | F.col("key").isNotNull())
     word = F.col("kind") == F.lit("w")
     found = (F.col("kind") == F.lit("v")) & F.col("key").isNotNull()
     term = F.struct(
