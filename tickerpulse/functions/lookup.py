@@ -35,7 +35,10 @@ def weight_map(df: DataFrame, key: str, value: str, what: str, max_rows: int = M
 
 
 def member_map(df: DataFrame, key: str, what: str, max_rows: int = MAX_DICTIONARY_ROWS) -> Column:
-    """``map<key, true>`` of the distinct non-null values of one column: a set with O(1) lookup."""
+    """``map<key, true>`` of the distinct non-null values of one column, used as a set.
+
+    Spark looks keys up in a map value by scanning them, so this suits small sets.
+    """
     keys = df.where(F.col(key).isNotNull()).select(key).distinct()
     return _bounded(keys, F.map_from_entries(F.collect_list(F.struct(F.col(key), F.lit(True)))), what, max_rows)
 
