@@ -104,7 +104,9 @@ per_label AS (
 ),
 scored AS (
   SELECT p.post_id, p.label,
-         any_value(p.log_prior) + coalesce(sum(ln(coalesce(wc.count, 0) + 1) - p.log_norm), 0) AS log_score
+         any_value(p.log_prior)
+         + coalesce(sum(CASE WHEN tt.word IS NOT NULL THEN ln(coalesce(wc.count, 0) + 1) - p.log_norm END), 0)
+           AS log_score
   FROM per_label p
   LEFT JOIN thread_tokens tt ON tt.post_id = p.post_id
   LEFT JOIN word_counts wc ON wc.label = p.label AND wc.word = tt.word
