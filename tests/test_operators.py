@@ -153,3 +153,29 @@ def test_list_decoding(spark):
     nums = spark.createDataFrame([("[1.5, 2, nan]",)], "v string")
     (d,) = nums.select(decode_double_list(nums.v).alias("d")).collect()
     assert list(d.d.values) == [1.5, 2.0, None] and d.d.fallback is False
+
+
+def test_naive_bayes_scores_by_hand(spark):
+    # Made-up labeled examples and thread texts for the test.
+    from tickerpulse.operators import training as tr
+    from tickerpulse.sources.tables import TRAINING_THREADS
+
+    examples = spark.createDataFrame(
+        [
+            (1, "f", "great gains", None, None, "positive"),
+            (2, "f", "great", None, "['rally']", "positive"),
+            (3, "f", "awful losses", None, None, "negative"),
+        ],
+        TRAINING_THREADS,
+    )
+    texts = spark.createDataFrame(
+        [(10, None, None, "great rally"), (11, None, None, "nothing known"), (12, None, None, "42 !!")],
+        "post_id long, o1 long, o2 long, text string",
+    )
+    got = {r.post_id: (r.predicted_label, r.log_score) for r in tr.naive_bayes_predict(examples, texts).collect()}
+    vocab = 5  # great, gains, rally, awful, losses
+    pos = math.log(2 / 3) + math.log((2 + 1) / (4 + vocab)) + math.log((1 + 1) / (4 + vocab))
+    neg = math.log(1 / 3) + 2 * math.log(1 / (2 + vocab))
+    assert got[10][0] == "positive" and got[10][1] == pytest.approx(max(pos, neg))
+    assert got[11] == ("positive", pytest.approx(math.log(2 / 3)))
+    assert got[12] == ("positive", pytest.approx(math.log(2 / 3)))
