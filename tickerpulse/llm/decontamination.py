@@ -17,13 +17,14 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from uuid import uuid4
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.llm.rows import packed, read_table, small_arrow_batches
+from tickerpulse.llm.rows import once_per_worker, packed, read_table, small_arrow_batches
 
 WORD = re.compile(r"[^\W_]+")
 ERROR_RATE = 0.06
@@ -115,13 +116,12 @@ def blocks(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text"
 def found_items(text: Column, items: list[tuple[object, str]], error_rate: float = ERROR_RATE) -> Column:
     """An array of (item_id, edits) for each text."""
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
-    cache: list[Matcher] = []
+    token = uuid4().hex
 
     @F.arrow_udf("array<struct<item_id: long, edits: int>>")
     def of(texts: pa.Array) -> pa.Array:
-        if not cache:
-            cache.append(Matcher(items, error_rate))
-        return pa.array([[{"item_id": i, "edits": e} for i, e in cache[0].find(t.as_py())] for t in texts], kind)
+        matcher = once_per_worker(token, Matcher, items, error_rate)
+        return pa.array([[{"item_id": i, "edits": e} for i, e in matcher.find(t.as_py())] for t in texts], kind)
 
     return of(text)
 

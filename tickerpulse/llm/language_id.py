@@ -17,13 +17,14 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.llm.rows import packed, read_table, small_arrow_batches
+from tickerpulse.llm.rows import once_per_worker, packed, read_table, small_arrow_batches
 
 WORD = re.compile(r"[^\W\d_]+")
 FIT_ROWS = 10_000
@@ -62,18 +63,19 @@ class LanguageModel:
         self.words, *self.groups = [self._logs(t) for t in tables]
 
     @staticmethod
-    def _logs(table: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    def _logs(table: dict[str, np.ndarray]) -> dict[str, tuple[float, ...]]:
         if not table:
             return {}
         seen = np.array(list(table.values())) + 0.5
-        return dict(zip(table, np.log(seen / seen.sum(axis=0)).astype(np.float32)))
+        return dict(zip(table, map(tuple, np.log(seen / seen.sum(axis=0)).tolist())))
 
-    def new_word(self, word: str) -> np.ndarray:
+    def new_word(self, word: str) -> list[float]:
         """Scores of a word outside the table, from its longest known letter groups."""
         for n in range(GROUP_LETTERS, 0, -1):
-            if known := [self.groups[n - 1][g] for g in letter_groups(word, n) if g in self.groups[n - 1]]:
-                return np.mean(known, axis=0)
-        return np.zeros(len(self.languages), np.float32)
+            get = self.groups[n - 1].get
+            if known := [scores for g in letter_groups(word, n) if (scores := get(g))]:
+                return [sum(column) / len(known) for column in zip(*known)]
+        return [0.0] * len(self.languages)
 
 
 class Scorer(dict):
@@ -134,13 +136,12 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
 def predicted(model: LanguageModel, text: Column) -> Column:
     """A struct (lang_pred, score) for each text."""
     kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
-    cache: list[Scorer] = []
+    token = uuid4().hex
 
     @F.arrow_udf("lang_pred string, score double")
     def of(texts: pa.Array) -> pa.Array:
-        if not cache:
-            cache.append(Scorer(model))
-        return pa.array([dict(zip(("lang_pred", "score"), cache[0].predict(t.as_py()))) for t in texts], kind)
+        scorer = once_per_worker(token, Scorer, model)
+        return pa.array([dict(zip(("lang_pred", "score"), scorer.predict(t.as_py()))) for t in texts], kind)
 
     return of(text)
 

@@ -5,8 +5,8 @@ the weight of all ways to reach it; backward sampling then walks from the word's
 its start and picks each piece in proportion to that weight. The random numbers are a
 function of the row's key, the word's place and the step, so a row's segmentation never
 depends on partitioning or retries. A word's lattice is built once per task and then
-sampled for all its occurrences together. No piece crosses the start of a run of spaces,
-so sampling word by word equals sampling the whole text.
+sampled for all its occurrences together. No piece crosses the cuts between words, so
+sampling word by word equals sampling the whole text.
 
 Decoding gives back the text exactly: nothing is normalised, and a letter without a piece
 (or the piece mark itself) is written as its UTF-8 bytes.
@@ -23,19 +23,22 @@ import os
 import re
 from array import array
 from dataclasses import dataclass
+from itertools import chain
+from uuid import uuid4
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.llm.rows import read_table, small_arrow_batches
+from tickerpulse.llm.rows import once_per_worker, read_table, small_arrow_batches
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
 SHARPNESS = 1.0
 UNKNOWN_WEIGHT = -20.0
-EDGES_KEPT = 5_000_000
+EDGES_KEPT = 10_000_000
 GOLDEN, STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 
 
@@ -77,46 +80,90 @@ def uniform(seeds: np.ndarray) -> np.ndarray:
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53
 
 
+def word_pattern(pieces: list[str]) -> str:
+    """Cuts a text into runs of letters and runs of other signs, each with the spaces
+    before it, wherever no piece reaches across such a cut. A letter that shares a piece
+    with another sign counts as a sign."""
+    letter, signs = re.compile(r"[^\W\d_]"), set()
+    pairs = {p[i : i + 2] for p in pieces for i in range(len(p) - 1) if " " not in p[i : i + 2]}
+
+    def kind(c: str) -> bool:
+        return bool(letter.match(c)) and c not in signs
+
+    while mixed := {c for p in pairs if kind(p[0]) != kind(p[1]) for c in p if kind(c)}:
+        signs |= mixed
+    own = re.escape("".join(sorted(signs)))
+    return rf" *[^\W\d_{own}]+| *(?:(?! )[\W\d_{own}])+| +"
+
+
 class Sampler:
-    """Word lattices as flat arrays. Node n's incoming edges lie between n and n + 1 in
-    ``share``, spaced by their probability; ``before`` is an edge's first node (-1: the
-    word's start) and ``piece`` its piece, or minus the code of a letter without one."""
+    """Word lattices as flat arrays. A node is a place after a letter; its incoming edges
+    start at ``first[node]``. An edge has the share of its node's weight up to and with
+    this edge, the node before it (-1: the word's start) and its piece, or minus the code
+    of a letter without one."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.pieces, self.byte_ids = vocabulary.pieces, vocabulary.byte_ids
-        self.longest = max(map(len, self.pieces), default=1)
-        breaks = "".join(c for c in "\n\r\t" if not any(c in p for p in self.pieces))
-        self.word = re.compile(rf" *[^ {breaks}]+| +|[{breaks}]" if breaks else r" *[^ ]+| +")
+        names = list(vocabulary.pieces)
+        self.byte_ids = vocabulary.byte_ids
+        self.sizes = np.array([len(p) for p in names])
+        self.ids, self.weights = map(np.array, zip(*vocabulary.pieces.values()))
+        self.finder = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for i, piece in enumerate(names):
+            self.finder.add_word(piece, i)
+        self.finder.make_automaton()
+        self.word = re.compile(word_pattern(names))
         self.forget()
 
     def forget(self) -> None:
         self.ends: dict[str, int] = {}
-        self.share, self.before, self.piece, self.nodes = array("d"), array("q"), array("q"), 0
-
-    def add(self, word: str) -> int:
-        """Forward filtering of one word; returns its last node."""
-        base, reached = self.nodes, [0.0]
-        for end in range(1, len(word) + 1):
-            edges = []
-            for start in range(max(0, end - self.longest), end):
-                if found := self.pieces.get(word[start:end]):
-                    edges.append((reached[start] + found[1], start, found[0]))
-            if not edges or edges[-1][1] != end - 1:
-                code = ord(word[end - 1])
-                edges.append((reached[end - 1] + UNKNOWN_WEIGHT, end - 1, self.byte_ids[code] if code < 128 else -code))
-            top = max(edges)[0]
-            odds = [math.exp(e[0] - top) for e in edges]
-            total, so_far, node = sum(odds), 0.0, base + end - 1
-            reached.append(top + math.log(total))
-            for odd, (_, start, piece) in zip(odds, edges):
-                so_far += odd
-                self.share.append(node + so_far / total)
-                self.before.append(base + start - 1 if start else -1)
-                self.piece.append(piece)
-            self.share[-1] = node + 1
-        self.nodes += len(word)
-        self.ends[word] = self.nodes - 1
-        return self.nodes - 1
+        self.first, self.share, self.before, self.piece = array("i"), array("f"), array("i"), array("i")
+
+    def edges(self, words: list[str], starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Last letter, size, piece and weight of all pieces in the words, which begin at
+        ``starts`` when joined; a letter without a piece gets an edge of its own."""
+        joined = "\0".join(words) + "\0"
+        last, found = np.fromiter(chain.from_iterable(self.finder.iter(joined)), np.int64).reshape(-1, 2).T
+        bare = np.ones(len(joined), bool)
+        bare[last[self.sizes[found] == 1]] = bare[starts[1:] - 1] = bare[-1] = False
+        bare = np.flatnonzero(bare)
+        codes = [ord(joined[i]) for i in bare]
+        pieces = np.array([self.byte_ids[c] if c < 128 else -c for c in codes], np.int64)
+        return (
+            np.concatenate((last, bare)),
+            np.concatenate((self.sizes[found], np.ones(len(bare), np.int64))),
+            np.concatenate((self.ids[found], pieces)),
+            np.concatenate((self.weights[found], np.full(len(bare), UNKNOWN_WEIGHT))),
+        )
+
+    def add(self, words: list[str]) -> None:
+        """Forward filtering of new words, for all of them together by place in the word."""
+        room = np.array([len(w) + 1 for w in words])
+        starts = np.cumsum(room) - room
+        node, size, piece, weight = self.edges(words, starts)
+        place = node - np.repeat(starts, room)[node] + 1
+        order = np.lexsort((-size, node, place))
+        node, size, piece, weight, place = (x[order] for x in (node, size, piece, weight, place))
+        before = np.where(size == place, -1, node - size)
+        share, reached = np.empty(len(node)), np.zeros(room.sum() + 1)  # the last stands for a word's start
+        cuts = np.flatnonzero(np.diff(place, prepend=0, append=-1))
+        for a, b in zip(cuts, cuts[1:]):
+            heads = np.flatnonzero(np.diff(node[a:b], prepend=-1))
+            sizes = np.diff(heads, append=b - a)
+            ways = reached[before[a:b]] + weight[a:b]
+            top = np.maximum.reduceat(ways, heads)
+            odds = np.exp(ways - np.repeat(top, sizes))
+            total, so_far = np.add.reduceat(odds, heads), np.cumsum(odds)
+            share[a:b] = (so_far - np.repeat(so_far[heads] - odds[heads], sizes)) / np.repeat(total, sizes)
+            share[a + heads + sizes - 1] = 1
+            reached[node[a + heads]] = top + np.log(total)
+        order = np.argsort(node, kind="stable")
+        base, edges = len(self.first), len(self.share)
+        held = np.bincount(node, minlength=room.sum())
+        self.first.frombytes((edges + np.cumsum(held) - held).astype(np.int32).tobytes())
+        self.share.frombytes(share[order].astype(np.float32).tobytes())
+        self.before.frombytes(np.where(before < 0, -1, before + base)[order].astype(np.int32).tobytes())
+        self.piece.frombytes(piece[order].astype(np.int32).tobytes())
+        self.ends.update(zip(words, (base + starts + room - 2).tolist()))
 
     def encode(self, texts: list[str | None], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in a row, and where each text's ids begin and end."""
@@ -124,15 +171,22 @@ class Sampler:
             self.forget()
         words = [self.word.findall(" " + t) if t else [] for t in texts]
         sizes = np.array([len(w) for w in words], np.int64)
-        ends = self.ends
-        at = np.array([ends[w] if w in ends else self.add(w) for ws in words for w in ws], np.int64)
+        words = list(chain.from_iterable(words))
+        if new := set(words) - self.ends.keys():
+            self.add(list(new))
+        at = np.fromiter(map(self.ends.__getitem__, words), np.int64, len(words))
         first = np.repeat(np.cumsum(sizes) - sizes, sizes)
         seeds = np.repeat(keys.astype(np.uint64), sizes) + (np.arange(len(at)) - first).astype(np.uint64) * GOLDEN
-        share, before, piece = (np.frombuffer(a, kind) if len(a) else np.zeros(0, kind) for a, kind in ((self.share, float), (self.before, np.int64), (self.piece, np.int64)))
+        first, before, piece = (np.array(a, np.int32, copy=False) for a in (self.first, self.before, self.piece))
+        share = np.array(self.share, np.float32, copy=False)
         live, steps, taken = np.arange(len(at)), np.zeros(len(at), np.int64), []
         while len(live):
             seeds = seeds + STEP
-            edge = np.searchsorted(share, at + uniform(seeds), side="right")
+            edge, drawn = first[at], uniform(seeds).astype(np.float32)
+            passed = np.flatnonzero(share[edge] < drawn)
+            while len(passed):
+                edge[passed] += 1
+                passed = passed[share[edge[passed]] < drawn[passed]]
             taken.append((live, piece[edge]))
             steps[live] += 1
             going = (at := before[edge]) >= 0
@@ -160,13 +214,11 @@ class Sampler:
 
 def sampled_pieces(text: Column, key: Column, vocabulary: Vocabulary) -> Column:
     """The piece ids of each text, sampled by the row's key."""
-    cache: list[Sampler] = []
+    token = uuid4().hex
 
     @F.arrow_udf("array<int>")
     def of(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        if not cache:
-            cache.append(Sampler(vocabulary))
-        ids, bounds = cache[0].encode(texts.to_pylist(), keys.to_numpy(zero_copy_only=False))
+        ids, bounds = once_per_worker(token, Sampler, vocabulary).encode(texts.to_pylist(), keys.to_numpy(zero_copy_only=False))
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
 
     return of(text, F.xxhash64(key))

@@ -9,6 +9,7 @@ from tickerpulse.session import job_folder
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ARROW_ROWS = 2000
+_KEPT: dict = {}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,6 +41,14 @@ def first_of_repeats(df: DataFrame, *key: str) -> DataFrame:
     return df.withColumn("_nth", F.row_number().over(order)).filter("_nth = 1").drop("_nth")
 
 
+def once_per_worker(token: str, make, *args):
+    """What ``make`` builds from its arguments, kept by a Python worker from task to task;
+    one object per kind, so the next job's replaces it."""
+    if _KEPT.get(make, ("",))[0] != token:
+        _KEPT[make] = token, make(*args)
+    return _KEPT[make][1]
+
+
 def small_arrow_batches(spark: SparkSession) -> None:
     """Bound the rows that reach a Python worker at once, as documents can be long."""
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
