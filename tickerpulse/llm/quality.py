@@ -57,11 +57,11 @@ def votes(text: Column) -> dict[str, Column]:
 
 
 def estimate(patterns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Expectation maximisation: how often each heuristic casts each vote (-1, 0, 1) on bad
-    and on good documents, and each pattern's probability of being good. It starts from
+    """Expectation maximisation: how often a vote that a heuristic casts is bad and
+    good, on bad and on good documents (to abstain says nothing), and each pattern's probability of being good. It starts from
     doubt about any pattern with a bad vote, and holds that a heuristic calls at most
     ``WRONGLY_BAD`` of the good documents bad."""
-    cast = np.stack([patterns == v for v in (-1, 0, 1)], axis=2).astype(float)
+    cast = np.stack([patterns == v for v in (-1, 1)], axis=2).astype(float)
     chance = np.where((patterns < 0).any(axis=1), DOUBT, 1 - DOUBT)
     for _ in range(ROUNDS):
         sides = np.stack([1 - chance, chance]) * counts
