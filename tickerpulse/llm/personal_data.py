@@ -117,7 +117,8 @@ def personal_data_report(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def told(found: Column) -> Column:
         return F.array_join(F.transform(found, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KNOWN)]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(KNOWN)]
     base = F.filter("spans", lambda s: s["kind"] < len(KNOWN))
     return by_row.select("doc_id", *counts, F.sha2(told(base), 256).alias("base_sha256"), told(F.col("spans")).alias("spans"))
 

@@ -30,7 +30,7 @@ from tickerpulse.llm.suffixes import common_prefixes, parts, suffix_order, windo
 
 WINDOW = 50
 GROUP_BYTES = 16_000_000
-LONGS = pa.list_(pa.int64())
+LONGS, INTS = pa.list_(pa.int64()), pa.list_(pa.int32())
 
 
 def table(kinds: dict[str, pa.DataType], rows: list[tuple]) -> pa.Table:
@@ -46,6 +46,17 @@ def cut(keys: np.ndarray, *values: np.ndarray) -> Iterator[tuple]:
         yield int(keys[a]), *(v[turn[a:b]] for v in values)
 
 
+def routed(seed: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """A seed's bucket and its 32-bit mark within the bucket. Two seeds that share a mark
+    by chance only bring strings together that then turn out to differ."""
+    return (seed >> 32) % groups, seed.astype(np.int32)
+
+
+def named(bucket: np.ndarray | int, mark: np.ndarray) -> np.ndarray:
+    """Bucket and mark as one number."""
+    return (np.asarray(bucket, np.int64) << 32) | mark.view(np.uint32)
+
+
 def flat(column: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in column.chunks] or [np.zeros(0, np.int64)])
 
@@ -66,7 +77,7 @@ def text_bytes(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
 def seeds_by_bucket(docs: DataFrame, groups: int, window: int) -> DataFrame:
     """The different seeds of each batch and group of documents, with the smallest and the
     largest id that has them."""
-    kinds = {"bucket": pa.int64(), "seeds": LONGS, "ids": LONGS}
+    kinds = {"bucket": pa.int64(), "marks": INTS, "ids": LONGS}
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,10 +86,10 @@ def seeds_by_bucket(docs: DataFrame, groups: int, window: int) -> DataFrame:
                 seed, ids = seed[turn], ids[turn]
                 head = np.append(True, (seed[1:] != seed[:-1]) | (ids[1:] % groups != ids[:-1] % groups))
                 ends = np.flatnonzero(head | np.append(head[1:], True))
-                found = table(kinds, list(cut(seed[ends] % groups, seed[ends], ids[ends])))
+                found = table(kinds, list(cut(*routed(seed[ends], groups), ids[ends])))
                 yield from found.to_batches()
 
-    return docs.select("id", "text").mapInArrow(emit, "bucket long, seeds array<long>, ids array<long>")
+    return docs.select("id", "text").mapInArrow(emit, "bucket long, marks array<int>, ids array<long>")
 
 
 def shared_seeds(seeds: DataFrame, groups: int) -> DataFrame:
@@ -86,7 +97,7 @@ def shared_seeds(seeds: DataFrame, groups: int) -> DataFrame:
     kinds = {"part": pa.int64(), "seeds": LONGS}
 
     def find(held: pa.Table) -> pa.Table:
-        seed, ids = flat(held["seeds"]), flat(held["ids"])
+        seed, ids = named(held["bucket"][0].as_py(), flat(held["marks"])), flat(held["ids"])
         turn = np.lexsort((ids, seed))
         seed, ids = seed[turn], ids[turn]
         head = np.flatnonzero(np.append(True, seed[1:] != seed[:-1]))
@@ -97,24 +108,27 @@ def shared_seeds(seeds: DataFrame, groups: int) -> DataFrame:
     return seeds.groupBy("bucket").applyInArrow(find, "part long, seeds array<long>")
 
 
-def windows_by_bucket(docs: DataFrame, shared: DataFrame, buckets: int, window: int) -> DataFrame:
+def windows_by_bucket(docs: DataFrame, shared: DataFrame, groups: int, window: int) -> DataFrame:
     """The different strings around shared seeds in each group of documents, and who holds them."""
-    kinds = {"bucket": pa.int64(), "strings": pa.list_(pa.binary()), "string": LONGS, "ids": LONGS, "starts": LONGS}
+    kinds = {"bucket": pa.int64(), "strings": pa.binary(), "sizes": INTS, "string": INTS, "ids": LONGS, "starts": INTS}
 
     def emit(held: pa.Table, known: pa.Table) -> pa.Table:
         rows, seeds = [], np.unique(flat(known["seeds"]))
         if len(held) and len(seeds):
             for ids, place, first, last, seed, data in runs_of(held["id"].to_numpy(), text_bytes(held["text"]), window):
-                among = np.flatnonzero(seeds[np.minimum(np.searchsorted(seeds, seed), len(seeds) - 1)] == seed)
+                bucket_of, mark = routed(seed, groups)
+                name = named(bucket_of, mark)
+                among = np.flatnonzero(seeds[np.minimum(np.searchsorted(seeds, name), len(seeds) - 1)] == name)
                 raw = data.tobytes()
-                for bucket, mine in cut(seed[among] % buckets, among):
+                for bucket, mine in cut(bucket_of[among], among):
                     numbers: dict[bytes, int] = {}
                     ends = (last[mine] + window).tolist()
                     string = [numbers.setdefault(raw[a:b], len(numbers)) for a, b in zip(first[mine].tolist(), ends)]
-                    rows.append((bucket, list(numbers), string, ids[mine], place[mine]))
+                    packed = pa.compress(b"".join(numbers), codec="zstd", asbytes=True)
+                    rows.append((bucket, packed, [len(s) for s in numbers], string, ids[mine], place[mine]))
         return table(kinds, rows)
 
-    spec = "bucket long, strings array<binary>, string array<long>, ids array<long>, starts array<long>"
+    spec = "bucket long, strings binary, sizes array<int>, string array<int>, ids array<long>, starts array<int>"
     return docs.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(emit, spec)
 
 
@@ -142,8 +156,10 @@ def repeated_ranges(windows: DataFrame, groups: int, window: int) -> DataFrame:
     def find(held: pa.Table) -> pa.Table:
         numbers: dict[bytes, int] = {}
         string = []
-        for strings, own in zip(held["strings"], held["string"]):
-            renamed = np.array([numbers.setdefault(s, len(numbers)) for s in strings.as_py()])
+        for packed, sizes, own in zip(held["strings"], held["sizes"], held["string"]):
+            ends = np.cumsum(sizes.values.to_numpy())
+            raw = pa.decompress(packed.as_py(), int(ends[-1]), codec="zstd", asbytes=True)
+            renamed = np.array([numbers.setdefault(raw[a:b], len(numbers)) for a, b in zip([0, *ends.tolist()], ends.tolist())])
             string.append(renamed[own.values.to_numpy()])
         string, ids, places = np.concatenate(string), flat(held["ids"]), flat(held["starts"])
         holder = np.full(len(numbers), np.iinfo(np.int64).max)
@@ -198,10 +214,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = 2 * (total // group_bytes) + 13  # odd, to spread ids with a common factor
-    named = rows.filter("id is not null").withColumn("part", F.pmod("id", F.lit(groups)))
-    shared = shared_seeds(seeds_by_bucket(named, groups, window), groups)
-    windows = windows_by_bucket(named, shared, groups, window)
-    cleaned = removed(named, repeated_ranges(windows, groups, window))
+    grouped = rows.filter("id is not null").withColumn("part", F.pmod("id", F.lit(groups)))
+    shared = shared_seeds(seeds_by_bucket(grouped, groups, window), groups)
+    windows = windows_by_bucket(grouped, shared, groups, window)
+    cleaned = removed(grouped, repeated_ranges(windows, groups, window))
     nothing = F.lit(0).cast("long")
     whole = rows.filter("id is null").select("id", nothing.alias("n_removed"), nothing.alias("n_spans"), F.encode("text", "UTF-8").alias("kept"))
     return cleaned.union(whole).withColumnRenamed("id", "doc_id")
