@@ -179,3 +179,10 @@ def test_naive_bayes_scores_by_hand(spark):
     assert got[10][0] == "positive" and got[10][1] == pytest.approx(max(pos, neg))
     assert got[11] == ("positive", pytest.approx(math.log(2 / 3)))
     assert got[12] == ("positive", pytest.approx(math.log(2 / 3)))
+
+
+def test_only_whole_lists_of_strings_decode(spark):
+    texts = ["['A'] and more", "[1, 2]", "[true]", "[['b']]", "['a', ]", "['a\tb']", "['', \"it's\"]"]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [(list(r.d.values), r.d.fallback) for r in df.select(decode_string_list(df.v).alias("d")).collect()]
+    assert got == [([t], True) for t in texts[:4]] + [(["a"], False), (["a\tb"], False), (["", "it's"], False)]

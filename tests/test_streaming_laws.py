@@ -76,3 +76,28 @@ def test_mention_count_stream_in_time_slices_matches_the_row_rule(spark, tmp_pat
     mention_counts.run_stream(spark, str(source), root, state, "feed_posts_part*.parquet", max_files=1)
     got = {(r.day, r.ticker, r.mention_count) for r in mention_counts.stored_counts(spark, state).collect()}
     assert got == brute.stream_mention_counts(root)
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    root = data_dir("sf0.001")
+    for name in ("feed_posts", "snapshot_threads", "ticker_aliases", "word_lists"):
+        tables.load(spark, root, name).repartition(2).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert mention_counts.stream_mention_counts(spark, str(tmp_path)).count() > 0
+    got = _summary_rows(daily_summary.stream_daily_summary(spark, str(tmp_path)))
+    assert got == _summary_rows(history_summary(tables.load(spark, root, "snapshot_threads")))
+
+
+def test_mention_stream_survives_small_days_without_tickers(spark, tmp_path):
+    # Made-up posts, one file per day; the first day names no ticker.
+    root = data_dir("sf0.001")
+    state, source = str(tmp_path / "state"), tmp_path / "in"
+    ticker = tables.load(spark, root, "ticker_aliases").where("kind = 'fund' and length(ticker) > 2").first()["ticker"]
+    texts = ["nothing here", f"buy ${ticker} now", f"more ${ticker} today", "quiet"]
+    for i, text in enumerate(texts):
+        created = 1_767_600_000.0 + 86_400 * i
+        row = [(i, "f", text, None, "a", 1, created, "/f/x")]
+        day = spark.createDataFrame(row, "post_id long, forum string, title string, selftext string, author string, score long, created_utc double, permalink string")
+        day.withColumn("fetched_at", F.timestamp_seconds("created_utc")).coalesce(1).write.mode("append").parquet(str(source))
+        mention_counts.run_stream(spark, str(source), root, state, "*.parquet")
+    counts = [(r["ticker"], r["mention_count"]) for r in mention_counts.stored_counts(spark, state).collect()]
+    assert counts == [(ticker, 1)] * 2

@@ -35,7 +35,8 @@ def _unicode_escape(hex8: Column) -> Column:
 
 def literal_to_json(col: Column) -> Column:
     """Rewrite Python-only escapes of a list literal into JSON escapes."""
-    held = F.replace(col, F.lit("\\\\"), F.lit(_HOLD))
+    own = F.replace(col, F.lit(_HOLD), F.lit("\\ue000"))
+    held = F.replace(own, F.lit("\\\\"), F.lit(_HOLD))
     hexed = F.regexp_replace(held, r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
     pieces = F.split(hexed, r"(?=\\U[0-9a-fA-F]{8})")
     wide = F.array_join(
@@ -52,13 +53,23 @@ def literal_to_json(col: Column) -> Column:
     return F.replace(unwide, F.lit(_HOLD), F.lit("\\\\"))
 
 
+# A whole list of quoted strings, with or without a comma after the last.
+_STRING_LIST = (
+    r"""^\s*+\[(?:\s*+(?:'(?:[^'\\]|\\[\s\S])*+'|"(?:[^"\\]|\\[\s\S])*+")\s*+(?:,|(?=\])))*+\s*+\]\s*+$"""
+)
+
+
 def _is_empty(col: Column) -> Column:
     return col.isNull() | (col == F.lit("")) | (col == F.lit("[]"))
 
 
-def decode_string_list(col: Column) -> Column:
-    """``struct<values: array<string>, fallback: boolean>`` for a list-literal column."""
-    parsed = F.from_json(literal_to_json(col), "array<string>")
+def decode_string_list(col: Column, literal: str = _STRING_LIST) -> Column:
+    """``struct<values: array<string>, fallback: boolean>`` for a list-literal column.
+
+    Text that does not match ``literal`` as a whole is not a list of strings.
+    """
+    closed = F.regexp_replace(literal_to_json(col), r",\s*\]\s*$", "]")
+    parsed = F.when(col.rlike(literal), F.from_json(closed, "array<string>", {"allowUnquotedControlChars": "true"}))
     values = (
         F.when(_is_empty(col), F.array().cast("array<string>"))
         .when(parsed.isNotNull(), parsed)
@@ -72,7 +83,7 @@ def decode_double_list(col: Column) -> Column:
     """``struct<values: array<double>, fallback: boolean>``; non-number elements are null."""
     # Bare nan / inf names are not JSON; quote them so they decode as non-numbers.
     quoted = F.regexp_replace(col, r"(?<=[\[,\s])([+-]?(?:nan|inf))(?=\s*[\],])", "'$1'")
-    strings = decode_string_list(quoted)
+    strings = decode_string_list(quoted, r"^\s*\[[\s\S]*\]\s*$")
     values = F.when(_is_empty(col), F.array().cast("array<double>")).otherwise(
         F.transform(strings["values"], lambda x: parse_double(x))
     )

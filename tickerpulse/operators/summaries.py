@@ -13,7 +13,7 @@ combined inside each map task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.numbers import mean_rounded, rounded_mean, scaled_sum
@@ -114,3 +114,13 @@ def forum_daily_sentiment(analyzed: DataFrame) -> DataFrame:
         mean_rounded(F.col("overall_score"), 2).alias("avg_overall_score"),
         *[F.count_if(F.col("overall_sentiment") == F.lit(lab)).alias(lab) for lab in LABELS],
     )
+
+
+def summary_schema(spark: SparkSession):
+    """Schema of the summary rows for tables that may have none yet."""
+    empty = spark.createDataFrame(
+        [],
+        "date date, ticker string, forum string, post_score double, comment_score double, overall_score double, "
+        "overall_sentiment string, num_comments_analyzed bigint",
+    )
+    return summarize_mentions(empty).select(*SUMMARY_COLUMNS).schema

@@ -10,12 +10,13 @@ the summary and the exports read them without recomputing the scoring.
 from __future__ import annotations
 
 import logging
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.time import date_lit, utc_day
+from tickerpulse.functions.time import date_lit, utc_day, utc_ts_lit
 from tickerpulse.operators import summaries, threads
 from tickerpulse.plans import dashboard, live
 from tickerpulse.session import checkpoint_root, job_folder
@@ -36,7 +37,7 @@ def ingest_feed(spark: SparkSession, root: str) -> DataFrame:
     Returns the current posts with ``n_comments_landed``; the orphan comments go to a
     quarantine table whose size is logged.
     """
-    from tickerpulse.functions.time import epoch_to_ts
+    from tickerpulse.functions.time import epoch_to_ts, utc_ts_lit
 
     folder = job_folder(spark, "ingest_feed")
     posts = threads.current_posts(tables.load(spark, root, "feed_posts")).select(
@@ -76,15 +77,30 @@ def write_snapshot_csv(spark: SparkSession, root: str, stamp: str = "20260404_23
     return snapshots.read_threads_csv(spark, path)
 
 
-def run_daily(spark: SparkSession, root: str, run_id: str = "daily", run_date: date | None = None) -> DataFrame:
-    """Collect, tag, score, store, summarize and export one run; returns the run's summary rows.
+def run_daily(
+    spark: SparkSession,
+    root: str,
+    run_id: str = "daily",
+    run_date: date | None = None,
+    storage_root: str | None = None,
+    forums: list[str] | None = None,
+    as_of: datetime | None = None,
+    window: timedelta = timedelta(hours=24),
+) -> DataFrame:
+    """Collect, tag, score, store, summarize and export one run; returns the stored summary.
 
     ``run_date`` dates every stored row; by default each thread is dated by the UTC day it
-    was created. An empty feed stores and exports nothing.
+    was created. Runs gather under ``storage_root`` (by default a fresh folder); running a
+    ``run_id`` again replaces it. With ``forums`` or ``as_of`` only the posts of those
+    forums, or of the window before that time, are scored. An empty feed stores nothing.
     """
     checkpoint_root(spark)
-    folder = job_folder(spark, "run_daily")
+    folder = storage_root or job_folder(spark, "run_daily")
     feed = live.open_feed(spark, root)
+    if forums is not None or as_of is not None:
+        posts = feed.posts if forums is None else threads.select_forums(feed.posts, forums)
+        posts = posts if as_of is None else threads.recent_posts(posts, as_of, window).where(F.col("created") <= utc_ts_lit(as_of))
+        feed = replace(feed, posts=posts, kept=feed.kept.join(posts.select("post_id"), "post_id", "left_semi"))
     day = date_lit(run_date) if run_date is not None else utc_day(F.col("created"))
     analyzed = live.analyzed_threads(feed).drop("forum", "created")
     scored = (
@@ -116,25 +132,16 @@ def run_daily(spark: SparkSession, root: str, run_id: str = "daily", run_date: d
     )
     if scored.limit(1).count() == 0:
         log.warning("empty feed: nothing stored or exported")
-        return spark.createDataFrame([], summaries_schema(spark))
+        return spark.createDataFrame([], summaries.summary_schema(spark))
     mentions = scored.select("date", "run_id", "post_id", F.explode("mentioned_tickers").alias("ticker"))
-    storage.store_run(scored.drop("mentioned_tickers"), mentions, folder)
-    posts = storage.read_table(spark, folder, storage.POSTS_RAW)
-    stored = storage.read_table(spark, folder, storage.STOCK_MENTIONS)
-    touched = mentions.select("date").distinct()
-    facts = stored.join(touched, "date", "left_semi").join(posts, ["date", "run_id", "post_id"])
+    stored_posts = scored.drop("mentioned_tickers")
+    storage.store_run(stored_posts, mentions, folder)
+    touched = F.col("date").isin([r["date"] for r in scored.select("date").distinct().collect()])  # the run's days
+    posts = storage.read_table(spark, folder, storage.POSTS_RAW, stored_posts.schema).where(touched)
+    stored = storage.read_table(spark, folder, storage.STOCK_MENTIONS, mentions.schema).where(touched)
+    facts = stored.join(posts, ["date", "run_id", "post_id"])
     summary = summaries.summarize_mentions(facts).select(*summaries.SUMMARY_COLUMNS)
     storage.write_summary_dates(summary, folder)
-    result = storage.read_table(spark, folder, storage.DAILY_SUMMARY).select(*summaries.SUMMARY_COLUMNS)
+    result = storage.read_table(spark, folder, storage.DAILY_SUMMARY, summaries.summary_schema(spark)).select(*summaries.SUMMARY_COLUMNS)
     dashboard.write_exports(result, f"{folder}/exports")
     return result
-
-
-def summaries_schema(spark: SparkSession):
-    """Schema of the summary rows (for an empty result)."""
-    empty = spark.createDataFrame(
-        [],
-        "date date, ticker string, forum string, post_score double, comment_score double, overall_score double, "
-        "overall_sentiment string, num_comments_analyzed bigint",
-    )
-    return summaries.summarize_mentions(empty).select(*summaries.SUMMARY_COLUMNS).schema

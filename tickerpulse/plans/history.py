@@ -96,11 +96,10 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_list_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Decoded list columns of every snapshot row, with the fallback flag.
-
-    The number of rows that needed the fallback is logged from the same scan.
-    """
+    """Decoded list columns of every snapshot row, with the fallback flag; logs how many
+    rows needed the fallback."""
     decoded = snap.decode_list_columns(load_snapshots(spark, root))
+    count_fallbacks(decoded)
     return decoded
 
 
@@ -158,9 +157,8 @@ def save_run(spark: SparkSession, root: str) -> DataFrame:
     storing the same runs again replaces their partitions, so the result is unchanged.
     """
     folder = job_folder(spark, "save_run")
-    store_runs(spark, root, folder)
-    store_runs(spark, root, folder)
-    return storage.read_table(spark, folder, storage.STOCK_MENTIONS).select("date", "run_id", "row_number", "ticker")
+    rows = store_runs(spark, root, folder)
+    return storage.read_table(spark, folder, storage.STOCK_MENTIONS, _run_mentions(rows).schema).select("date", "run_id", "row_number", "ticker")
 
 
 def mention_facts(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
@@ -212,19 +210,19 @@ def replace_day_summary(spark: SparkSession, root: str, day: date | None = None)
     folder = job_folder(spark, "replace_day_summary")
     rows = store_runs(spark, root, folder)
     chosen = day or rows.agg(F.max("date")).first()[0]
-    summary = rebuild_day(spark, folder, chosen)
+    summary = rebuild_day(spark, folder, chosen, _posts_raw(rows).schema, _run_mentions(rows).schema)
     return summary
 
 
-def rebuild_day(spark: SparkSession, storage_root: str, day: date) -> DataFrame:
+def rebuild_day(spark: SparkSession, storage_root: str, day: date, post_schema=None, mention_schema=None) -> DataFrame:
     """Rebuild one summary date from the stored tables, replacing what was there."""
-    posts = storage.read_table(spark, storage_root, storage.POSTS_RAW).where(F.col("date") == F.lit(day))
-    mentions = storage.read_table(spark, storage_root, storage.STOCK_MENTIONS).where(F.col("date") == F.lit(day))
+    posts = storage.read_table(spark, storage_root, storage.POSTS_RAW, post_schema).where(F.col("date") == F.lit(day))
+    mentions = storage.read_table(spark, storage_root, storage.STOCK_MENTIONS, mention_schema).where(F.col("date") == F.lit(day))
     facts = mentions.join(posts, ["date", "run_id", "row_number"])
     summary = summaries.summarize_mentions(facts).select(*summaries.SUMMARY_COLUMNS)
     storage.clear_summary_date(spark, storage_root, day, summary.drop("date").schema)
     storage.write_summary_dates(summary, storage_root)
-    return storage.read_summary_date(spark, storage_root, day).select(*summaries.SUMMARY_COLUMNS)
+    return storage.read_summary_date(spark, storage_root, day, summary.schema).select(*summaries.SUMMARY_COLUMNS)
 
 
 def rebuild_history(spark: SparkSession, root: str) -> DataFrame:
@@ -244,6 +242,6 @@ def rebuild_history(spark: SparkSession, root: str) -> DataFrame:
     store_runs(spark, root, folder)
     summary = history_summary(snapshots)
     storage.write_summary_dates(summary, folder)
-    stored = storage.read_table(spark, folder, storage.DAILY_SUMMARY).select(*summaries.SUMMARY_COLUMNS)
+    stored = storage.read_table(spark, folder, storage.DAILY_SUMMARY, summary.schema).select(*summaries.SUMMARY_COLUMNS)
     dashboard.write_exports(stored, f"{folder}/exports")
     return stored

@@ -17,6 +17,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 POSTS_RAW = "posts_raw"
 STOCK_MENTIONS = "stock_mentions"
@@ -43,6 +44,12 @@ def write_partitions(df: DataFrame, root: str, name: str, by: list[str]) -> None
     )
 
 
+def exists(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether a table has ever been written."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_dir(root, name))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def store_run(posts: DataFrame, mentions: DataFrame, root: str) -> None:
     """Store a run's posts, then its mentions, each partitioned by date and run id."""
     write_partitions(posts, root, POSTS_RAW, ["date", "run_id"])
@@ -60,10 +67,12 @@ def clear_summary_date(spark: SparkSession, root: str, day: date, schema) -> Non
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_dir(root, name))
+def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """A stored table; with a schema it can also be read while it has no rows."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_dir(root, name))
 
 
-def read_summary_date(spark: SparkSession, root: str, day: date) -> DataFrame:
+def read_summary_date(spark: SparkSession, root: str, day: date, schema: StructType | None = None) -> DataFrame:
     """The stored summary rows of one date (date partition pruned)."""
-    return read_table(spark, root, DAILY_SUMMARY).where(F.col("date") == F.lit(day))
+    return read_table(spark, root, DAILY_SUMMARY, schema).where(F.col("date") == F.lit(day))

@@ -119,6 +119,16 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def stream_location(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """The folder and file pattern under which a stream finds a table's files: the table's
+    own folder, or the tables folder when the table is a single file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.getFileStatus(path).isDirectory():
+        return table_path(root, name), "*.parquet"
+    return root, f"{name}.parquet"
+
+
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))

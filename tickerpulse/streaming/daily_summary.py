@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickerpulse.operators import summaries
 from tickerpulse.session import job_folder
 from tickerpulse.sources import snapshots as snap
-from tickerpulse.sources import storage
+from tickerpulse.sources import storage, tables
 from tickerpulse.sources.tables import SNAPSHOT_THREADS
 
 FACT_COLUMNS = [
@@ -51,9 +51,13 @@ def apply_batch(batch: DataFrame, batch_id: int, storage_root: str) -> None:
         "date", "row_number", F.explode(snap.ticker_list(F.col("mentioned_tickers"))).alias("ticker")
     ).withColumn("run_id", F.lit(run_id))
     storage.store_run(typed, facts_of_batch, storage_root)
-    touched = facts_of_batch.select("date").distinct()
-    posts = storage.read_table(spark, storage_root, storage.POSTS_RAW).join(touched, "date", "left_semi")
-    stored = storage.read_table(spark, storage_root, storage.STOCK_MENTIONS).join(touched, "date", "left_semi")
+    days = [r["date"] for r in facts_of_batch.select("date").distinct().collect()]  # the few dates of a batch
+    if not days:
+        usable.unpersist()
+        return
+    touched = F.col("date").isin(days)
+    posts = storage.read_table(spark, storage_root, storage.POSTS_RAW, typed.schema).where(touched)
+    stored = storage.read_table(spark, storage_root, storage.STOCK_MENTIONS, facts_of_batch.schema).where(touched)
     facts = stored.join(posts.select("date", "run_id", "row_number", *FACT_COLUMNS), ["date", "run_id", "row_number"])
     summary = summaries.summarize_mentions(facts).select(*summaries.SUMMARY_COLUMNS)
     storage.write_summary_dates(summary, storage_root)
@@ -73,11 +77,15 @@ def run_stream(spark: SparkSession, source_folder: str, storage_root: str, file_
 
 
 def stored_summary(spark: SparkSession, storage_root: str) -> DataFrame:
-    return storage.read_table(spark, storage_root, storage.DAILY_SUMMARY).select(*summaries.SUMMARY_COLUMNS)
+    schema = summaries.summary_schema(spark)
+    if not storage.exists(spark, storage_root, storage.DAILY_SUMMARY):
+        return spark.createDataFrame([], schema)
+    return storage.read_table(spark, storage_root, storage.DAILY_SUMMARY, schema).select(*summaries.SUMMARY_COLUMNS)
 
 
 def stream_daily_summary(spark: SparkSession, root: str, storage_root: str | None = None) -> DataFrame:
     """Stream the snapshot table of a tables folder into a fresh (or given) store."""
     target = storage_root or job_folder(spark, "stream_daily_summary")
-    run_stream(spark, root, target, "snapshot_threads.parquet")
+    folder, files = tables.stream_location(spark, root, "snapshot_threads")
+    run_stream(spark, folder, target, files)
     return stored_summary(spark, target)

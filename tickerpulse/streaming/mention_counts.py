@@ -37,11 +37,24 @@ from tickerpulse.sources.tables import FEED_POSTS
 LATENESS = timedelta(hours=24)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+STATE = {
+    "batch_max": "max_event bigint, batch_id bigint",
+    "counted": "post_id bigint, fetched_at timestamp, tickers array<string>, day date, batch_id bigint",
+    "mention_counts": "ticker string, mention_count bigint, day date",
+    "closed_days": "day date, ticker string, mention_count bigint, closed_by bigint",
+}
+
+
+def _state(spark: SparkSession, state_root: str, name: str) -> DataFrame:
+    """A state table with its declared schema, also before it has any rows."""
+    if not storage.exists(spark, state_root, name):
+        return spark.createDataFrame([], STATE[name])
+    return spark.read.schema(STATE[name]).parquet(storage.table_dir(state_root, name))
+
+
+def _day_of(micros: int):
+    """The UTC day of epoch microseconds, whatever the time zone of the driver."""
+    return utc_day(F.timestamp_micros(F.lit(micros)))
 
 
 def apply_batch(
@@ -57,11 +70,9 @@ def apply_batch(
         rows.unpersist()
         return
     max_path = f"{state_root}/batch_max"
-    earlier = None
-    if _exists(spark, max_path):
-        earlier = spark.read.parquet(max_path).where(F.col("batch_id") < batch_id).agg(F.max("max_event")).first()[0]
+    earlier = _state(spark, state_root, "batch_max").where(F.col("batch_id") < batch_id).agg(F.max("max_event")).first()[0]
     with_wm = max_before(rows, "fetched_at", "event", "_prev")
-    prev = F.greatest(F.col("_prev"), F.lit(earlier)) if earlier is not None else F.col("_prev")
+    prev = F.greatest(F.col("_prev"), F.timestamp_micros(F.lit(earlier))) if earlier is not None else F.col("_prev")
     lateness_us = int(lateness / timedelta(microseconds=1))
     wm = F.timestamp_micros(F.unix_micros(prev) - F.lit(lateness_us))
     kept = with_wm.withColumn("_wm", wm).where(F.col("_wm").isNull() | (F.col("event") >= F.col("_wm")))
@@ -71,46 +82,35 @@ def apply_batch(
         .select("post_id", "r.*")
     )
     # The current watermark, after this batch: only counted days from its day on can hold a repeat.
-    batch_max = rows.agg(F.max("event")).first()[0]
-    top = max(batch_max, earlier) if earlier is not None else batch_max
-    horizon = top - lateness
-    counted_path = f"{state_root}/counted"
-    fresh = first
-    if _exists(spark, counted_path):
-        start_wm = (earlier - lateness) if earlier is not None else None
-        seen = spark.read.parquet(counted_path)
-        if start_wm is not None:
-            seen = seen.where(F.col("day") >= F.lit(start_wm.date()))
-        fresh = first.join(seen.where(F.col("batch_id") < batch_id).select("post_id"), "post_id", "left_anti")
+    batch_max = rows.agg(F.max(F.unix_micros("event"))).first()[0]
+    horizon = max(m for m in (batch_max, earlier, 0) if m is not None) - lateness_us
+    seen = _state(spark, state_root, "counted").where(F.col("batch_id") < batch_id)
+    if earlier is not None:
+        seen = seen.where(F.col("day") >= _day_of(earlier - lateness_us))
+    fresh = first.join(seen.select("post_id"), "post_id", "left_anti")
     units = fresh.select("post_id", "fetched_at", "event", threads.post_text("title", "selftext").alias("text"))
     tagged = tickers.tag_texts(units, d).select(
         utc_day(F.col("event")).alias("day"), "post_id", "fetched_at", "tickers", F.lit(batch_id).alias("batch_id")
     )
     storage.write_partitions(tagged, state_root, "counted", ["day", "batch_id"])
-    touched = spark.read.parquet(counted_path).where(F.col("batch_id") == batch_id).select("day").distinct()
+    touched = _state(spark, state_root, "counted").where(F.col("batch_id") == batch_id).select("day").distinct()
     counts = (
-        spark.read.parquet(counted_path)
+        _state(spark, state_root, "counted")
         .join(touched, "day", "left_semi")
         .select("day", F.explode("tickers").alias("ticker"))
         .groupBy("day", "ticker")
         .agg(F.count(F.lit(1)).alias("mention_count"))
     )
     storage.write_partitions(counts, state_root, "mention_counts", ["day"])
-    spark.createDataFrame([(batch_id, batch_max)], "batch_id bigint, max_event timestamp").write.mode("overwrite").option(
+    spark.createDataFrame([(batch_id, batch_max)], "batch_id bigint, max_event bigint").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("batch_id").parquet(max_path)
-    if _exists(spark, f"{state_root}/mention_counts"):
-        closed = (
-            spark.read.parquet(f"{state_root}/mention_counts")
-            .where(F.date_add(F.col("day"), 1) <= F.lit(horizon.date()))
-            .withColumn("closed_by", F.lit(batch_id))
-        )
-        already = f"{state_root}/closed_days"
-        if _exists(spark, already):
-            closed = closed.join(
-                spark.read.parquet(already).where(F.col("closed_by") < batch_id).select("day").distinct(), "day", "left_anti"
-            )
-        closed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("closed_by").parquet(already)
+    already = _state(spark, state_root, "closed_days").where(F.col("closed_by") < batch_id).select("day").distinct()
+    closed = _state(spark, state_root, "mention_counts").where(F.date_add(F.col("day"), 1) <= _day_of(horizon))
+    closed = closed.join(already, "day", "left_anti").withColumn("closed_by", F.lit(batch_id))
+    closed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("closed_by").parquet(
+        storage.table_dir(state_root, "closed_days")
+    )
     rows.unpersist()
 
 
@@ -148,15 +148,12 @@ def run_stream(
 
 
 def stored_counts(spark: SparkSession, state_root: str) -> DataFrame:
-    if not _exists(spark, f"{state_root}/mention_counts"):
-        return spark.createDataFrame([], "day date, ticker string, mention_count bigint")
-    return spark.read.parquet(f"{state_root}/mention_counts").select(
-        "day", "ticker", F.col("mention_count").cast("long")
-    )
+    return _state(spark, state_root, "mention_counts").select("day", "ticker", "mention_count")
 
 
 def stream_mention_counts(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
     """Stream the post table of a tables folder and return the per-day counts."""
     target = state_root or job_folder(spark, "stream_mention_counts")
-    run_stream(spark, root, root, target, "feed_posts.parquet")
+    folder, files = tables.stream_location(spark, root, "feed_posts")
+    run_stream(spark, folder, root, target, files)
     return stored_counts(spark, target)
