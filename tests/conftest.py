@@ -8,7 +8,6 @@ repeated rows and repeated keys).
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -23,8 +22,6 @@ def data_dir(name: str) -> str:
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app="tickerpulse-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tickerpulse-tests-"))
     yield session
 
 
