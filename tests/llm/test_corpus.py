@@ -180,7 +180,7 @@ def test_known_personal_data_and_context(spark):
     texts = ["a@b.co_c@d.org, 1.2.3.4.5.6.7.8 999.1.1.1 é +1 (663) 555-4510, 4539 1488 0343 6467!"]
     texts += [f"write to mail box user{i}@example.org now" for i in range(40)] + ["write to mail box agent77 now", "room 12"]
     got = {r["doc_id"]: r for r in personal_data.personal_data_report(made(spark, texts)).collect()}
-    first = "email:0:5,email:5:14,ip:16:23,ip:24:31,card:63:82,phone:44:61"
+    first = "email:0:6,email:6:14,ip:16:23,ip:24:31,card:63:82,phone:44:61"
     assert [got[0][f"n_{k}"] for k in personal_data.KNOWN] == [2, 2, 1, 1]
     assert got[0]["base_sha256"] == hashlib.sha256(first.encode()).hexdigest()
     assert got[41]["spans"] == "id:18:25" and got[42]["spans"] == ""
