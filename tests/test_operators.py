@@ -6,13 +6,13 @@ All texts, names and numbers below are made up for the tests.
 from __future__ import annotations
 
 import math
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pytest
 
 from tickerpulse.functions.lists import decode_double_list, decode_string_list
 from tickerpulse.operators import sentiment as sent
-from tickerpulse.operators import threads, tickers
+from tickerpulse.operators import series, threads, tickers
 from tickerpulse.sources import dictionaries
 from tickerpulse.sources.tables import FEED_COMMENTS, LEXICON_TERMS, TICKER_ALIASES, WORD_LISTS
 
@@ -107,6 +107,13 @@ def test_rule_valence_modifiers(spark, sentiment_dict):
     assert got == pytest.approx(want, abs=1e-12)
 
 
+def test_signs_around_words_do_not_count_as_words(spark, sentiment_dict):
+    texts = ["...not -- (good)", "\u2003good\u00a0--\n", "-" * 20_000 + "good", "- - -", None]
+    got = _scores(spark, sentiment_dict, texts)
+    assert [w for w, _, _ in got] == [75.0, 75.0, 75.0, 50.0, 50.0]
+    assert [c for _, c, _ in got][:4] == pytest.approx([_compound(2.0 * -0.74), _compound(2.0), _compound(2.0), 0.0], abs=1e-12)
+
+
 def test_blend_and_labels(spark, sentiment_dict):
     (w, c, b), = _scores(spark, sentiment_dict, ["good"])
     assert b == pytest.approx(0.7 * c + 0.3 * (w - 50) / 50)
@@ -186,3 +193,14 @@ def test_only_whole_lists_of_strings_decode(spark):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [(list(r.d.values), r.d.fallback) for r in df.select(decode_string_list(df.v).alias("d")).collect()]
     assert got == [([t], True) for t in texts[:4]] + [(["a"], False), (["a\tb"], False), (["", "it's"], False)]
+
+
+def test_choice_lists_and_grid_over_all_years(spark):
+    rows = "date date, ticker string, avg_overall_score double, mention_count long"
+    first, last = date(2026, 2, 1), date(2026, 2, 3)
+    summary = spark.createDataFrame([(last, "B", 1.0, 1), (first, "A", 2.0, 3), (first, "B", None, 2)], rows)
+    daily, counts = series.sentiment_series(summary), series.mentions_series(summary)
+    places = {(r.kind, r.idx, r.value) for r in series.series_domains(daily, counts).collect()}
+    assert places == {("date", 0, "2026-02-01"), ("date", 1, "2026-02-03"), ("ticker", 0, "A"), ("ticker", 1, "B")}
+    cells = series.dense_mentions(daily, counts, date(1000, 1, 1), date(9999, 12, 31)).collect()
+    assert {(r.ticker, r.date, r.mention_count) for r in cells} == {("A", first, 3), ("A", last, 0), ("B", first, 2), ("B", last, 1)}

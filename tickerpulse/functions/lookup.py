@@ -10,13 +10,9 @@ broadcast never grows with the data unnoticed.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 # Largest dictionary, in rows, that is shipped to every task as one value.
 MAX_DICTIONARY_ROWS = 200_000
 
@@ -29,11 +25,6 @@ def _bounded(df: DataFrame, value: Column, what: str, max_rows: int) -> Column:
     return df.agg(guarded.alias(what)).scalar()
 
 
-def weight_map(df: DataFrame, key: str, value: str, what: str, max_rows: int = MAX_DICTIONARY_ROWS) -> Column:
-    """``map<key, value>`` of a table whose keys are distinct."""
-    return _bounded(df, F.map_from_entries(F.collect_list(F.struct(F.col(key), F.col(value)))), what, max_rows)
-
-
 def member_map(df: DataFrame, key: str, what: str, max_rows: int = MAX_DICTIONARY_ROWS) -> Column:
     """``map<key, true>`` of the distinct non-null values of one column, used as a set.
 
@@ -53,16 +44,9 @@ def values_array(df: DataFrame, col: str, what: str, max_rows: int = MAX_DICTION
     return _bounded(df.select(col).distinct(), F.array_sort(F.collect_list(F.col(col))), what, max_rows)
 
 
-def bounded_broadcast(df: DataFrame, what: str, max_rows: int = MAX_DICTIONARY_ROWS) -> DataFrame:
-    """A dictionary table materialised once and marked for broadcast when it is small.
-
-    The table is cached and counted (a small job on a dictionary-sized table), so the
-    plans that read it share one copy instead of recomputing it. Within ``max_rows`` it
-    is marked for broadcast; beyond, it is joined with a shuffle instead of being
-    shipped whole to every task.
-    """
+def measured(df: DataFrame) -> DataFrame:
+    """A dictionary table computed once, so that plans share it and Spark knows its real
+    size when it chooses between a broadcast and a shuffle for its joins."""
     kept = df.persist()
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    log.warning("%s has more than %d rows; joined with a shuffle instead of a broadcast", what, max_rows)
+    kept.count()
     return kept

@@ -27,11 +27,6 @@ def strip_ws(col: Column) -> Column:
     return F.regexp_replace(col, f"^{WS_RUN}|{WS_RUN}$", "")
 
 
-def split_ws(col: Column) -> Column:
-    """Split on runs of white space, dropping the empty pieces at either end."""
-    return F.filter(F.split(col, WS_RUN), lambda p: p != F.lit(""))
-
-
 def word_runs(col: Column) -> Column:
     """All maximal word runs of the text, in order."""
     return F.regexp_extract_all(col, F.lit(f"({WORD_RUN})"), 1)

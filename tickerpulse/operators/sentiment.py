@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.numbers import mean_rounded
-from tickerpulse.functions.text import NON_ALNUM, WS_RUN, count_char
-from tickerpulse.sources.dictionaries import SentimentDictionary
+from tickerpulse.functions.text import NON_ALNUM, WS_CLASS, count_char
+from tickerpulse.sources.dictionaries import WEIGHT_SCALE, SentimentDictionary
 
 # Rule constants of the valence model: emphasis for an all-caps word, damping before and
 # after the first 'but', per-'!' emphasis and its cap, and the normalisation constant.
@@ -33,8 +33,6 @@ BUT_AFTER = 1.5
 EXCLAMATION_INCREMENT = 0.292
 EXCLAMATION_CAP = 4
 NORMALIZATION_ALPHA = 15.0
-# Lexicon weights are summed exactly as integer multiples of 1 / WEIGHT_SCALE.
-WEIGHT_SCALE = 1_000_000
 # Decimal places kept of a text's summed valence.
 SUM_DECIMALS = 9
 # Blend weights and label thresholds.
@@ -45,86 +43,86 @@ COMMENT_WEIGHT = 0.6
 POSITIVE_AT = 0.05
 NEGATIVE_AT = -0.05
 
-_EDGE_PUNCT = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
+# What separates two words: white space and every sign around it. The look-behind lets a
+# match start only at the first sign of a run, so long runs cost one pass.
+_BETWEEN_WORDS = rf"(?<!{NON_ALNUM}){NON_ALNUM}*?{WS_CLASS}{NON_ALNUM}*"
 
-
-_TOKEN = "struct<kind:string,key:string,i:int,tok:string>"
 _TERM = "struct<i:int,tok:string,base:double,boost:double,neg:double,is_but:boolean>"
 
 
-def _unit_mark() -> Column:
-    """One row per unit that carries no token, so every unit survives the dictionary join."""
-    return F.struct(
-        F.lit("u").alias("kind"),
-        F.lit(None).cast("string").alias("key"),
-        F.lit(None).cast("int").alias("i"),
-        F.lit(None).cast("string").alias("tok"),
-    )
-
-
 def _token_rows(text: Column) -> Column:
-    """Every lookup a text needs, as one array of ``struct<kind, key, i, tok>``.
+    """Every lookup a text needs, as one array of ``struct<key, i, tok, scored>``.
 
-    Kind ``w``: each piece of the lower-cased text split on white space, non-alphanumerics
-    deleted (word score). Kind ``v``: each token of the text split on white space, edge
-    punctuation stripped, empty tokens dropped, with its 0-based index ``i`` and its
-    lower-cased form as the key (rule valence).
+    A word is what stands between white space, without the signs at its edges. It is
+    looked up in lower case with its 0-based index ``i`` (rule valence). The word score
+    uses the same word without any signs: the same lookup serves both (``scored``) unless the
+    word has signs inside, which adds a lookup of its own.
     """
-    pieces = F.transform(
-        F.split(F.lower(text), WS_RUN),
-        lambda p: F.struct(
-            F.lit("w").alias("kind"),
-            F.regexp_replace(p, NON_ALNUM, "").alias("key"),
+    space = F.lit(" ")
+    words = F.filter(F.split(F.concat(space, text, space), _BETWEEN_WORDS), lambda t: t != F.lit(""))
+    whole = F.transform(
+        words,
+        lambda t, i: F.struct(
+            F.lower(t).alias("key"), i.alias("i"), t.alias("tok"), (~F.lower(t).rlike(NON_ALNUM)).alias("scored")
+        ),
+    )
+    bare = F.transform(
+        F.filter(words, lambda t: F.lower(t).rlike(NON_ALNUM)),
+        lambda t: F.struct(
+            F.regexp_replace(F.lower(t), NON_ALNUM, "").alias("key"),
             F.lit(None).cast("int").alias("i"),
             F.lit(None).cast("string").alias("tok"),
+            F.lit(True).alias("scored"),
         ),
     )
-    toks = F.filter(F.transform(F.split(text, WS_RUN), lambda t: F.regexp_replace(t, _EDGE_PUNCT, "")), lambda t: t != F.lit(""))
-    valence = F.transform(
-        toks,
-        lambda t, i: F.struct(F.lit("v").alias("kind"), F.lower(t).alias("key"), i.alias("i"), t.alias("tok")),
-    )
-    return F.concat(pieces, valence)
+    return F.concat(whole, bare)
 
 
 def unit_lookups(units: DataFrame, d: SentimentDictionary, key: list[str], carry: list[str]) -> DataFrame:
     """Per unit: ``key``, ``carry``, ``_n`` and ``_s`` (word-score sums) and ``_terms``.
 
-    The text's token rows are exploded, joined to the broadcast word table and folded
-    back by the unit key in one aggregation; the text itself is not repeated on the
-    token rows (only small per-unit values ride along). Units are usually partitioned
-    by their key already (deduplicated posts and comments are), so the aggregation
-    moves no data. ``_terms`` lists the tokens found among base terms, boosters,
-    negators and 'but' as ``struct<i, tok, base, boost, neg, is_but>`` in text order.
+    The text's token rows are exploded, joined to the word table and folded back by the
+    unit key in one aggregation. One row per unit without a token holds the unit's other
+    values, so token rows carry nothing but their key, and keeps units without a known
+    word; its lookup key is the unit's own, which spreads these rows if the join
+    shuffles. Units are usually partitioned by their key already (deduplicated posts
+    and comments are), so the aggregation moves no data. ``_terms`` lists the tokens
+    found among base terms, boosters, negators and 'but' as ``struct<i, tok, base, boost,
+    neg, is_but>`` in text order.
     """
     # The per-unit values are computed before the explode, in a projection of their own:
     # next to the generator they would be evaluated (and the text carried) per token.
-    per_unit = units.select(
-        *key,
+    held = F.struct(
         *carry,
         F.col("text").rlike(r"\p{Ll}").alias("_has_lower"),
         F.least(count_char(F.col("text"), "!"), F.lit(EXCLAMATION_CAP)).alias("_bangs"),
-        F.concat(F.array(_unit_mark()), _token_rows(F.col("text"))).alias("_tokens"),
     )
-    prepared = per_unit.select(*key, *carry, "_has_lower", "_bangs", F.explode("_tokens").alias("_t"))
-    # Tokens found in no dictionary are dropped before the aggregation; the marker row
-    # keeps every unit, found words or not.
-    looked = prepared.join(
-        d.words, (F.col("_t.kind") == F.col("kind")) & (F.col("_t.key") == F.col("key")), "left"
-    ).where((F.col("_t.kind") == F.lit("u")) | F.col("key").isNotNull())
-    word = F.col("kind") == F.lit("w")
-    found = (F.col("kind") == F.lit("v")) & F.col("key").isNotNull()
-    term = F.struct(
-        F.col("_t.i").alias("i"), F.col("_t.tok").alias("tok"), "base", "boost", "neg", "is_but"
+    tokens = F.coalesce(_token_rows(F.col("text")), F.array())
+    per_unit = units.select(*key, held.alias("_held"), tokens.alias("_tokens"))
+    unit_row = F.struct(
+        F.concat_ws(" ", F.lit(""), *key).alias("key"),
+        F.lit(None).cast("int").alias("i"),
+        F.lit(None).cast("string").alias("tok"),
+        F.lit(False).alias("scored"),
+        F.col("_held").alias("held"),
+    )
+    token_row = lambda t: F.struct(t["key"], t["i"], t["tok"], t["scored"], F.lit(None).alias("held"))
+    rows = per_unit.select(*key, F.concat(F.array(unit_row), F.transform("_tokens", token_row)).alias("_rows"))
+    # The outer form, as Spark adds a filter on the array below a plain explode and with it
+    # evaluates all that the array holds again.
+    prepared = rows.select(*key, F.explode_outer("_rows").alias("_t"))
+    # Tokens found in no dictionary are dropped before the aggregation.
+    looked = prepared.join(d.words, F.col("_t.key") == F.col("key"), "left").where(
+        F.col("_t.held").isNotNull() | F.col("key").isNotNull()
     )
-    return looked.groupBy(*key).agg(
-        *[F.any_value(c).alias(c) for c in carry],
-        F.any_value("_has_lower").alias("_has_lower"),
-        F.any_value("_bangs").alias("_bangs"),
-        F.count_if(word).alias("_n"),
-        F.sum(F.when(word, F.round(F.col("weight") * F.lit(WEIGHT_SCALE)).cast("long"))).alias("_s"),
-        F.sort_array(F.collect_list(F.when(found, term))).alias("_terms"),
+    term = F.struct(F.col("_t.i").alias("i"), F.col("_t.tok").alias("tok"), "base", "boost", "neg", "is_but")
+    folded = looked.groupBy(*key).agg(
+        F.any_value("_t.held", F.lit(True)).alias("_held"),
+        F.sum(F.when(F.col("_t.scored"), F.col("entries"))).alias("_n"),
+        F.sum(F.when(F.col("_t.scored"), F.col("scaled_weight"))).alias("_s"),
+        F.sort_array(F.collect_list(F.when(F.col("_t.i").isNotNull() & F.col("is_but").isNotNull(), term))).alias("_terms"),
     )
+    return folded.select(*key, "_held.*", "_n", "_s", "_terms")
 
 
 def word_score_from_sum(scaled_sum: Column, n: Column) -> Column:

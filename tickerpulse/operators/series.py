@@ -17,10 +17,10 @@ from typing import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerpulse.functions.ordinal import ordinal_within
+
 DEFAULT_LO = date(2026, 2, 1)
 DEFAULT_HI = date(2026, 2, 28)
-# Longest date range, in days, whose dates are shipped to every task as one list.
-MAX_GRID_DAYS = 100_000
 
 
 def sentiment_series(summary: DataFrame) -> DataFrame:
@@ -72,11 +72,8 @@ def ticker_rollup(sentiment: DataFrame, mentions: DataFrame) -> DataFrame:
 def date_axis(sentiment_unfiltered: DataFrame, lo: date, hi: date) -> Column:
     """Sorted distinct dates of the unfiltered sentiment series in [lo, hi], as one value.
 
-    Its size is bounded by the days in the range, which is checked.
+    Its size is bounded by the calendar: four bytes a day, 15 MB for all years to 9999.
     """
-    days = (hi - lo).days + 1
-    if days > MAX_GRID_DAYS:
-        raise ValueError(f"date range of {days} days is too long for a chart grid")
     dates = sentiment_unfiltered.where(F.col("date").between(F.lit(lo), F.lit(hi))).select("date").distinct()
     return dates.agg(F.array_sort(F.collect_list("date"))).scalar()
 
@@ -135,8 +132,8 @@ def series_domains(sentiment: DataFrame, mentions: DataFrame) -> DataFrame:
     tick = sentiment.select("ticker").unionByName(mentions.select("ticker")).distinct().select(
         F.lit("ticker").alias("kind"), F.col("ticker").alias("value")
     )
-    w = Window.partitionBy("kind").orderBy("value")
-    return dates.unionByName(tick).select("kind", (F.row_number().over(w) - 1).cast("int").alias("idx"), "value")
+    placed = ordinal_within(dates.unionByName(tick), ["kind"], ["value"], "place")
+    return placed.select("kind", (F.col("place") - 1).alias("idx"), "value")
 
 
 def latest_engagement(summary: DataFrame) -> DataFrame:

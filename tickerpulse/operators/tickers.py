@@ -74,11 +74,6 @@ def ticker_universe(ticker_aliases: DataFrame) -> DataFrame:
     return ticker_aliases.groupBy("ticker").agg(F.bool_or(F.col("alias").isNotNull()).alias("matched_by_alias"))
 
 
-def explode_pairs(df: DataFrame, key: str, arr: Column, name: str) -> DataFrame:
-    """One ``(key, name)`` row per array element."""
-    return df.select(key, F.explode(arr).alias(name))
-
-
 def thread_tickers(post_units: DataFrame, comment_units: DataFrame | None, d: TickerDictionary) -> DataFrame:
     """``post_id, mentioned_tickers``: sorted ticker set per thread over all its texts.
 

@@ -134,11 +134,12 @@ def export_frames(summary: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_exports(summary: DataFrame, folder: str) -> dict[str, str]:
-    """Write each view as JSON records (nulls kept), one sorted file per view."""
+    """Write each view as JSON records (nulls kept) in sorted part files: read in the order
+    of their names, they give the whole view in order."""
     paths = {}
     for view, df in export_frames(summary).items():
         path = f"{folder}/{view}"
-        df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+        df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
         paths[view] = path
     return paths
 

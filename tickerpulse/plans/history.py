@@ -115,11 +115,6 @@ def coerce_scores(spark: SparkSession, root: str) -> DataFrame:
     return snap.coerce_scores(load_snapshots(spark, root))
 
 
-def typed_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Every snapshot row with typed columns."""
-    return snap.typed_snapshot(load_snapshots(spark, root))
-
-
 # ---------------------------------------------------------------- stored runs
 
 

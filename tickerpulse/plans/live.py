@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,13 @@ class Feed:
     posts: DataFrame  # normalized current posts
     kept: DataFrame  # kept comments: comment_id, post_id, position, text
     tickers: dictionaries.TickerDictionary
-    sentiment: dictionaries.SentimentDictionary
+    root: str
+
+    @cached_property
+    def sentiment(self) -> dictionaries.SentimentDictionary:
+        """Built on first use, as only scoring jobs read it."""
+        lexicon = tables.load(self.spark, self.root, "lexicon_terms")
+        return dictionaries.sentiment_dictionary(lexicon, tables.load(self.spark, self.root, "word_lists"))
 
 
 def open_feed(
@@ -40,13 +47,12 @@ def open_feed(
     kept = threads.clean_comments(threads.current_comments(tables.load(spark, root, "feed_comments")), cutoff)
     aliases = tables.load(spark, root, "ticker_aliases")
     words = tables.load(spark, root, "word_lists")
-    lexicon = tables.load(spark, root, "lexicon_terms")
     return Feed(
         spark,
         posts,
         kept,
         dictionaries.ticker_dictionary(aliases, words),
-        dictionaries.sentiment_dictionary(lexicon, words),
+        root,
     )
 
 

@@ -27,6 +27,8 @@ def merge_lexicon(lexicon_terms: DataFrame) -> DataFrame:
 
 # The contrastive word of the rule valence.
 BUT = "but"
+# Lexicon weights are summed exactly as integer multiples of 1 / WEIGHT_SCALE.
+WEIGHT_SCALE = 1_000_000
 
 
 class _Attached:
@@ -72,14 +74,14 @@ def ticker_dictionary(ticker_aliases: DataFrame, word_lists: DataFrame) -> Ticke
 
 @dataclass(frozen=True)
 class SentimentDictionary:
-    """Lexicons and modifier words as one small table that token rows join to.
-
-    ``words`` has ``kind, key, weight, base, boost, neg, is_but``. Rows of kind ``w``
-    hold the merged lexicon (finance over base) under its terms, for the word score.
-    Rows of kind ``v`` hold, per lower-cased word, the base-lexicon weight, booster
-    adjustment, negator factor and whether it is the contrastive 'but', for the rule
-    valence. The table is materialised once and broadcast when its size is within the
-    bound, so every token is looked up in a hash table on the task that holds it.
+    """Lexicons and modifier words as one table that token rows join to.
+
+    ``words`` has one row per ``key``. For the word score, ``entries`` and
+    ``scaled_weight`` are the number and summed weight of the merged lexicon's entries
+    (finance over base) for that term, the weight as an integer multiple of
+    1 / ``WEIGHT_SCALE``. For the rule valence, ``base``, ``boost``, ``neg`` and ``is_but``
+    are the base-lexicon weight, booster adjustment, negator factor and whether it is
+    the contrastive 'but'; ``is_but`` is null for words that the valence does not use.
     """
 
     words: DataFrame
@@ -90,28 +92,28 @@ def _first_weight(df: DataFrame, key: str) -> DataFrame:
 
 
 def sentiment_dictionary(lexicon_terms: DataFrame, word_lists: DataFrame) -> SentimentDictionary:
-    null = F.lit(None).cast("double")
+    kinds = {"entries": "long", "scaled_weight": "long", "base": "double", "boost": "double", "neg": "double", "is_but": "boolean"}
 
-    def rows(df: DataFrame, kind: str, key: str, **values: Column) -> DataFrame:
-        cols = {"weight": null, "base": null, "boost": null, "neg": null, "is_but": F.lit(False), **values}
-        return df.select(F.lit(kind).alias("kind"), F.col(key).alias("key"), *[v.alias(k) for k, v in cols.items()])
+    def rows(df: DataFrame, key: str, **values: Column) -> DataFrame:
+        return df.select(F.col(key).alias("key"), *[values.get(c, F.lit(None)).cast(t).alias(c) for c, t in kinds.items()])
 
     merged = merge_lexicon(lexicon_terms)
     base = _first_weight(lexicon_terms.where(F.col("source") == "base").select("term", "weight"), "term")
     boosters = _first_weight(word_lists.where(F.col("list_name") == "booster"), "word")
     negators = _first_weight(word_lists.where(F.col("list_name") == "negator"), "word")
     but = lexicon_terms.sparkSession.range(1).select(F.lit(BUT).alias("word"))
-    valence = (
-        rows(base, "v", "term", base=F.col("weight"))
-        .unionByName(rows(boosters, "v", "word", boost=F.col("weight")))
-        .unionByName(rows(negators, "v", "word", neg=F.col("weight")))
-        .unionByName(rows(but, "v", "word", is_but=F.lit(True)))
-        .groupBy("kind", "key")
+    no = F.lit(False)
+    words = (
+        rows(merged, "term", entries=F.lit(1), scaled_weight=F.round(F.col("weight") * F.lit(WEIGHT_SCALE)))
+        .unionByName(rows(base, "term", base=F.col("weight"), is_but=no))
+        .unionByName(rows(boosters, "word", boost=F.col("weight"), is_but=no))
+        .unionByName(rows(negators, "word", neg=F.col("weight"), is_but=no))
+        .unionByName(rows(but, "word", is_but=F.lit(True)))
+        .groupBy("key")
         .agg(
-            null.alias("weight"),
+            *[F.sum(c).alias(c) for c in ("entries", "scaled_weight")],
             *[F.first(c, ignorenulls=True).alias(c) for c in ("base", "boost", "neg")],
             F.bool_or("is_but").alias("is_but"),
         )
     )
-    words = rows(merged, "w", "term", weight=F.col("weight")).unionByName(valence)
-    return SentimentDictionary(lookup.bounded_broadcast(words, "sentiment_words"))
+    return SentimentDictionary(lookup.measured(words))
