@@ -132,7 +132,8 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     out = None
     for items in blocks(benchmark, letters=letters):
         hits = docs.select(F.col(id_col).alias("doc_id"), found_items(F.col(text_col), items).alias("found"))
-        hits = hits.select("doc_id", F.explode("found").alias("f")).select("doc_id", "f.item_id", "f.edits")
+        # A plain explode adds a filter on the array below it, which searches every text again.
+        hits = hits.select("doc_id", F.explode_outer("found").alias("f")).filter("f is not null").select("doc_id", "f.item_id", "f.edits")
         out = hits if out is None else out.union(hits)
     return out
 
