@@ -19,9 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.numbers import leading_double
-from tickerpulse.functions.time import utc_ts_lit
+from tickerpulse.functions.text import strip_ws
+from tickerpulse.functions.time import utc_day, utc_ts_lit
 
 CACHE_LIFETIME = timedelta(minutes=5)
+# Returns this close are equal but for rounding.
+SAME_RETURN = 1e-12
 QUOTE_COLUMNS = ["ticker", "fetched_at", "price", "change", "change_percent", "error"]
 
 
@@ -115,3 +118,33 @@ def refresh_quotes(selected: DataFrame, fresh: DataFrame) -> DataFrame:
         "fetched_at",
         F.col("fetched_at").isNull().alias("needs_refresh"),
     )
+
+
+def daily_closes(quotes: DataFrame) -> DataFrame:
+    """``date, ticker, close``: the last usable price of each UTC day, the highest if several
+    share that time. Tickers are stripped and upper-cased."""
+    usable = quotes.where(F.col("error").isNull() & (F.col("price") > 0))
+    return usable.groupBy(utc_day(F.col("fetched_at")).alias("date"), F.upper(strip_ws(F.col("ticker"))).alias("ticker")).agg(
+        F.max(F.struct("fetched_at", "price"))["price"].alias("close")
+    )
+
+
+def with_prices(summary: DataFrame, closes: DataFrame) -> DataFrame:
+    """The summary rows with the day's close, the next later close and the return between
+    them. The window runs over one row per day of a ticker."""
+    rows = summary.select("date", "ticker", "mention_count", "avg_overall_score").join(closes, ["date", "ticker"], "full")
+    later = Window.partitionBy("ticker").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.withColumn("next_close", F.last("close", ignorenulls=True).over(later))
+        .where(F.col("mention_count").isNotNull())
+        .withColumn("next_return", F.col("next_close") / F.col("close") - 1)
+    )
+
+
+def mood_price_correlation(days: DataFrame) -> DataFrame:
+    """Per ticker, the correlation of its daily mood with the return that followed; null with
+    fewer than two paired days or when either does not vary."""
+    mood, after = (F.when(F.col("avg_overall_score").isNotNull() & F.col("next_return").isNotNull(), F.col(c)) for c in ("avg_overall_score", "next_return"))
+    varies = (F.min(mood) < F.max(mood)) & (F.max(after) - F.min(after) > SAME_RETURN)
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.covar_pop(mood, after), F.stddev_pop(mood) * F.stddev_pop(after))))
+    return days.groupBy("ticker").agg(F.count(mood).alias("paired_days"), F.when(varies, bounded).alias("correlation"))

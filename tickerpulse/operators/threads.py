@@ -33,6 +33,13 @@ def latest_copy(df: DataFrame, key: str, ts: str = "fetched_at") -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def versions(df: DataFrame, key: str) -> DataFrame:
+    """Every fetch of each row, repeats left out, with ``until``: when a later fetch of the
+    same ``key`` replaced it (null for the current one)."""
+    later = F.lead("fetched_at").over(Window.partitionBy(key).orderBy("fetched_at"))
+    return df.withColumn("until", later).where(F.col("until").isNull() | (F.col("until") > F.col("fetched_at")))
+
+
 def current_posts(feed_posts: DataFrame) -> DataFrame:
     """Latest fetch of every post."""
     return latest_copy(feed_posts, "post_id")
@@ -43,9 +50,11 @@ def current_comments(feed_comments: DataFrame) -> DataFrame:
     return latest_copy(feed_comments, "comment_id").withColumn("created", epoch_to_ts(F.col("created_utc")))
 
 
-def normalize_posts(posts: DataFrame, site_prefix: str = SITE_PREFIX) -> DataFrame:
-    """Fill post defaults and build the full URL (one row per current post)."""
+def normalize_posts(posts: DataFrame, site_prefix: str = SITE_PREFIX, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fill post defaults and build the full URL (one row per current post); ``keep`` names
+    further columns to hold on to."""
     return posts.select(
+        *keep,
         "post_id",
         "forum",
         F.col("title").alias("post_title"),
@@ -57,10 +66,10 @@ def normalize_posts(posts: DataFrame, site_prefix: str = SITE_PREFIX) -> DataFra
     )
 
 
-def clean_comments(comments: DataFrame, cutoff: datetime = COMMENT_CUTOFF) -> DataFrame:
+def clean_comments(comments: DataFrame, cutoff: datetime = COMMENT_CUTOFF, keep: tuple[str, ...] = ()) -> DataFrame:
     """Top-level comments at or after the cutoff, not deleted, over 10 characters once stripped.
 
-    Output: ``comment_id, post_id, position, text`` with the stripped text.
+    Output: ``keep``, then ``comment_id, post_id, position, text`` with the stripped text.
     """
     text = strip_ws(F.col("body"))
     return (
@@ -70,7 +79,7 @@ def clean_comments(comments: DataFrame, cutoff: datetime = COMMENT_CUTOFF) -> Da
             & F.col("body").isNotNull()
             & ~F.col("body").isin(*REMOVED_BODIES)
         )
-        .select("comment_id", "post_id", "position", text.alias("text"))
+        .select(*keep, "comment_id", "post_id", "position", text.alias("text"))
         .where(F.length("text") > 10)
     )
 
@@ -112,6 +121,12 @@ def assemble_threads(posts: DataFrame, kept_comments: DataFrame) -> DataFrame:
     )
 
 
+def comment_lists(kept_comments: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` and ``comments``: the texts of each thread's kept comments in feed order."""
+    ordered = F.sort_array(F.collect_list(F.struct("position", "comment_id", "text")))
+    return kept_comments.groupBy(*keys).agg(F.transform(ordered, lambda c: c["text"]).alias("comments"))
+
+
 def post_text(title: str = "post_title", content: str = "post_content"):
     """Title and body joined by one space, leaving out empty parts."""
     return join_nonempty(F.col(title), F.col(content))

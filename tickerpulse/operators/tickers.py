@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerpulse.functions.lookup import entries
 from tickerpulse.functions.text import word_runs
 from tickerpulse.sources.dictionaries import TickerDictionary
 
 SYMBOL_SHAPE = r"^[A-Z]{2,5}$"
+IN_WORD = r"[\p{L}\p{N}_]"
 
 
 def symbol_candidates_expr(text: Column, stop: Column) -> Column:
@@ -29,8 +31,16 @@ def symbol_tickers_expr(text: Column, d: TickerDictionary) -> Column:
     return F.filter(symbol_candidates_expr(text, d.stop), lambda w: F.try_element_at(d.universe, w).isNotNull())
 
 
-def alias_tickers_expr(low: Column, d: TickerDictionary) -> Column:
-    """Distinct tickers whose alias is a substring of the lower-cased text ``low``.
+def is_whole_word(text: Column, name: Column) -> Column:
+    """Whether ``name`` stands in the text at least once without a letter, digit or
+    underscore of any script next to it."""
+    quoted = F.concat(F.lit(r"\Q"), F.replace(name, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    return F.rlike(text, F.concat(F.lit(f"(?<!{IN_WORD})"), quoted, F.lit(f"(?!{IN_WORD})")))
+
+
+def alias_tickers_expr(low: Column, d: TickerDictionary, whole_words: bool = False) -> Column:
+    """Distinct tickers whose alias is a substring of the lower-cased text ``low``, or with
+    ``whole_words`` a whole word of it.
 
     ``low`` is bound once per row as a lambda variable: written directly inside the
     alias filter, the optimizer would fold the lower-casing into the lambda and redo it
@@ -39,42 +49,102 @@ def alias_tickers_expr(low: Column, d: TickerDictionary) -> Column:
 
     def matches(text: Column) -> Column:
         hits = F.filter(d.aliases, lambda a: F.contains(text, a["alias"]))
+        if whole_words:
+            hits = F.filter(hits, lambda a: is_whole_word(text, a["alias"]))
         return F.array_distinct(F.transform(hits, lambda a: a["ticker"]))
 
     return F.get(F.transform(F.array(low), matches), 0)
 
 
-def tickers_expr(text: Column, low: Column, d: TickerDictionary) -> Column:
+def tickers_expr(text: Column, low: Column, d: TickerDictionary, whole_words: bool = False) -> Column:
     """Sorted distinct union of symbol and name matches; empty for null text."""
-    found = F.array_sort(F.array_distinct(F.concat(symbol_tickers_expr(text, d), alias_tickers_expr(low, d))))
+    found = F.array_sort(F.array_distinct(F.concat(symbol_tickers_expr(text, d), alias_tickers_expr(low, d, whole_words))))
     return F.when(text.isNull(), F.array().cast("array<string>")).otherwise(found)
 
 
-def tag_texts(units: DataFrame, d: TickerDictionary, how: str = "tickers", name: str = "tickers") -> DataFrame:
+def tag_texts(
+    units: DataFrame, d: TickerDictionary, how: str = "tickers", name: str = "tickers", whole_words: bool = False
+) -> DataFrame:
     """Add an array column of matches to every text unit.
 
     ``how`` is ``tickers`` (symbols and names), ``symbols``, ``aliases`` or ``candidates``
-    (symbol-shaped words minus stop words, before the universe check).
+    (symbol-shaped words minus stop words, before the universe check). With ``whole_words``
+    a company name counts only where it is not part of a longer word.
     """
     r = d.ref
     text = F.col("text")
     low = F.col("_low_text")
     exprs = {
-        "tickers": lambda: tickers_expr(text, low, r),
+        "tickers": lambda: tickers_expr(text, low, r, whole_words),
         "symbols": lambda: symbol_tickers_expr(text, r),
-        "aliases": lambda: alias_tickers_expr(low, r),
+        "aliases": lambda: alias_tickers_expr(low, r, whole_words),
         "candidates": lambda: symbol_candidates_expr(text, r.stop),
     }
     lowered = d.attach(units).withColumn("_low_text", F.lower(text))
     return d.detach(lowered.withColumn(name, exprs[how]())).drop("_low_text")
 
 
+def alias_audit(units: DataFrame, ticker_aliases: DataFrame) -> DataFrame:
+    """Per (ticker, alias): the threads with a text that holds the alias anywhere, as a whole
+    word, and only inside longer words.
+
+    ``units`` has ``post_id, text``. A text is searched once per distinct alias; a thread's
+    hits are merged map-side, so a busy thread moves one row per alias and task.
+    """
+    named = ticker_aliases.where(F.col("alias") != "").select("ticker", "alias").distinct()
+
+    def found(text: Column) -> Column:
+        hits = F.filter("_aliases", lambda a: F.contains(text, a["alias"]))
+        return F.transform(hits, lambda a: F.struct(a["alias"].alias("alias"), is_whole_word(text, a["alias"]).alias("word")))
+
+    low = units.select("post_id", F.lower("text").alias("_low"), entries(named.select("alias").distinct(), ["alias"], "aliases").alias("_aliases"))
+    hits = low.select("post_id", F.explode_outer(F.get(F.transform(F.array("_low"), found), 0)).alias("h")).where("h is not null")
+    threads = hits.groupBy("post_id", "h.alias").agg(F.bool_or("h.word").alias("word"))
+    counts = threads.groupBy("alias").agg(F.count("*").alias("any"), F.count_if("word").alias("word"))
+    total, word = F.coalesce("any", F.lit(0)), F.coalesce("word", F.lit(0))
+    return named.join(counts, "alias", "left").select(
+        "ticker", "alias", total.alias("threads_any"), word.alias("threads_word"), (total - word).alias("threads_inside_only")
+    )
+
+
+def trending(mentions: DataFrame) -> DataFrame:
+    """Per (date, ticker): its threads, its mean over the seven days before, and their ratio.
+
+    ``mentions`` has ``date, ticker``, one row per thread. The window runs over one row per
+    day of a ticker.
+    """
+    daily = mentions.groupBy("date", "ticker").agg(F.count("*").alias("mention_count"))
+    week = Window.partitionBy("ticker").orderBy(F.unix_date("date")).rangeBetween(-7, -1)
+    mean = F.coalesce(F.sum("mention_count").over(week), F.lit(0)) / F.lit(7)
+    rise = F.when(F.col("past_week_mean") > 0, F.col("mention_count") / F.col("past_week_mean"))
+    return daily.withColumn("past_week_mean", mean).withColumn("rise", rise)
+
+
+def ticker_pairs(tagged: DataFrame) -> DataFrame:
+    """Pairs of tickers that a thread names both of, with their Jaccard similarity.
+
+    ``tagged`` has one sorted set ``mentioned_tickers`` per thread; its pairs are bounded by
+    the ticker universe.
+    """
+    named = tagged.select(F.explode("mentioned_tickers").alias("ticker"), "mentioned_tickers")
+    after = F.filter("mentioned_tickers", lambda t: t > F.col("ticker"))
+    both = named.select(F.col("ticker").alias("ticker_a"), F.explode(after).alias("ticker_b")).groupBy("ticker_a", "ticker_b").agg(F.count("*").alias("threads_both"))
+    single = tagged.select(F.explode("mentioned_tickers").alias("ticker")).groupBy("ticker").agg(F.count("*").alias("n"))
+    a, b = (single.select(F.col("ticker").alias(f"ticker_{x}"), F.col("n").alias(f"threads_{x}")) for x in "ab")
+    either = F.col("threads_a") + F.col("threads_b") - F.col("threads_both")
+    return both.join(a, "ticker_a").join(b, "ticker_b").select(
+        "ticker_a", "ticker_b", "threads_both", "threads_a", "threads_b", (F.col("threads_both") / either).alias("similarity")
+    )
+
+
 def ticker_universe(ticker_aliases: DataFrame) -> DataFrame:
     """Each distinct ticker as written, and whether some alias row names it."""
     return ticker_aliases.groupBy("ticker").agg(F.bool_or(F.col("alias").isNotNull()).alias("matched_by_alias"))
 
 
-def thread_tickers(post_units: DataFrame, comment_units: DataFrame | None, d: TickerDictionary) -> DataFrame:
+def thread_tickers(
+    post_units: DataFrame, comment_units: DataFrame | None, d: TickerDictionary, whole_words: bool = False
+) -> DataFrame:
     """``post_id, mentioned_tickers``: sorted ticker set per thread over all its texts.
 
     Post units must hold one row per thread; comment units (or ``None`` to search only
@@ -82,11 +152,11 @@ def thread_tickers(post_units: DataFrame, comment_units: DataFrame | None, d: Ti
     map-side, so a busy thread's state stays bounded by the ticker universe. Threads
     without a ticker get an empty list.
     """
-    post_tags = tag_texts(post_units, d, name="_post").select("post_id", "_post")
+    post_tags = tag_texts(post_units, d, name="_post", whole_words=whole_words).select("post_id", "_post")
     if comment_units is None:
         return post_tags.select("post_id", F.col("_post").alias("mentioned_tickers"))
     comment_tags = (
-        tag_texts(comment_units, d)
+        tag_texts(comment_units, d, whole_words=whole_words)
         .select("post_id", F.explode("tickers").alias("ticker"))
         .groupBy("post_id")
         .agg(F.collect_set("ticker").alias("_comments"))

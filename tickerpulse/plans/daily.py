@@ -13,7 +13,7 @@ import logging
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.time import date_lit, utc_day, utc_ts_lit
@@ -77,6 +77,67 @@ def write_snapshot_csv(spark: SparkSession, root: str, stamp: str = "20260404_23
     return snapshots.read_threads_csv(spark, path)
 
 
+def scored_threads(feed: live.Feed, day: Column, run_id: Column, run: tuple[str, ...] = ()) -> DataFrame:
+    """The feed's threads with their comments, tickers and scores, computed once. ``run``
+    names the columns that tell several runs' threads apart."""
+    keys = [*run, "post_id"]
+    analyzed = live.analyzed_threads(feed, run).drop("forum", "created")
+    scored = feed.posts.join(analyzed, keys).join(threads.comment_lists(feed.kept, keys), keys, "left")
+    return scored.select(
+        day.alias("date"),
+        run_id.alias("run_id"),
+        F.current_timestamp().alias("created_at"),
+        "post_id",
+        "forum",
+        "post_title",
+        "post_content",
+        "post_author",
+        "upvotes",
+        F.col("num_comments_analyzed").alias("num_comments"),
+        "created",
+        "url",
+        F.coalesce("comments", F.array().cast("array<string>")).alias("comments"),
+        "mentioned_tickers",
+        "post_sentiment",
+        "post_score",
+        "post_word_score",
+        "comment_sentiment",
+        "comment_score",
+        "overall_sentiment",
+        "overall_score",
+        "num_comments_analyzed",
+    ).checkpoint()
+
+
+def store_posts(scored: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Store scored threads and their mentions by date and run; returns both stored tables."""
+    spark = scored.sparkSession
+    mentions = scored.select("date", "run_id", "post_id", F.explode("mentioned_tickers").alias("ticker"))
+    posts = scored.drop("mentioned_tickers", "comments")
+    storage.store_run(posts, mentions, folder)
+    return (
+        storage.read_table(spark, folder, storage.POSTS_RAW, posts.schema),
+        storage.read_table(spark, folder, storage.STOCK_MENTIONS, mentions.schema),
+    )
+
+
+def store_scored(scored: DataFrame, folder: str) -> DataFrame:
+    """Store scored threads and a snapshot of them, rebuild the summary of the dates they
+    touch from all runs stored for those, and export the views; returns the summary."""
+    spark = scored.sparkSession
+    days = [r["date"] for r in scored.select("date").distinct().collect()]  # the runs' days
+    if not days:
+        log.warning("empty feed: nothing stored or exported")
+        return spark.createDataFrame([], summaries.summary_schema(spark))
+    posts, mentions = (t.where(F.col("date").isin(days)) for t in store_posts(scored, folder))
+    storage.write_partitions(snapshots.scored_snapshot(scored), folder, "snapshot_threads.parquet", ["source_file"])
+    summary = summaries.summarize_mentions(mentions.join(posts, ["date", "run_id", "post_id"])).select(*summaries.SUMMARY_COLUMNS)
+    storage.write_summary_dates(summary, folder)
+    result = storage.read_table(spark, folder, storage.DAILY_SUMMARY, summaries.summary_schema(spark)).select(*summaries.SUMMARY_COLUMNS)
+    dashboard.write_exports(result, f"{folder}/exports")
+    return result
+
+
 def run_daily(
     spark: SparkSession,
     root: str,
@@ -93,6 +154,7 @@ def run_daily(
     was created. Runs gather under ``storage_root`` (by default a fresh folder); running a
     ``run_id`` again replaces it. With ``forums`` or ``as_of`` only the posts of those
     forums, or of the window before that time, are scored. An empty feed stores nothing.
+    The store also gets the scored snapshot that ``rebuild_history`` reads.
     """
     checkpoint_root(spark)
     folder = storage_root or job_folder(spark, "run_daily")
@@ -102,46 +164,4 @@ def run_daily(
         posts = posts if as_of is None else threads.recent_posts(posts, as_of, window).where(F.col("created") <= utc_ts_lit(as_of))
         feed = replace(feed, posts=posts, kept=feed.kept.join(posts.select("post_id"), "post_id", "left_semi"))
     day = date_lit(run_date) if run_date is not None else utc_day(F.col("created"))
-    analyzed = live.analyzed_threads(feed).drop("forum", "created")
-    scored = (
-        feed.posts.join(analyzed, "post_id")
-        .select(
-            day.alias("date"),
-            F.lit(run_id).alias("run_id"),
-            F.current_timestamp().alias("created_at"),
-            "post_id",
-            "forum",
-            "post_title",
-            "post_content",
-            "post_author",
-            "upvotes",
-            F.col("num_comments_analyzed").alias("num_comments"),
-            "created",
-            "url",
-            "mentioned_tickers",
-            "post_sentiment",
-            "post_score",
-            "post_word_score",
-            "comment_sentiment",
-            "comment_score",
-            "overall_sentiment",
-            "overall_score",
-            "num_comments_analyzed",
-        )
-        .checkpoint()
-    )
-    if scored.limit(1).count() == 0:
-        log.warning("empty feed: nothing stored or exported")
-        return spark.createDataFrame([], summaries.summary_schema(spark))
-    mentions = scored.select("date", "run_id", "post_id", F.explode("mentioned_tickers").alias("ticker"))
-    stored_posts = scored.drop("mentioned_tickers")
-    storage.store_run(stored_posts, mentions, folder)
-    touched = F.col("date").isin([r["date"] for r in scored.select("date").distinct().collect()])  # the run's days
-    posts = storage.read_table(spark, folder, storage.POSTS_RAW, stored_posts.schema).where(touched)
-    stored = storage.read_table(spark, folder, storage.STOCK_MENTIONS, mentions.schema).where(touched)
-    facts = stored.join(posts, ["date", "run_id", "post_id"])
-    summary = summaries.summarize_mentions(facts).select(*summaries.SUMMARY_COLUMNS)
-    storage.write_summary_dates(summary, folder)
-    result = storage.read_table(spark, folder, storage.DAILY_SUMMARY, summaries.summary_schema(spark)).select(*summaries.SUMMARY_COLUMNS)
-    dashboard.write_exports(result, f"{folder}/exports")
-    return result
+    return store_scored(scored_threads(feed, day, F.lit(run_id)), folder)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.time import date_lit, utc_day
@@ -56,9 +56,9 @@ def open_feed(
     )
 
 
-def _tagged(feed: Feed, include_comments: bool = True) -> DataFrame:
+def _tagged(feed: Feed, include_comments: bool = True, whole_words: bool = False) -> DataFrame:
     comments = feed.kept if include_comments else None
-    return tickers.thread_tickers(threads.post_units(feed.posts), comments, feed.tickers)
+    return tickers.thread_tickers(threads.post_units(feed.posts), comments, feed.tickers, whole_words)
 
 
 def _scores(feed: Feed) -> DataFrame:
@@ -69,7 +69,7 @@ def _scores(feed: Feed) -> DataFrame:
     return sent.thread_scores(posts, sent.comment_rollup(comments))
 
 
-def analyzed_threads(feed: Feed) -> DataFrame:
+def analyzed_threads(feed: Feed, run: tuple[str, ...] = ()) -> DataFrame:
     """One row per current post: ``forum``, ``created``, ``mentioned_tickers`` and its scores.
 
     Every text is tagged and scored in one projection. Comments then meet their thread
@@ -77,28 +77,30 @@ def analyzed_threads(feed: Feed) -> DataFrame:
     size: a count, a sum and the set of tickers (each comment contributes one statistics
     row and one row per ticker it names, so the set is merged map-side). The per-comment
     score list is not built here; ``score_threads`` builds it where it is asked for.
+    ``run`` names columns of posts and comments that tell apart several runs' threads.
     """
 
     def tag_and_score(units: DataFrame, key: str) -> DataFrame:
         tagged = tickers.tag_texts(units, feed.tickers)
-        carry = [c for c in tagged.columns if c not in (key, "text")]
-        return sent.score_units(tagged, feed.sentiment, [key], carry=carry)
+        carry = [c for c in tagged.columns if c not in (*run, key, "text")]
+        return sent.score_units(tagged, feed.sentiment, [*run, key], carry=carry)
 
-    post_units = feed.posts.select("post_id", "forum", "created", threads.post_text().alias("text"))
+    post_units = feed.posts.select(*run, "post_id", "forum", "created", threads.post_text().alias("text"))
     posts = tag_and_score(post_units, "post_id").select(
-        "post_id", "forum", "created", F.col("tickers").alias("_post_tickers"), "word_score", "blend"
+        *run, "post_id", "forum", "created", F.col("tickers").alias("_post_tickers"), "word_score", "blend"
     )
     comments = tag_and_score(feed.kept, "comment_id").select(
-        "post_id", "blend", F.explode(F.concat(F.array(F.lit(None).cast("string")), "tickers")).alias("_ticker")
+        *run, "post_id", "blend", F.explode(F.concat(F.array(F.lit(None).cast("string")), "tickers")).alias("_ticker")
     )
     stat = F.col("_ticker").isNull()
-    stats = comments.groupBy("post_id").agg(
+    stats = comments.groupBy(*run, "post_id").agg(
         F.count_if(stat).alias("num_comments_analyzed"),
         F.avg(F.when(stat, F.col("blend"))).alias("comment_mean"),
         F.collect_set("_ticker").alias("_comment_tickers"),
     )
     empty = F.array().cast("array<string>")
-    return posts.join(stats, "post_id", "left").select(
+    return posts.join(stats, [*run, "post_id"], "left").select(
+        *run,
         "post_id",
         "forum",
         "created",
@@ -234,9 +236,29 @@ def extract_tickers(spark: SparkSession, root: str) -> DataFrame:
     return tickers.tag_texts(units, d).select("post_id", "tickers")
 
 
-def thread_tickers(spark: SparkSession, root: str, include_comments: bool = True) -> DataFrame:
-    """``post_id, mentioned_tickers`` over the post and each kept comment."""
-    return _tagged(open_feed(spark, root), include_comments)
+def thread_tickers(
+    spark: SparkSession, root: str, include_comments: bool = True, whole_words: bool = False
+) -> DataFrame:
+    """``post_id, mentioned_tickers`` over the post and each kept comment. With
+    ``whole_words`` a company name inside a longer word does not count."""
+    return _tagged(open_feed(spark, root), include_comments, whole_words)
+
+
+def alias_match_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per company name, in how many threads it stands as a word or only inside longer words."""
+    feed = open_feed(spark, root)
+    units = threads.post_units(feed.posts).unionByName(threads.comment_units(feed.posts, feed.kept))
+    return tickers.alias_audit(units.select("post_id", "text"), tables.load(spark, root, "ticker_aliases"))
+
+
+def trending_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's mentions of a ticker against its own week before."""
+    return tickers.trending(explode_mentions(spark, root))
+
+
+def ticker_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Which tickers are named in the same threads, and how closely they go together."""
+    return tickers.ticker_pairs(_tagged(open_feed(spark, root)))
 
 
 def explode_mentions(spark: SparkSession, root: str, run_date: date | None = None) -> DataFrame:
@@ -344,6 +366,55 @@ def score_averages(spark: SparkSession, root: str) -> DataFrame:
     return sent.score_averages(_scores(open_feed(spark, root)))
 
 
+def thread_score_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each post at each of its fetches: votes, comments and sentiment, and their changes."""
+    lexicon, words = (tables.load(spark, root, t) for t in ("lexicon_terms", "word_lists"))
+    return history_of_scores(
+        tables.load(spark, root, "feed_posts"),
+        tables.load(spark, root, "feed_comments"),
+        dictionaries.sentiment_dictionary(lexicon, words),
+    )
+
+
+def history_of_scores(feed_posts: DataFrame, feed_comments: DataFrame, words: dictionaries.SentimentDictionary) -> DataFrame:
+    """One row per distinct fetch of a post, showing the thread as it stood then.
+
+    Every version of a comment is scored once. It adds to its thread at the post's first
+    fetch after it landed, and is taken off at the first one after a newer version landed;
+    these changes are summed map-side per fetch, so only a post's few fetches meet in a
+    window, never its comments. The sums are decimal, so what is added is taken off exactly.
+    """
+    posts = feed_posts.dropDuplicates(["post_id", "fetched_at"]).select(
+        "post_id", "fetched_at", F.col("score").alias("upvotes"), threads.post_text("title", "selftext").alias("text")
+    )
+    kept = threads.clean_comments(threads.versions(feed_comments, "comment_id"), keep=("fetched_at", "until"))
+    comments = sent.score_units(kept, words, ["comment_id", "fetched_at"], carry=["post_id", "until"])
+    fetches = posts.groupBy("post_id").agg(F.sort_array(F.collect_list("fetched_at")).alias("fetches"))
+
+    def change(at: str, sign: int):
+        seen = F.get(F.filter("fetches", lambda t: t >= F.col(at)), 0)
+        blend = (F.col("blend") * sign).cast("decimal(25,15)")
+        return F.struct(seen.alias("fetched_at"), F.lit(sign).alias("n"), blend.alias("blend"))
+
+    changes = comments.join(fetches, "post_id").select("post_id", F.explode(F.array(change("fetched_at", 1), change("until", -1))).alias("c"))
+    summed = changes.where("c.fetched_at is not null").groupBy("post_id", "c.fetched_at").agg(F.sum("c.n").alias("n"), F.sum("c.blend").alias("total"))
+    by_fetch = Window.partitionBy("post_id").orderBy("fetched_at")
+    so_far = by_fetch.rowsBetween(Window.unboundedPreceding, 0)
+    rows = sent.score_units(posts, words, ["post_id", "fetched_at"], carry=["upvotes"]).join(summed, ["post_id", "fetched_at"], "left")
+    rows = rows.withColumns({"num_comments_analyzed": F.sum("n").over(so_far), "total": F.sum("total").over(so_far)})
+    mean = F.when(F.col("num_comments_analyzed") > 0, F.col("total").cast("double") / F.col("num_comments_analyzed"))
+    scored = rows.withColumn("comment_mean", mean).select("post_id", "fetched_at", "upvotes", *sent.thread_columns(with_list=False))
+    return scored.select(
+        "post_id",
+        "fetched_at",
+        "upvotes",
+        F.col("num_comments_analyzed").alias("num_comments"),
+        "overall_score",
+        (F.col("upvotes") - F.lag("upvotes").over(by_fetch)).alias("vote_change"),
+        (F.col("overall_score") - F.lag("overall_score").over(by_fetch)).alias("score_change"),
+    )
+
+
 # ---------------------------------------------------------------- summaries
 
 

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerpulse.operators import quotes as q
+from tickerpulse.plans import history
 from tickerpulse.sources import tables
 
 
@@ -67,3 +68,13 @@ def refresh_quotes(
     responses = _responses(spark, root)
     selected = _selected(spark, responses, tickers)
     return q.refresh_quotes(selected, q.fresh_quotes(q.normalize_quotes(responses), selected, as_of, lifetime))
+
+
+def mood_and_price(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's daily mood beside its share price and the change that followed."""
+    return q.with_prices(history.summary_of(spark, root), q.daily_closes(normalize_quotes(spark, root)))
+
+
+def mood_price_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Whether a ticker's mood runs ahead of its share price."""
+    return q.mood_price_correlation(mood_and_price(spark, root))

@@ -112,6 +112,21 @@ def coerce_scores(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("source_file", "url", *[parse_double(F.col(c)).alias(c) for c in SCORE_COLUMNS])
 
 
+def scored_snapshot(scored: DataFrame) -> DataFrame:
+    """Scored threads as snapshot rows, all columns text, under a file name of their date and
+    run. Single comments' scores are not kept."""
+    name = F.concat(F.lit(FILE_PREFIX), F.date_format("date", "yyyyMMdd"), F.lit("_"), "run_id", F.lit(FILE_SUFFIX))
+    created = F.date_format(F.to_utc_timestamp("created", F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
+    own = {
+        "source_file": name,
+        "created": created,
+        "comments": F.to_json("comments"),
+        "mentioned_tickers": F.to_json("mentioned_tickers"),
+        "comment_word_scores": F.lit(None),
+    }
+    return scored.select(*[own.get(c, F.col(c)).cast("string").alias(c) for c in SNAPSHOT_THREADS.names])
+
+
 # ---------------------------------------------------------------- CSV files
 
 CSV_OPTIONS = {
