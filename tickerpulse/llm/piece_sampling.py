@@ -23,7 +23,7 @@ import os
 import re
 from array import array
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from uuid import uuid4
 
 import ahocorasick
@@ -39,6 +39,7 @@ MARK = "▁"
 SHARPNESS = 1.0
 UNKNOWN_WEIGHT = -20.0
 EDGES_KEPT = 10_000_000
+LETTERS_AT_ONCE = 500_000
 GOLDEN, STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 
 
@@ -212,13 +213,27 @@ class Sampler:
         return out, start[bounds]
 
 
+def encoded(sampler: Sampler, texts: list[str | None], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``Sampler.encode``, for whole texts of together about ``LETTERS_AT_ONCE`` at a time,
+    so that memory doesn't grow with the texts of a batch."""
+    part = np.cumsum([len(t or "") for t in texts], dtype=np.int64) // LETTERS_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    ids, bounds, total = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], 0
+    for a, b in pairwise(cuts):
+        found, ends = sampler.encode(texts[a:b], keys[a:b])
+        ids.append(found.astype(np.int32))
+        bounds.append(ends[1:] + total)
+        total += len(found)
+    return np.concatenate(ids), np.concatenate(bounds)
+
+
 def sampled_pieces(text: Column, key: Column, vocabulary: Vocabulary) -> Column:
     """The piece ids of each text, sampled by the row's key."""
     token = uuid4().hex
 
     @F.arrow_udf("array<int>")
     def of(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        ids, bounds = once_per_worker(token, Sampler, vocabulary).encode(texts.to_pylist(), keys.to_numpy(zero_copy_only=False))
+        ids, bounds = encoded(once_per_worker(token, Sampler, vocabulary), texts.to_pylist(), keys.to_numpy(zero_copy_only=False))
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
 
     return of(text, F.xxhash64(key))

@@ -43,10 +43,11 @@ def first_of_repeats(df: DataFrame, *key: str) -> DataFrame:
 
 def once_per_worker(token: str, make, *args):
     """What ``make`` builds from its arguments, kept by a Python worker from task to task;
-    one object per kind, so the next job's replaces it."""
-    if _KEPT.get(make, ("",))[0] != token:
-        _KEPT[make] = token, make(*args)
-    return _KEPT[make][1]
+    only one object is kept, so the next job's replaces it, whatever its kind."""
+    if token not in _KEPT:
+        _KEPT.clear()
+        _KEPT[token] = make(*args)
+    return _KEPT[token]
 
 
 def small_arrow_batches(spark: SparkSession) -> None:
