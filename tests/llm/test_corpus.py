@@ -158,12 +158,13 @@ def test_suffix_order_is_the_sorted_order():
         assert got == sorted(raw[i : i + 20] for i in np.flatnonzero(wanted))
 
 
-def test_repeated_passages_go_from_later_documents(spark):
+@pytest.mark.parametrize("crowd", [3, 20_000])
+def test_repeated_passages_go_from_later_documents(spark, crowd):
     rng = random.Random(8)
     passages = ["".join(rng.choice("abcdé ") for _ in range(n)) for n in (49, 50, 70, 200)]
     texts = ["".join(rng.choice([*passages, str(rng.random()), "aaaa" * 20]) for _ in range(6)) for _ in range(40)]
     docs = made(spark, [*texts, None, "short"])
-    got = {r["doc_id"]: r for r in substring_dedup.without_repeats(docs, group_bytes=3000).collect()}
+    got = {r["doc_id"]: r for r in substring_dedup.without_repeats(docs, group_bytes=3000, crowd=crowd).collect()}
     seen = {}
     for i, text in enumerate([*texts, "", "short"]):
         raw = text.encode()
@@ -175,6 +176,21 @@ def test_repeated_passages_go_from_later_documents(spark):
             seen.setdefault(w, i)
 
 
+def test_a_passage_in_every_document_spreads_over_tasks(spark, monkeypatch):
+    rng = random.Random(4)
+    line = "".join(rng.choice("abcdefgh ") for _ in range(60))
+    docs = made(spark, [f"{rng.getrandbits(200):x}{line}{rng.getrandbits(200):x}" for _ in range(2000)])
+    seen = []
+    find = substring_dedup.repeated_ranges
+    monkeypatch.setattr(substring_dedup, "CROWD", 100, raising=False)
+    monkeypatch.setattr(substring_dedup, "repeated_ranges", lambda windows, *rest: seen.append(windows) or find(windows, *rest))
+    left = substring_dedup.without_repeats(docs)
+    assert left.filter("n_removed >= 60").count() == 1999
+    strings = seen[0].filter("bucket >= 0").selectExpr("bucket", "aggregate(sizes, 0L, (a, b) -> a + b) as n").groupBy("bucket").sum("n")
+    sizes = [r[1] for r in strings.collect()]
+    assert len(sizes) == 13 and max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
 def test_known_personal_data_and_context(spark):
     # Made-up addresses, numbers and account names.
     texts = ["a@b.co_c@d.org, 1.2.3.4.5.6.7.8 999.1.1.1 é +1 (663) 555-4510, 4539 1488 0343 6467!"]

@@ -6,9 +6,12 @@ that equal windows meet: each window belongs to a seed, the 16-byte string of le
 in it, which is the same wherever the window stands. Seeds that occur in one document
 only are dropped first. The windows around the others go to the task of their seed, which
 sorts their suffixes in two stages and takes adjacent common prefixes; each group of
-suffixes that share a whole window gives the smallest id that holds it. Equal strings are
-combined before they move, so a passage in very many documents costs a task one entry per
-group of documents.
+suffixes that share a whole window gives the smallest id that holds it.
+
+A passage in very many documents would bring all of them to the task of its seed. Windows
+of a seed that occurs more than ``CROWD`` times are first compared within their group of
+documents. Only those of the smallest id there move on, each to the task of its own hash,
+so a task gets a few entries per group of documents for each such window.
 
 Nulls and odd rows: a null text counts as empty; texts under one window stay whole; a row
 with a null id neither removes nor loses anything; repeated ids are not earlier than each
@@ -26,10 +29,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.rows import read_table, small_arrow_batches
-from tickerpulse.llm.suffixes import common_prefixes, parts, suffix_order, window_runs
+from tickerpulse.llm.suffixes import common_prefixes, parts, suffix_order, window_runs, words_at
 
 WINDOW = 50
 GROUP_BYTES = 16_000_000
+CROWD = 20_000
 LONGS, INTS = pa.list_(pa.int64()), pa.list_(pa.int32())
 
 
@@ -75,57 +79,92 @@ def text_bytes(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
 
 
 def seeds_by_bucket(docs: DataFrame, groups: int, window: int) -> DataFrame:
-    """The different seeds of each batch and group of documents, with the smallest and the
-    largest id that has them."""
-    kinds = {"bucket": pa.int64(), "marks": INTS, "ids": LONGS}
+    """The different seeds of each group of documents, with the smallest and the largest id
+    that has them and how often they occur (told once, beside the smallest)."""
+    kinds = {"bucket": pa.int64(), "marks": INTS, "ids": LONGS, "counts": INTS}
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, _, _, _, seed, _ in runs_of(batch["id"].to_numpy(), text_bytes(batch["text"]), window):
-                turn = np.lexsort((ids, ids % groups, seed))
-                seed, ids = seed[turn], ids[turn]
-                head = np.append(True, (seed[1:] != seed[:-1]) | (ids[1:] % groups != ids[:-1] % groups))
-                ends = np.flatnonzero(head | np.append(head[1:], True))
-                found = table(kinds, list(cut(*routed(seed[ends], groups), ids[ends])))
-                yield from found.to_batches()
+    def emit(held: pa.Table) -> pa.Table:
+        rows = []
+        for ids, _, _, _, seed, _ in runs_of(held["id"].to_numpy(), text_bytes(held["text"]), window):
+            turn = np.lexsort((ids, seed))
+            seed, ids = seed[turn], ids[turn]
+            head = np.append(True, seed[1:] != seed[:-1])
+            counts = np.zeros(len(seed), np.int64)
+            counts[head] = np.diff(np.append(np.flatnonzero(head), len(seed)))
+            ends = np.flatnonzero(head | np.append(head[1:], True))
+            rows.extend(cut(*routed(seed[ends], groups), ids[ends], counts[ends]))
+        return table(kinds, rows)
 
-    return docs.select("id", "text").mapInArrow(emit, "bucket long, marks array<int>, ids array<long>")
+    return docs.groupBy("part").applyInArrow(emit, "bucket long, marks array<int>, ids array<long>, counts array<int>")
 
 
-def shared_seeds(seeds: DataFrame, groups: int) -> DataFrame:
-    """Per group of documents and bucket: the seeds that more than one document has."""
-    kinds = {"part": pa.int64(), "seeds": LONGS}
+def shared_seeds(seeds: DataFrame, groups: int, crowd: int) -> DataFrame:
+    """Per group of documents and bucket: the seeds that more than one document has, and
+    those of them that occur more than ``crowd`` times in all."""
+    kinds = {"part": pa.int64(), "seeds": LONGS, "crowded": LONGS}
 
     def find(held: pa.Table) -> pa.Table:
-        seed, ids = named(held["bucket"][0].as_py(), flat(held["marks"])), flat(held["ids"])
+        seed, ids, counts = named(held["bucket"][0].as_py(), flat(held["marks"])), flat(held["ids"]), flat(held["counts"])
         turn = np.lexsort((ids, seed))
         seed, ids = seed[turn], ids[turn]
         head = np.flatnonzero(np.append(True, seed[1:] != seed[:-1]))
         sizes = np.diff(np.append(head, len(seed)))
         shared = np.repeat(ids[head] != ids[head + sizes - 1], sizes)
-        return table(kinds, [(g, np.unique(s)) for g, s in cut(ids[shared] % groups, seed[shared])])
+        crowded = np.repeat(np.add.reduceat(counts[turn].astype(np.int64), head) > crowd, sizes)
+        found = cut(ids[shared] % groups, seed[shared], crowded[shared])
+        return table(kinds, [(g, np.unique(s), np.unique(s[c])) for g, s, c in found])
+
+    return seeds.groupBy("bucket").applyInArrow(find, "part long, seeds array<long>, crowded array<long>")
+
+
+def distinct(raw: bytes, starts: np.ndarray, ends: np.ndarray, numbers: dict[bytes, int]) -> np.ndarray:
+    """The number of each string from start to end; new strings are added to ``numbers``."""
+    return np.array([numbers.setdefault(raw[a:b], len(numbers)) for a, b in zip(starts.tolist(), ends.tolist())], np.int64)
 
-    return seeds.groupBy("bucket").applyInArrow(find, "part long, seeds array<long>")
+
+def window_hash(data: np.ndarray, places: np.ndarray, window: int) -> np.ndarray:
+    """A hash of the whole window at each place."""
+    words, out = words_at(data, len(data) - 7), np.zeros(len(places), np.uint64)
+    for at in [*range(0, window - 8, 8), window - 8]:
+        out = (out ^ words[places + at].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(32)
+    return out
 
 
 def windows_by_bucket(docs: DataFrame, shared: DataFrame, groups: int, window: int) -> DataFrame:
-    """The different strings around shared seeds in each group of documents, and who holds them."""
+    """The different strings around shared seeds in each group of documents, and who holds
+    them. Around crowded seeds each string is one window, held by the smallest id of the
+    group; what the others lose is settled here and passed on under a negative bucket, as
+    ``starts`` and ``sizes`` of ranges."""
     kinds = {"bucket": pa.int64(), "strings": pa.binary(), "sizes": INTS, "string": INTS, "ids": LONGS, "starts": INTS}
 
     def emit(held: pa.Table, known: pa.Table) -> pa.Table:
-        rows, seeds = [], np.unique(flat(known["seeds"]))
+        rows, seeds, crowded = [], np.unique(flat(known["seeds"])), np.unique(flat(known["crowded"]))
         if len(held) and len(seeds):
             for ids, place, first, last, seed, data in runs_of(held["id"].to_numpy(), text_bytes(held["text"]), window):
                 bucket_of, mark = routed(seed, groups)
                 name = named(bucket_of, mark)
                 among = np.flatnonzero(seeds[np.minimum(np.searchsorted(seeds, name), len(seeds) - 1)] == name)
+                many = np.isin(name[among], crowded)
                 raw = data.tobytes()
-                for bucket, mine in cut(bucket_of[among], among):
+                for bucket, mine in cut(bucket_of[among[~many]], among[~many]):
                     numbers: dict[bytes, int] = {}
-                    ends = (last[mine] + window).tolist()
-                    string = [numbers.setdefault(raw[a:b], len(numbers)) for a, b in zip(first[mine].tolist(), ends)]
+                    string = distinct(raw, first[mine], last[mine] + window, numbers)
                     packed = pa.compress(b"".join(numbers), codec="zstd", asbytes=True)
                     rows.append((bucket, packed, [len(s) for s in numbers], string, ids[mine], place[mine]))
+                if many.any():
+                    mine, numbers = among[many], {}
+                    string = distinct(raw, first[mine], last[mine] + window, numbers)
+                    entry, step, gone = compared(list(numbers), string, ids[mine], window)
+                    found, starts, ends = joined(entry[gone], step[gone], ids[mine], place[mine], window)
+                    rows.append((-1 - int(ids[0] % groups), b"", ends - starts, [], found, starts))
+                    entry, step = mine[entry[~gone]], step[~gone]
+                    at = first[entry] + step
+                    whole = np.lib.stride_tricks.sliding_window_view(data, window)
+                    bucket_of = (window_hash(data, at, window) % np.uint64(groups)).astype(np.int64)
+                    for bucket, at, own, starts in cut(bucket_of, at, ids[entry], place[entry] + step):
+                        packed = pa.compress(whole[at].tobytes(), codec="zstd", asbytes=True)
+                        rows.append((bucket, packed, np.full(len(at), window), np.arange(len(at)), own, starts))
         return table(kinds, rows)
 
     spec = "bucket long, strings binary, sizes array<int>, string array<int>, ids array<long>, starts array<int>"
@@ -149,31 +188,43 @@ def earliest_holders(strings: list[bytes], holder: np.ndarray, window: int) -> t
     return out, starts
 
 
+def compared(strings: list[bytes], string: np.ndarray, ids: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every window of every entry (an id that holds a string): the entry, the window's place
+    in the string, and whether a smaller id holds an equal window."""
+    holder = np.full(len(strings), np.iinfo(np.int64).max)
+    np.minimum.at(holder, string, ids)
+    earliest, starts = earliest_holders(strings, holder, window)
+    count = np.array([len(s) for s in strings])[string] - window + 1
+    entry = np.repeat(np.arange(len(string)), count)
+    step = np.arange(len(entry)) - np.repeat(np.cumsum(count) - count, count)
+    return entry, step, earliest[starts[string][entry] + step] < ids[entry]
+
+
+def joined(entry: np.ndarray, step: np.ndarray, ids: np.ndarray, places: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Id, start and end of each run of neighbouring windows."""
+    head = np.flatnonzero(np.append(True, (entry[1:] != entry[:-1]) | (step[1:] != step[:-1] + 1))[: len(entry)])
+    tail = np.append(head[1:], len(entry))[: len(head)] - 1
+    return ids[entry[head]], places[entry[head]] + step[head], places[entry[tail]] + step[tail] + window
+
+
 def repeated_ranges(windows: DataFrame, groups: int, window: int) -> DataFrame:
     """Per group of documents: id, start and end of each run of bytes to remove."""
     kinds = {"part": pa.int64(), "ids": LONGS, "starts": LONGS, "ends": LONGS}
 
     def find(held: pa.Table) -> pa.Table:
+        ids, places = flat(held["ids"]), flat(held["starts"])
+        if held["bucket"][0].as_py() < 0:
+            return table(kinds, list(cut(ids % groups, ids, places, places + flat(held["sizes"]))))
         numbers: dict[bytes, int] = {}
         string = []
         for packed, sizes, own in zip(held["strings"], held["sizes"], held["string"]):
             ends = np.cumsum(sizes.values.to_numpy())
             raw = pa.decompress(packed.as_py(), int(ends[-1]), codec="zstd", asbytes=True)
-            renamed = np.array([numbers.setdefault(raw[a:b], len(numbers)) for a, b in zip([0, *ends.tolist()], ends.tolist())])
-            string.append(renamed[own.values.to_numpy()])
-        string, ids, places = np.concatenate(string), flat(held["ids"]), flat(held["starts"])
-        holder = np.full(len(numbers), np.iinfo(np.int64).max)
-        np.minimum.at(holder, string, ids)
-        earliest, starts = earliest_holders(list(numbers), holder, window)
-        count = np.array([len(s) for s in numbers])[string] - window + 1
-        entry = np.repeat(np.arange(len(string)), count)
-        step = np.arange(len(entry)) - np.repeat(np.cumsum(count) - count, count)
-        gone = earliest[starts[string][entry] + step] < ids[entry]
-        entry, step = entry[gone], step[gone]
-        head = np.flatnonzero(np.append(True, (entry[1:] != entry[:-1]) | (step[1:] != step[:-1] + 1))[: len(entry)])
-        tail = np.append(head[1:], len(entry))[: len(head)] - 1
-        found = ids[entry[head]]
-        return table(kinds, list(cut(found % groups, found, places[entry[head]] + step[head], places[entry[tail]] + step[tail] + window)))
+            string.append(distinct(raw, np.append(0, ends[:-1]), ends, numbers)[own.values.to_numpy()])
+        string = np.concatenate(string)
+        entry, step, gone = compared(list(numbers), string, ids, window)
+        found, starts, ends = joined(entry[gone], step[gone], ids, places, window)
+        return table(kinds, list(cut(found % groups, found, starts, ends)))
 
     return windows.groupBy("bucket").applyInArrow(find, "part long, ids array<long>, starts array<long>, ends array<long>")
 
@@ -207,7 +258,7 @@ def removed(docs: DataFrame, ranges: DataFrame) -> DataFrame:
     return docs.groupBy("part").cogroup(ranges.groupBy("part")).applyInArrow(cleaned, "id long, n_removed long, n_spans long, kept binary")
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, group_bytes: int = GROUP_BYTES) -> DataFrame:
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, group_bytes: int = GROUP_BYTES, crowd: int | None = None) -> DataFrame:
     """Per row: doc_id, n_removed, n_spans and kept (the remaining bytes)."""
     small_arrow_batches(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -215,7 +266,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = 2 * (total // group_bytes) + 13  # odd, to spread ids with a common factor
     grouped = rows.filter("id is not null").withColumn("part", F.pmod("id", F.lit(groups)))
-    shared = shared_seeds(seeds_by_bucket(grouped, groups, window), groups)
+    shared = shared_seeds(seeds_by_bucket(grouped, groups, window), groups, CROWD if crowd is None else crowd)
     windows = windows_by_bucket(grouped, shared, groups, window)
     cleaned = removed(grouped, repeated_ranges(windows, groups, window))
     nothing = F.lit(0).cast("long")
