@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tickerpulse.llm import decontamination, exact_dedup, language_id, personal_data, quality, simhash_dedup, substring_dedup, url_filter, warc
@@ -117,6 +118,11 @@ def test_unseen_documents_get_their_language(spark):
     assert len(rows) > 20 and np.mean([r["lang"] == r["lang_pred"] for r in rows]) > 0.95
 
 
+def test_texts_stay_when_no_language_can_be_learned(spark):
+    docs = made(spark, ["plain words", None, "12 34 !", "слова"]).withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r["doc_id"] for r in language_id.with_language(docs).collect()) == [0, 3]
+
+
 def edit_distance_within(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):

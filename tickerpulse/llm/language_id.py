@@ -8,8 +8,9 @@ labelled rows (``FIT_ROWS``, chosen by a hash of the text) and has at most
 ``MODEL_WORDS`` words; prediction reads every document whole.
 
 Nulls and odd rows: a null text or one without letters is ``und`` with score 0, as is
-every text if no row is labelled; rows without a language or an id are not learned from;
-ties go to the language first in the alphabet; an empty table gives an empty result.
+every text if no row can be learned from (the filter then keeps all texts with letters);
+rows without a language or an id are not learned from; ties go to the language first in
+the alphabet; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -146,6 +147,16 @@ def predicted(model: LanguageModel, text: Column) -> Column:
     return of(text)
 
 
+def has_words(text: Column) -> Column:
+    """Whether a text has letters, as ``words_of`` sees them."""
+
+    @F.arrow_udf("boolean")
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.array([WORD.search((t.as_py() or "").lower()) is not None for t in texts], pa.bool_())
+
+    return of(text)
+
+
 def language_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     small_arrow_batches(docs.sparkSession)
     found = docs.select(F.col(id_col).alias("doc_id"), held_out(id_col).alias("held_out"), predicted(fit(docs, id_col, text_col, lang_col), F.col(text_col)).alias("p"))
@@ -153,9 +164,13 @@ def language_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def with_language(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The input rows, unchanged, whose text is in some language."""
+    """The input rows, unchanged, whose text is in some language; without a model to tell
+    languages apart, those whose text has letters."""
     small_arrow_batches(docs.sparkSession)
-    found = packed(docs, p=predicted(fit(docs, text_col=text_col), F.col(text_col)))
+    model = fit(docs, text_col=text_col)
+    if not model.languages:
+        return docs.filter(has_words(F.col(text_col)))
+    found = packed(docs, p=predicted(model, F.col(text_col)))
     return found.filter(F.col("p.lang_pred") != UNKNOWN).select("row.*")
 
 
