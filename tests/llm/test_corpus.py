@@ -182,6 +182,15 @@ def test_repeated_passages_go_from_later_documents(spark, crowd):
             seen.setdefault(w, i)
 
 
+@pytest.mark.parametrize("crowd", [1, 20_000])
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark, crowd):
+    rng = random.Random(6)
+    line, one, other = ("".join(rng.choice("abcdefgh ") for _ in range(n)) for n in (60, 200, 200))
+    docs = made(spark, [line]).union(made(spark, [line + one], 7)).union(made(spark, [other], 7)).union(made(spark, [other + line], 7))
+    left = [bytes(r["kept"]).decode() for r in substring_dedup.without_repeats(docs, crowd=crowd).collect()]
+    assert sorted(left) == sorted([line, one, other, other])
+
+
 def test_a_passage_in_every_document_spreads_over_tasks(spark, monkeypatch):
     rng = random.Random(4)
     line = "".join(rng.choice("abcdefgh ") for _ in range(60))

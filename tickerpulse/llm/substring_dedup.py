@@ -65,17 +65,27 @@ def flat(column: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in column.chunks] or [np.zeros(0, np.int64)])
 
 
+def laid_out(held: pa.Table) -> tuple[np.ndarray, list[bytes]]:
+    """Ids and texts of a group of documents, by id and text. Only equal rows can change
+    places, so a place in the joined texts means the same each time the group is read,
+    also if an id is repeated with other texts."""
+    held = held.sort_by([("id", "ascending"), ("text", "ascending")])
+    return held["id"].to_numpy(), held["text"].cast(pa.binary()).to_pylist()
+
+
+def begins_of(texts: list[bytes]) -> np.ndarray:
+    """Where each text begins in the joined texts, and where the last one ends."""
+    return np.cumsum([0] + [len(t) for t in texts])
+
+
 def runs_of(ids: np.ndarray, texts: list[bytes], window: int) -> Iterator[tuple]:
-    """Per part: id, place in the text, first window, last window and seed of each run, and the bytes."""
+    """Per part: id, place in the joined texts, first window, last window and seed of each run, and the part's bytes."""
+    begins = begins_of(texts)
     for part in parts(texts, window):
         piece, first, last, seed, data = window_runs(part, window)
         number, offset = (np.array([p[i] for p in part]) for i in (0, 1))
         start = np.cumsum([0] + [len(p[2]) for p in part])[piece]
-        yield ids[number[piece]], first - start + offset[piece], first, last, seed, data
-
-
-def text_bytes(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
-    return column.cast(pa.binary()).to_pylist()
+        yield ids[number[piece]], first - start + (begins[number] + offset)[piece], first, last, seed, data
 
 
 def seeds_by_bucket(docs: DataFrame, groups: int, window: int) -> DataFrame:
@@ -85,7 +95,7 @@ def seeds_by_bucket(docs: DataFrame, groups: int, window: int) -> DataFrame:
 
     def emit(held: pa.Table) -> pa.Table:
         rows = []
-        for ids, _, _, _, seed, _ in runs_of(held["id"].to_numpy(), text_bytes(held["text"]), window):
+        for ids, _, _, _, seed, _ in runs_of(*laid_out(held), window):
             turn = np.lexsort((ids, seed))
             seed, ids = seed[turn], ids[turn]
             head = np.append(True, seed[1:] != seed[:-1])
@@ -136,12 +146,12 @@ def windows_by_bucket(docs: DataFrame, shared: DataFrame, groups: int, window: i
     them. Around crowded seeds each string is one window, held by the smallest id of the
     group; what the others lose is settled here and passed on under a negative bucket, as
     ``starts`` and ``sizes`` of ranges."""
-    kinds = {"bucket": pa.int64(), "strings": pa.binary(), "sizes": INTS, "string": INTS, "ids": LONGS, "starts": INTS}
+    kinds = {"bucket": pa.int64(), "strings": pa.binary(), "sizes": INTS, "string": INTS, "ids": LONGS, "starts": LONGS}
 
     def emit(held: pa.Table, known: pa.Table) -> pa.Table:
         rows, seeds, crowded = [], np.unique(flat(known["seeds"])), np.unique(flat(known["crowded"]))
         if len(held) and len(seeds):
-            for ids, place, first, last, seed, data in runs_of(held["id"].to_numpy(), text_bytes(held["text"]), window):
+            for ids, place, first, last, seed, data in runs_of(*laid_out(held), window):
                 bucket_of, mark = routed(seed, groups)
                 name = named(bucket_of, mark)
                 among = np.flatnonzero(seeds[np.minimum(np.searchsorted(seeds, name), len(seeds) - 1)] == name)
@@ -167,7 +177,7 @@ def windows_by_bucket(docs: DataFrame, shared: DataFrame, groups: int, window: i
                         rows.append((bucket, packed, np.full(len(at), window), np.arange(len(at)), own, starts))
         return table(kinds, rows)
 
-    spec = "bucket long, strings binary, sizes array<int>, string array<int>, ids array<long>, starts array<int>"
+    spec = "bucket long, strings binary, sizes array<int>, string array<int>, ids array<long>, starts array<long>"
     return docs.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(emit, spec)
 
 
@@ -208,13 +218,13 @@ def joined(entry: np.ndarray, step: np.ndarray, ids: np.ndarray, places: np.ndar
 
 
 def repeated_ranges(windows: DataFrame, groups: int, window: int) -> DataFrame:
-    """Per group of documents: id, start and end of each run of bytes to remove."""
-    kinds = {"part": pa.int64(), "ids": LONGS, "starts": LONGS, "ends": LONGS}
+    """Per group of documents: start and end, in its joined texts, of each run of bytes to remove."""
+    kinds = {"part": pa.int64(), "starts": LONGS, "ends": LONGS}
 
     def find(held: pa.Table) -> pa.Table:
         ids, places = flat(held["ids"]), flat(held["starts"])
         if held["bucket"][0].as_py() < 0:
-            return table(kinds, list(cut(ids % groups, ids, places, places + flat(held["sizes"]))))
+            return table(kinds, list(cut(ids % groups, places, places + flat(held["sizes"]))))
         numbers: dict[bytes, int] = {}
         string = []
         for packed, sizes, own in zip(held["strings"], held["sizes"], held["string"]):
@@ -224,9 +234,9 @@ def repeated_ranges(windows: DataFrame, groups: int, window: int) -> DataFrame:
         string = np.concatenate(string)
         entry, step, gone = compared(list(numbers), string, ids, window)
         found, starts, ends = joined(entry[gone], step[gone], ids, places, window)
-        return table(kinds, list(cut(found % groups, found, starts, ends)))
+        return table(kinds, list(cut(found % groups, starts, ends)))
 
-    return windows.groupBy("bucket").applyInArrow(find, "part long, ids array<long>, starts array<long>, ends array<long>")
+    return windows.groupBy("bucket").applyInArrow(find, "part long, starts array<long>, ends array<long>")
 
 
 def without_ranges(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int]:
@@ -242,16 +252,17 @@ def removed(docs: DataFrame, ranges: DataFrame) -> DataFrame:
     kinds = {"id": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}
 
     def cleaned(held: pa.Table, gone: pa.Table) -> pa.Table:
-        ids, starts, ends = (flat(gone[c]) for c in ("ids", "starts", "ends"))
-        turn = np.lexsort((starts, ids))
-        ids, starts, ends = ids[turn], starts[turn], ends[turn]
-        own = held["id"].to_numpy()
+        starts, ends = (flat(gone[c]) for c in ("starts", "ends"))
+        turn = np.argsort(starts, kind="stable")
+        starts, ends = starts[turn], ends[turn]
+        ids, texts = laid_out(held)
+        begins = begins_of(texts)
+        cuts = np.searchsorted(starts, begins).tolist()
         rows = []
-        for doc, text, a, b in zip(own.tolist(), held["text"], np.searchsorted(ids, own), np.searchsorted(ids, own, "right")):
-            text, spans = text.as_py().encode(), 0
-            left = text
+        for doc, text, begin, a, b in zip(ids.tolist(), texts, begins.tolist(), cuts, cuts[1:]):
+            left, spans = text, 0
             if a < b:
-                left, spans = without_ranges(text, starts[a:b], ends[a:b])
+                left, spans = without_ranges(text, starts[a:b] - begin, ends[a:b] - begin)
             rows.append((doc, len(text) - len(left), spans, left))
         return table(kinds, rows)
 
