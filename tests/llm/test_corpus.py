@@ -217,6 +217,13 @@ def test_known_personal_data_and_context(spark):
     assert got[41]["spans"] == "id:18:25" and got[42]["spans"] == ""
 
 
+def test_context_at_the_start_of_a_text_and_in_a_list(spark):
+    # Made-up addresses and account names.
+    texts = [f"mailbox user{i}@example.org other{i}@example.org" for i in range(40)] + ["mailbox agent77", "mailbox user50@example.org agent78"]
+    got = {r["doc_id"]: r["spans"] for r in personal_data.personal_data_report(made(spark, texts)).collect()}
+    assert got[40] == "id:8:15" and got[41] == "email:8:26,id:27:34"
+
+
 def test_url_rules_and_trees(spark):
     urls = ["http://A.example.org/en/12?x", "https://example.org/es/1", "ftp://x.com/de/", "http://y.com/fr/a#b", "http://notorg/en", None, "no scheme", "http://z.net"]
     pages = spark.createDataFrame([(i, u, "") for i, u in enumerate(urls)], "page_id long, url string, html string")

@@ -2,7 +2,8 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers have forms that expressions
 and checks can tell. They are the seeds of a bootstrapped search. Every word with a digit
-is a possible identifier, and the two words before it are its pattern. A pattern earns
+is a possible identifier, and the two words before it are its pattern, with ``^`` for words
+missing at the start of a text and 0 for any number. A pattern earns
 confidence by the share of trusted ones among the different identifiers that follow it,
 and an identifier earns trust from confident patterns; after ``ROUNDS`` rounds over this
 graph, confident patterns point out identifiers of no known form, reported as kind ``id``.
@@ -72,8 +73,12 @@ def located(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), text.alias("text"))
     found = rows.select("row", "doc_id", F.explode(F.concat(F.array(F.lit(None)), *[matches(F.col("text"), k) for k in KINDS])).alias("m")).select("row", "doc_id", "m.*")
-    so_far = F.sum(F.col("gap") + F.length("found")).over(Window.partitionBy("row", "kind").orderBy("nth"))
-    placed = found.withColumns({"end": so_far, "digits": F.regexp_replace("found", "[^0-9]", "")})
+    in_turn = Window.partitionBy("row", "kind").orderBy("nth")
+    so_far = F.sum(F.col("gap") + F.length("found")).over(in_turn)
+    # the two matches before are words of the context too
+    earlier = [F.lag("found", 2).over(in_turn), F.lag("before").over(in_turn), F.lag("found").over(in_turn)]
+    before = F.right(F.concat_ws("", *earlier, "before"), F.lit(CONTEXT_LETTERS))
+    placed = found.withColumns({"end": so_far, "digits": F.regexp_replace("found", "[^0-9]", ""), "before": before})
     placed = placed.withColumn("start", F.col("end") - F.length("found"))
     return placed.filter(F.col("kind").isNull() | is_valid()).select("row", "doc_id", "kind", "start", "end", "found", "before")
 
@@ -99,9 +104,9 @@ def with_discoveries(spans: DataFrame) -> DataFrame:
         {"reach": F.max(F.when(known, F.col("end"))).over(earlier), "back": F.min(F.when(known, F.col("start"))).over(later)}
     )
     meets = F.coalesce(F.col("reach") > F.col("start"), F.lit(False)) | F.coalesce(F.col("back") < F.col("end"), F.lit(False))
-    pattern = F.lower(F.regexp_extract("before", r"(\S+\s+\S+)\s*$", 1))
-    possible = stored(seen.filter(~known).select("row", "doc_id", "kind", "start", "end", "found", F.regexp_replace(pattern, r"\s+", " ").alias("pattern"), meets.alias("seed")), "possible_identifiers")
-    possible = possible.filter("pattern <> ''")
+    pattern = F.lower(F.regexp_extract(F.concat(F.lit("^ ^ "), "before"), r"(\S+\s+\S+)\s*$", 1))
+    pattern = F.regexp_replace(F.regexp_replace(pattern, r"\s+", " "), "[0-9]+", "0")
+    possible = stored(seen.filter(~known).select("row", "doc_id", "kind", "start", "end", "found", pattern.alias("pattern"), meets.alias("seed")), "possible_identifiers")
     new = possible.filter("not seed").join(confident_patterns(possible), "pattern")
     columns = ["row", "doc_id", "kind", "start", "end"]
     return spans.filter(F.col("kind").isNull() | known).select(columns).union(new.select(columns))
