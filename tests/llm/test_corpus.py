@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tickerpulse.llm import decontamination, exact_dedup, language_id, personal_data, quality, simhash_dedup, substring_dedup, url_filter, warc
-from tickerpulse.llm.piece_sampling import Vocabulary, with_pieces
+from tickerpulse.llm.piece_sampling import Vocabulary, decoded_text, with_pieces
 from tickerpulse.llm.suffixes import suffix_order
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, id long, row string, hash string"
@@ -252,6 +252,8 @@ def test_pieces_decode_to_the_text_and_repeat(spark):
     again = {r["doc_id"]: r for r in with_pieces(docs.repartition(5)).collect()}
     assert all(r["lossless"] for r in first.values())
     assert all(first[i]["pieces"] == again[i]["pieces"] for i in first)
+    back = with_pieces(docs).select("doc_id", decoded_text(F.col("pieces"), Vocabulary.load()).alias("t")).collect()
+    assert {r["doc_id"]: r["t"] for r in back} == {i: t or "" for i, t in enumerate(texts)}
     many = with_pieces(made(spark, ["international"] * 200)).select("pieces").distinct().count()
     assert many > 1
 

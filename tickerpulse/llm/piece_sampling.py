@@ -29,10 +29,11 @@ from uuid import uuid4
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.llm.rows import once_per_worker, read_table, small_arrow_batches
+from tickerpulse.llm.rows import once_per_worker, packed, read_table, small_arrow_batches
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
@@ -227,14 +228,34 @@ def encoded(sampler: Sampler, texts: list[str | None], keys: np.ndarray) -> tupl
     return np.concatenate(ids), np.concatenate(bounds)
 
 
+def decoded(spelled: pa.BinaryArray, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The texts of all piece ids in a row; text n's ids lie between its bounds."""
+    letters = spelled.take(pa.array(ids))
+    ends = np.concatenate(([0], np.cumsum(pc.binary_length(letters).to_numpy(zero_copy_only=False))))[bounds].tolist()
+    raw = bytes(letters.buffers()[2] or b"")
+    return pa.array([raw[a + 1 : b].decode() for a, b in pairwise(ends)], pa.string())  # encoding puts a space first
+
+
+class Coder:
+    """A sampler and the spelling of its pieces."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.sampler, self.spelled = Sampler(vocabulary), pa.array(vocabulary.spelled, pa.binary())
+
+
 def sampled_pieces(text: Column, key: Column, vocabulary: Vocabulary) -> Column:
-    """The piece ids of each text, sampled by the row's key."""
+    """A struct for each text: its piece ids, sampled by the row's key, and whether they
+    decode to the text. Both come from one function, as Spark would sample again for a
+    second function that reads the pieces."""
     token = uuid4().hex
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("pieces array<int>, lossless boolean")
     def of(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        ids, bounds = encoded(once_per_worker(token, Sampler, vocabulary), texts.to_pylist(), keys.to_numpy(zero_copy_only=False))
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
+        coder = once_per_worker(token, Coder, vocabulary)
+        ids, bounds = encoded(coder.sampler, texts.to_pylist(), keys.to_numpy(zero_copy_only=False))
+        pieces = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
+        lossless = pc.equal(decoded(coder.spelled, ids, bounds), pc.fill_null(texts, ""))
+        return pa.StructArray.from_arrays([pieces, lossless], ["pieces", "lossless"])
 
     return of(text, F.xxhash64(key))
 
@@ -245,7 +266,8 @@ def decoded_text(pieces: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def of(ids: pa.Array) -> pa.Array:
-        return pa.array([b"".join([spelled[i] for i in row or ()])[1:].decode() for row in ids.to_pylist()], pa.string())
+        bounds = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())))
+        return decoded(pa.array(spelled, pa.binary()), ids.flatten().to_numpy(zero_copy_only=False), bounds)
 
     return of(pieces)
 
@@ -254,10 +276,9 @@ def with_pieces(docs: DataFrame, key_col: str = "doc_id", text_col: str = "text"
     """The input with the columns pieces, n_pieces and lossless (whether the pieces decode
     to the text); input columns of these names are replaced."""
     small_arrow_batches(docs.sparkSession)
-    vocabulary = Vocabulary.load(model_path)
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    encoded = docs.withColumn("pieces", sampled_pieces(F.col(text_col), F.col(key_col), vocabulary))
-    return encoded.withColumns({"n_pieces": F.size("pieces"), "lossless": decoded_text(F.col("pieces"), vocabulary) == text})
+    found = packed(docs, sampled=sampled_pieces(F.col(text_col), F.col(key_col), Vocabulary.load(model_path)))
+    new = {"pieces": F.col("sampled.pieces"), "n_pieces": F.size("sampled.pieces"), "lossless": F.col("sampled.lossless")}
+    return found.select(*[F.col(f"row.`{c}`") for c in docs.columns if c not in new], *[v.alias(c) for c, v in new.items()])
 
 
 def sampled_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
