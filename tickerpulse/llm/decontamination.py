@@ -1,11 +1,13 @@
 """Find documents that contain benchmark items, allowing for a share of edits.
 
-Texts are compared as lower-case words joined by single spaces. An item of n letters may
+Texts are compared as lower-case words, each between single spaces. The spaces around an
+item are part of it, so it is found at word edges only. An item of n letters may
 differ by up to ``ERROR_RATE * n`` edits: cut into one piece more than that, at least one
 piece must occur unchanged. One pass of a multi-pattern automaton finds the pieces in
 each whole document, and Myers' bit-parallel algorithm takes the edit distance around
-each hit. Benchmark items are searched in blocks of bounded size, one pass per block, so
-the automaton stays small however many items there are.
+each hit. Benchmark items pass through the driver in blocks of bounded size, and each
+block is a pass over the documents: this suits benchmarks, which are small next to a corpus,
+and the automaton stays small however many items there are.
 
 Nulls and odd rows: null or wordless texts and items match nothing; repeated items are
 reported under each id, repeated documents once per row; an empty table on either side
@@ -32,14 +34,14 @@ BLOCK_LETTERS = 5_000_000
 
 
 def plain(text: str | None) -> str:
-    return " ".join(WORD.findall((text or "").lower()))
+    return " ".join(["", *words, ""]) if (words := WORD.findall((text or "").lower())) else ""
 
 
 class Item:
     """A benchmark item with the bit masks of its letters."""
 
     def __init__(self, ids: list, text: str, error_rate: float):
-        self.ids, self.text, self.budget = ids, text, int(error_rate * len(text))
+        self.ids, self.text, self.budget = ids, text, int(error_rate * (len(text) - 2))
         self.bits: dict[str, int] = defaultdict(int)
         for i, letter in enumerate(text):
             self.bits[letter] |= 1 << i

@@ -1,11 +1,12 @@
 """Language identification by words first, and by ever shorter letter groups for new words.
 
-The model holds, per language, the log frequency of its most frequent words and of their
+The model holds the log frequency of each language's most frequent words and of their
 letter groups of one to four letters. A document's score for a language is the mean over
 its words; a word missing from the table is scored by its four-letter groups, or by
 shorter ones if none of those is known. The model is fitted on a bounded sample of
-labelled rows (``FIT_ROWS``, chosen by a hash of the text) and has at most
-``MODEL_WORDS`` words; prediction reads every document whole.
+labelled rows (``FIT_ROWS``, an equal number for each language, chosen by a hash of the
+id) and has at most ``MODEL_WORDS`` words, an equal number for each language;
+prediction reads every document whole.
 
 Nulls and odd rows: a null text or one without letters is ``und`` with score 0, as is
 every text if no row can be learned from (the filter then keeps all texts with letters);
@@ -22,10 +23,10 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerpulse.llm.rows import once_per_worker, packed, read_table, small_arrow_batches
+from tickerpulse.llm.rows import drawn, once_per_worker, packed, read_table, small_arrow_batches, stored
 
 WORD = re.compile(r"[^\W\d_]+")
 FIT_ROWS = 10_000
@@ -37,7 +38,8 @@ UNKNOWN = "und"
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    """Runs of letters; signs such as ½ may be part of a word, but are none alone."""
+    return [w for w in WORD.findall((text or "").lower()) if any(map(str.isalpha, w))]
 
 
 def letter_groups(word: str, n: int) -> list[str]:
@@ -112,13 +114,13 @@ def held_out(id_col: str) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", rows: int = FIT_ROWS) -> LanguageModel:
+def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", rows: int = FIT_ROWS, words: int = MODEL_WORDS) -> LanguageModel:
     """Learn from about ``rows`` labelled documents that are not held out."""
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter(
         F.col("lang").isNotNull() & F.col("id").isNotNull() & ~held_out("id")
     )
-    share = min(1.0, rows / max(1, labelled.select("id", "lang").count()))
-    sample = labelled.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    held = labelled.groupBy("lang").count().withColumn("share", rows / F.count("*").over(Window.partitionBy()) / F.col("count"))
+    sample = labelled.join(F.broadcast(held.select("lang", "share")), "lang").filter(drawn(F.col("share"), "id"))  # a row per language
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,9 +131,13 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*found)) or [[]] * 3, (pa.string(), pa.string(), pa.int64()))], ["lang", "word", "n"])
 
     by_lang = sample.select("text", "lang").mapInArrow(count, "lang string, word string, n long").groupBy("word", "lang").agg(F.sum("n").alias("n"))
-    by_word = by_lang.groupBy("word").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
-    top = by_word.orderBy(F.desc("total"), "word").limit(MODEL_WORDS).select("word", "by_lang")
-    return LanguageModel({r["word"]: r["by_lang"] for r in top.collect()})  # bounded by MODEL_WORDS
+    by_lang = stored(by_lang, "language_words")
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    top = by_lang.withColumn("nth", nth).filter(F.col("nth") <= max(1, words // max(1, by_lang.select("lang").distinct().count())))
+    counts: dict[str, dict[str, int]] = defaultdict(dict)
+    for r in by_lang.join(top.select("word").distinct(), "word").collect():  # at most ``words`` words
+        counts[r["word"]][r["lang"]] = r["n"]
+    return LanguageModel(counts)
 
 
 def predicted(model: LanguageModel, text: Column) -> Column:
@@ -148,11 +154,11 @@ def predicted(model: LanguageModel, text: Column) -> Column:
 
 
 def has_words(text: Column) -> Column:
-    """Whether a text has letters, as ``words_of`` sees them."""
+    """Whether a text has letters."""
 
     @F.arrow_udf("boolean")
     def of(texts: pa.Array) -> pa.Array:
-        return pa.array([WORD.search((t.as_py() or "").lower()) is not None for t in texts], pa.bool_())
+        return pa.array([any(map(str.isalpha, t.as_py() or "")) for t in texts], pa.bool_())
 
     return of(text)
 

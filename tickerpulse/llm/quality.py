@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.llm.rows import read_table
+from tickerpulse.llm.rows import drawn, read_table
 
 FIT_ROWS = 8_000
 HASHED_WORDS = 1 << 15
@@ -90,7 +90,7 @@ def quality_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     hashed = HashingTF(inputCol="words", outputCol="counts", numFeatures=HASHED_WORDS)
     scaled = Normalizer(inputCol="counts", outputCol="features")
     share = min(1.0, fit_rows / max(1, sum(r["count"] for r in counted)))
-    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).filter(F.size("words") > 0)
+    sample = rows.filter(drawn(share, "doc_id", "text")).filter(F.size("words") > 0)
     sides = F.array(F.struct(F.lit(1.0).alias("label"), F.col("weak_label").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("weak_label")).alias("weight")))
     examples = scaled.transform(hashed.transform(sample)).select("features", F.explode(sides).alias("side")).select("features", "side.*")
     if not counted or examples.isEmpty():

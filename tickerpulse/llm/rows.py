@@ -35,6 +35,12 @@ def packed(docs: DataFrame, **values: Column) -> DataFrame:
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *[v.alias(k) for k, v in values.items()])
 
 
+def drawn(share: float | Column, *key: Column | str) -> Column:
+    """Whether a row falls into a sample of this share, by a hash of its key. Keys should
+    tell rows apart, or a common one brings all its rows."""
+    return F.xxhash64(*key).cast("double") / 2.0**64 + 0.5 <= share
+
+
 def first_of_repeats(df: DataFrame, *key: str) -> DataFrame:
     """One row per key; which of the equal rows stays does not matter."""
     order = Window.partitionBy(*key).orderBy(F.lit(0))

@@ -19,7 +19,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.llm.rows import ascii_lower, read_table, stored
+from tickerpulse.llm.rows import ascii_lower, drawn, read_table, stored
 
 RULES = (
     ("allow", "org", "/"),
@@ -89,7 +89,7 @@ def judged_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
         return rows.select(*result, F.coalesce("decided", F.lit(only)).alias("verdict"), F.lit(None).cast("double").alias("block_score"))
     share = min(1.0, fit_rows / sum(held.values()))
     labelled = vectors.filter("decided is not null").withColumn("label", (F.col("decided") == "block").cast("double"))
-    sample = labelled.filter(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = labelled.filter(drawn(share, "page_id", "url"))
     trees = GBTClassifier(maxIter=TREES, maxDepth=TREE_DEPTH, seed=SEED, labelCol="label").fit(sample.select("features", "label"))
     scored = trees.transform(vectors)
     return scored.select(
