@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -66,6 +67,19 @@ def test_exact_copies_keep_the_largest_id_once(spark):
     assert {r["keep_id"] for r in got if r["doc_id"] in (0, 1)} == {1}
 
 
+@pytest.mark.parametrize("hashed", [F.xxhash64, lambda c: F.length(c).cast("long"), lambda c: F.lit(3).cast("long")])
+def test_copies_equal_a_plain_search_when_hashes_collide(spark, hashed):
+    rng = random.Random(9)
+    texts = [rng.choice(["", None, "Same text", "same TEXT", "É", "é", "other", *"abcdef"]) for _ in range(150)]
+    docs = made(spark, texts).union(made(spark, ["same text"] * 2, 149))
+    texts += ["same text"] * 2
+    lowered = [(i if i < 150 else i - 1, "".join(c.lower() if c.isascii() else c for c in t or "")) for i, t in enumerate(texts)]
+    want = sorted((i, max(j for j, u in lowered if u == t), sum(u == t for _, u in lowered)) for i, t in lowered)
+    got = exact_dedup.duplicate_report(docs, hashed=hashed, capacity=20, bits=4).collect()
+    assert sorted(tuple(r)[:3] for r in got) == want
+    assert sum(r["kept"] for r in got) == len({t for _, t in lowered})
+
+
 def test_overfull_buckets_split(spark):
     entries = spark.range(1000).selectExpr("id * 7 as hash")
     places = [r["place"] for r in exact_dedup.bucket_directory(entries, capacity=100, bits=6).collect()]
@@ -235,14 +249,31 @@ def test_url_rules_and_trees(spark):
 
 
 def test_archives_read_back(spark, tmp_path):
-    pages = [(3, "http://a/ é\n", "same"), (1, None, "same"), (2, "http://b", None), (5, "http://c", "x" * 3_000_000), (None, "u", "same")]
+    pages = [(3, "http://a/ é\n", "same"), (1, None, "same"), (2, "http://b", None), (5, "http://c", "x" * 17_000_000), (None, "u", "same")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
-    folder = f"file://{tmp_path}/out"
-    files = warc.write_archives(table, folder, file_bytes=100)
-    got = {r["record_id"]: r for r in warc.read_archives(files, folder).collect()}
+    warc.write_archives(table, f"{tmp_path}/out")
+    got = {r["record_id"]: r for r in warc.read_archives(spark, f"{tmp_path}/out").collect()}
     assert len(got) == 5 and all(r["digest_ok"] for r in got.values())
     assert {k: r["refers_to"] for k, r in got.items()} == {"1": None, "3": "1", None: "1", "2": None, "5": None}
-    assert bytes(got["5"]["payload"]) == b"x" * 3_000_000 and got["3"]["payload_bytes"] == 4 and got["3"]["payload"] is None
+    assert bytes(got["5"]["payload"]) == b"x" * 17_000_000 and got["3"]["payload_bytes"] == 4 and got["3"]["payload"] is None
+    warc.write_archives(table.limit(0), f"{tmp_path}/none")
+    assert warc.read_archives(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_archives_are_plain_gzip_and_read_by_many_tasks(spark, tmp_path):
+    table = spark.range(3000).selectExpr("id as page_id", "'http://a' as url", "repeat(sha2(string(id div 2), 512), 20) as html")
+    warc.write_archives(table.repartition(4), f"{tmp_path}/out", file_records=100)
+    files = list((tmp_path / "out").glob("part-*"))
+    assert len(files) >= 30
+    heads = b"".join(gzip.decompress(f.read_bytes()) for f in files).count(b"WARC/1.1\r\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        got = warc.read_archives(spark, f"{tmp_path}/out")
+        rows = [(r["t"], r["record_type"], r["refers_to"]) for r in got.withColumn("t", F.spark_partition_id()).collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert heads == len(rows) == 3000 and len({t for t, *_ in rows}) >= 10
+    assert sum(kind == "revisit" for _, kind, _ in rows) == 1500
 
 
 def test_pieces_decode_to_the_text_and_repeat(spark):

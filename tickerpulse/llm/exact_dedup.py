@@ -1,12 +1,13 @@
 """Exact deduplication over an extendible-hash index kept in shared files.
 
-Texts are equal when identical after lower-casing A-Z. Rows are first combined by
-(hash, text), which compares the bytes of texts whose hashes meet and reduces a group of
-copies to one row per task before anything moves. The resulting entries go into an index:
-a directory maps the low bits of a hash to a bucket, and a bucket that holds too many
-entries is split by one more bit. Owner tasks take ranges of (bucket, hash) keys, chain
-the entries that share a hash, and write them to files under the shared job folder.
-Each document then finds its entry by hash and digest.
+Texts are equal when identical after lower-casing A-Z. A directory maps the low bits of a
+text's hash to a bucket; a bucket that holds too many rows is split by one more bit. Every
+row reaches its bucket through the directory. The bucket's owner chains the texts that
+share a hash: the bytes of each are compared with those in the chain, so a copy adds only
+to the count and to the largest id, and a different text with the same hash gets a link of
+its own. Copies meet within their task first, so a text that a third of all rows share
+costs its owner one entry per task. The chains are written in ranges of
+(bucket, hash) under the shared job folder, and each row finds its link there.
 
 Nulls and odd rows: a null text counts as empty; a null doc_id never wins over a
 non-null one; of repeated rows with the winning doc_id one is kept; an empty table gives
@@ -15,21 +16,20 @@ an empty result; other columns are ignored, whatever their names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerpulse.llm.rows import ascii_lower, first_of_repeats, packed, read_table, stored
+from tickerpulse.llm.rows import ascii_lower, first_of_repeats, joined_to_groups, packed, read_table, stored
 
 DIRECTORY_BITS = 14
-BUCKET_ENTRIES = 100_000
+BUCKET_ROWS = 100_000
 
 
-def bucket_directory(entries: DataFrame, capacity: int = BUCKET_ENTRIES, bits: int = DIRECTORY_BITS) -> DataFrame:
+def bucket_directory(rows: DataFrame, capacity: int = BUCKET_ROWS, bits: int = DIRECTORY_BITS) -> DataFrame:
     """The directory after all splits: for each cell (low ``bits`` of a hash) its bucket's
     depth and number. A bucket's depth is the least at which it holds at most ``capacity``
-    entries; at the full depth an overfull bucket stays whole and spans several files.
-    It has at most 2^bits rows."""
-    cells = entries.groupBy(_cell(bits).alias("cell")).agg(F.count("*").alias("held"))
+    rows; at the full depth it stays whole. The directory has at most 2^bits rows."""
+    cells = rows.groupBy(cell(bits).alias("cell")).agg(F.count("*").alias("held"))
     levels = cells.select("cell", "held", F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("depth")).withColumn(
         "bucket", F.expr("cell & (shiftleft(1L, depth) - 1)")
     )
@@ -37,52 +37,55 @@ def bucket_directory(entries: DataFrame, capacity: int = BUCKET_ENTRIES, bits: i
     return levels.join(fits, ["depth", "bucket"]).groupBy("cell").agg(F.min(F.struct("depth", "bucket")).alias("place"))
 
 
-def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = BUCKET_ENTRIES, bits: int = DIRECTORY_BITS) -> DataFrame:
-    """The stored index: place, hash and the chain of (digest, keep_id, group_size)."""
-    text = ascii_lower(F.col(text_col))
-    combined = docs.select(F.col(id_col).alias("id"), text.alias("text")).groupBy(F.xxhash64("text").alias("hash"), "text")
-    entries = stored(
-        combined.agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")).select(
-            "hash", F.sha2("text", 256).alias("digest"), "keep_id", "group_size"
-        ),
-        "text_entries",
-    )
-    directory = F.broadcast(bucket_directory(entries, capacity, bits))  # at most 2^bits rows
-    owned = entries.withColumn("cell", _cell(bits)).join(directory, "cell").repartitionByRange("place", "hash")
-    chains = owned.groupBy("place", "hash").agg(F.collect_list(F.struct("digest", "keep_id", "group_size")).alias("chain"))
-    return stored(chains, "text_index")
+def cell(bits: int) -> Column:
+    return F.col("hash").bitwiseAND(F.lit((1 << bits) - 1).cast("long"))
 
 
-def _cell(bits: int):
-    return F.col("hash").bitwiseAND(F.lit((1 << bits) - 1).cast("long"))
+def build_index(docs: DataFrame, rows: DataFrame, capacity: int = BUCKET_ROWS, bits: int = DIRECTORY_BITS) -> DataFrame:
+    """The stored index of documents (id, text, hash): for each text its place, hash,
+    digest, keep_id and group_size. ``rows`` holds the hashes alone."""
+    directory = F.broadcast(stored(bucket_directory(rows, capacity, bits), "text_directory"))  # at most 2^bits rows
+    placed = docs.withColumn("cell", cell(bits)).join(directory, "cell").drop("cell")
+    chains = placed.groupBy("place", "hash").agg(F.collect_set("text").alias("texts"), F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    chains = chains.withColumn("digests", F.transform("texts", lambda t: F.sha2(t, 256))).drop("texts")
+    chains = stored(chains.repartitionByRange("place", "hash"), "text_chains")
+    alone = chains.filter(F.size("digests") == 1).select("place", "hash", F.col("digests")[0].alias("digest"), "keep_id", "group_size")
+    # texts that only share a hash: each link of the chain has its own copies
+    shared = placed.join(chains.filter(F.size("digests") > 1).select("place", "hash"), ["place", "hash"])
+    links = shared.groupBy("place", "hash", "text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    return alone.union(links.select("place", "hash", F.sha2("text", 256), "keep_id", "group_size"))
 
 
-def _looked_up(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Each input row (packed) with its digest and its entry of the index."""
-    index = build_index(docs, id_col, text_col).select("hash", "chain")
-    text = ascii_lower(F.col(text_col))
-    rows = packed(docs, id=F.col(id_col), hash=F.xxhash64(text), digest=F.sha2(text, 256))
-    found = rows.join(index, "hash").withColumn("entry", F.expr("filter(chain, e -> e.digest = digest)[0]"))
-    return found.select("row", "id", "digest", "entry.keep_id", "entry.group_size")
+def _indexed(docs: DataFrame, id_col: str, text_col: str, hashed=F.xxhash64, **limits: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's id, hash and digest, and the index."""
+    texts = docs.select(F.col(id_col).alias("id"), ascii_lower(F.col(text_col)).alias("text")).withColumn("hash", hashed("text"))
+    rows = stored(texts.select("id", "hash", F.sha2("text", 256).alias("digest")), "text_hashes")
+    return rows, stored(build_index(texts, rows, **limits), "text_index").drop("place")
 
 
-def duplicate_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def duplicate_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **index_options) -> DataFrame:
     """Per row: the id of the copy that stays, the group's size and whether this row stays."""
-    found = _looked_up(docs.select(id_col, text_col), id_col, text_col).drop("row")
+    rows, index = _indexed(docs, id_col, text_col, **index_options)
+    found = joined_to_groups(rows, index, ["hash", "digest"], "group_size")
+    stays = F.col("id").eqNullSafe(F.col("keep_id"))
     nth = F.row_number().over(Window.partitionBy("digest", "id").orderBy(F.lit(0)))
     return found.select(
         F.col("id").alias("doc_id"),
         "keep_id",
         "group_size",
-        (F.col("id").eqNullSafe(F.col("keep_id")) & (nth == 1)).alias("kept"),
+        (stays & (nth == 1)).alias("kept"),
         F.col("digest").alias("text_sha256"),
     )
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The input rows that stay, unchanged: of equal texts the one with the largest id."""
-    kept = _looked_up(docs, id_col, text_col).filter(F.col("id").eqNullSafe(F.col("keep_id")))
-    return first_of_repeats(kept, "digest", "id").select("row.*")
+    _, index = _indexed(docs, id_col, text_col)
+    rows = packed(docs, id=F.col(id_col), hash=F.xxhash64(ascii_lower(F.col(text_col))))
+    # hash and id together are as good as unique, so no common text gathers in one task
+    found = rows.join(index.withColumnRenamed("hash", "h"), F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("hash") == F.col("h")))
+    own = F.sha2(ascii_lower(F.col(f"row.`{text_col}`")), 256)
+    return first_of_repeats(found.filter(own == F.col("digest")), "digest", "id").select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

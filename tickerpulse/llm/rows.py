@@ -9,6 +9,8 @@ from tickerpulse.session import job_folder
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ARROW_ROWS = 2000
+COMMON = 1000
+SHARES = 200
 _KEPT: dict = {}
 
 
@@ -47,6 +49,19 @@ def first_of_repeats(df: DataFrame, *key: str) -> DataFrame:
     return df.withColumn("_nth", F.row_number().over(order)).filter("_nth = 1").drop("_nth")
 
 
+def joined_to_groups(rows: DataFrame, groups: DataFrame, key: list[str], size: str, id_col: str = "id") -> DataFrame:
+    """Join rows to the one row of their group, spreading common groups over tasks. The
+    groups with over one in ``COMMON`` of all rows, fewer than ``COMMON``, are repeated for
+    ``SHARES`` shares of their rows."""
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    is_common = F.col(size) > total / COMMON
+    names = F.broadcast(groups.filter(is_common).select(*key, F.lit(True).alias("_common")))
+    shares = F.when(is_common, F.sequence(F.lit(0), F.lit(SHARES - 1))).otherwise(F.array(F.lit(0)))
+    share = F.when(F.col("_common"), F.pmod(F.xxhash64(id_col), F.lit(SHARES)).cast("int")).otherwise(0)
+    dealt = rows.join(names, key, "left").withColumn("_share", share).drop("_common")
+    return dealt.join(groups.withColumn("_share", F.explode(shares)), [*key, "_share"]).drop("_share")
+
+
 def once_per_worker(token: str, make, *args):
     """What ``make`` builds from its arguments, kept by a Python worker from task to task;
     only one object is kept, so the next job's replaces it, whatever its kind."""

@@ -1,12 +1,15 @@
-"""Write web pages as WARC archives and read archives sequentially.
+"""Write web pages as WARC archives and read archives record by record.
 
 Each record is a gzip member of its own. Of records with equal payloads the one with the
 smallest id is a ``response``; the others are ``revisit`` records that name it and leave
-the payload out. Each task writes its own files into the shared folder and reports them,
-so a file left by a lost task is never read.
+the payload out. Spark's text writer and reader carry the bytes, so archives can lie on any
+storage that Spark reaches, and a lost task leaves no file behind. The files
+are gzipped WARC whatever their names end in.
 
-The reader streams a file: it inflates piece by piece, finds a record's end by its
-content length, and checks the block's digest, and the payload's where it is present.
+Members begin with the same ten bytes, which serve the reader as its line separator: a
+large archive is read by many tasks, each going through its part in order. A member is
+inflated piece by piece; the content length tells where a record ends, and the block's
+digest is checked, as is the payload's where it is present.
 
 Nulls and odd rows: a null page counts as an empty payload and a null URL gives no target
 header; a null id is never another record's response while a non-null one exists; rows
@@ -20,18 +23,18 @@ import hashlib
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from io import BytesIO
 from urllib.parse import quote
-from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.llm.rows import read_table, small_arrow_batches, stored
+from tickerpulse.llm.rows import joined_to_groups, read_table, small_arrow_batches, stored
 from tickerpulse.session import job_folder
 
-FILE_BYTES = 1_000_000_000
+FILE_RECORDS = 1_000_000
+MEMBER_START = zlib.compress(b"", wbits=31)[:10]
 READ_BYTES = 1 << 20
 URN = "urn:page:"
 RECORD = "record_id string, refers_to string, url string, record_type string, payload_bytes long, payload_digest string, digest_ok boolean, payload binary"
@@ -66,35 +69,31 @@ def record(page_id: object, url: str | None, payload: bytes, refers_to: object,
     return pack.compress(text.encode() + block + b"\r\n\r\n") + pack.flush()
 
 
-def write_archives(pages: DataFrame, folder: str, revisit_from: int = 0, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Write a record per row into ``folder``; returns the files (path, records). Equal
-    payloads of fewer than ``revisit_from`` bytes are all responses."""
+def one_zero_short(member: bytes) -> bytes:
+    """A gzip member without its last byte, the highest of the content's length, which the
+    text writer puts back as its line end. From 16 MB on that byte is not zero, and an
+    empty member follows."""
+    return (member if member[-1] == 0 else member + zlib.compress(b"", wbits=31))[:-1]
+
+
+def write_archives(pages: DataFrame, folder: str, revisit_from: int = 0, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", file_records: int = FILE_RECORDS) -> None:
+    """Write a record per row into the new ``folder``. Equal payloads of fewer than
+    ``revisit_from`` bytes are all responses."""
     small_arrow_batches(pages.sparkSession)
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.encode(F.coalesce(html_col, F.lit("")), "UTF-8").alias("payload"))
     rows = rows.withColumn("sha", F.sha1("payload"))
-    firsts = rows.groupBy("sha").agg(F.min("id").alias("first"))
+    firsts = stored(rows.groupBy("sha").agg(F.min("id").alias("first"), F.count("*").alias("held")), "first_payloads")
     again = ~F.col("id").eqNullSafe(F.col("first")) & (F.length("payload") >= revisit_from)
-    joined = rows.join(firsts, "sha").select("id", "url", "payload", "first", again.alias("again"))
+    joined = joined_to_groups(rows, firsts, ["sha"], "held")
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
-        store.create_dir(root, recursive=True)
-        out, files = None, []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if out is None or out.tell() >= file_bytes:
-                    if out is not None:
-                        out.close()
-                    files.append([f"{root}/{uuid4().hex}.warc.gz", 0])
-                    out = store.open_output_stream(files[-1][0], compression=None)
-                out.write(record(row["id"], row["url"], row["payload"], row["first"], row["again"], date))
-                files[-1][1] += 1
-        if out is not None:
-            out.close()
-        yield pa.RecordBatch.from_pylist([{"path": p, "records": n} for p, n in files], pa.schema([("path", pa.string()), ("records", pa.int64())]))
+    @F.arrow_udf("binary")
+    def packed_record(ids: pa.Array, urls: pa.Array, payloads: pa.Array, first: pa.Array, revisit: pa.Array) -> pa.Array:
+        columns = (c.to_pylist() for c in (ids, urls, payloads, first, revisit))
+        return pa.array([one_zero_short(record(*row, date)) for row in zip(*columns)], pa.binary())
 
-    return stored(joined.mapInArrow(write, "path string, records long"), "warc_files")
+    lines = joined.select(packed_record("id", "url", "payload", "first", again).cast("string").alias("value"))
+    lines.write.option("lineSep", "\0").option("maxRecordsPerFile", file_records).text(folder)
 
 
 def inflated(stream, size: int = READ_BYTES) -> Iterator[bytes]:
@@ -153,31 +152,32 @@ def parsed(head: dict[str, str], block: bytes) -> dict:
     }
 
 
-def read_archives(files: DataFrame, folder: str, rows_at_once: int = 500) -> DataFrame:
-    """The records of the archives named in column ``path``, each read by one task."""
+def read_archives(spark: SparkSession, folder: str, member_start: bytes = MEMBER_START, rows_at_once: int = 500) -> DataFrame:
+    """The records of all archives in a folder. ``member_start`` is how each gzip member
+    begins; archives of other writers may need their own."""
     schema = pa.schema([(n, {"string": pa.string(), "long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}[t]) for n, t in (c.split() for c in RECORD.split(", "))])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(folder)
+        rows = []
         for batch in batches:
-            for path in batch["path"].to_pylist():
-                rows = []
-                with store.open_input_stream(path, compression=None) as stream:
-                    for head, block in records(inflated(stream)):
-                        rows.append(parsed(head, block))
-                        if len(rows) == rows_at_once:
-                            yield pa.RecordBatch.from_pylist(rows, schema)
-                            rows = []
-                yield pa.RecordBatch.from_pylist(rows, schema)
+            for member in batch["member"]:
+                for head, block in records(inflated(BytesIO(member_start + member.as_py()))):
+                    rows.append(parsed(head, block))
+                    if len(rows) == rows_at_once:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows = []
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return files.select("path").repartition("path").mapInArrow(read, RECORD)
+    small_arrow_batches(spark)
+    lines = spark.read.option("lineSep", member_start.decode("latin-1")).option("encoding", "ISO-8859-1").text(folder)
+    return lines.select(F.col("value").cast("binary").alias("member")).filter(F.length("member") > 0).mapInArrow(read, RECORD)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages and report each record as it is read back."""
     folder = job_folder(spark, "warc")
-    found = read_archives(write_archives(read_table(spark, sf_dir, "pages"), folder), folder)
-    return found.select(
+    write_archives(read_table(spark, sf_dir, "pages"), folder)
+    return read_archives(spark, folder).select(
         F.col("record_id").cast("long").alias("page_id"),
         "payload_bytes",
         "payload_digest",
