@@ -231,6 +231,16 @@ def test_known_personal_data_and_context(spark):
     assert got[41]["spans"] == "id:18:25" and got[42]["spans"] == ""
 
 
+def test_secrets_are_found_by_their_context(spark):
+    # Made-up keys.
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(12)]
+    texts = [f'{w} the token = "{k}"!' for w, k in zip("abcdefghijkl", keys)] + ["its token = 'k77x'", "build 12 of 300", f"commit {keys[0]}"]
+    got = {r["doc_id"]: r for r in personal_data.personal_data_report(made(spark, texts)).collect()}
+    assert {got[i]["spans"] for i in range(12)} == {"id:15:55"}
+    assert [got[i]["spans"] for i in (12, 13, 14)] == ["id:13:17", "", ""]
+    assert got[0]["base_sha256"] == hashlib.sha256(b"").hexdigest()
+
+
 def test_context_at_the_start_of_a_text_and_in_a_list(spark):
     # Made-up addresses and account names.
     texts = [f"mailbox user{i}@example.org other{i}@example.org" for i in range(40)] + ["mailbox agent77", "mailbox user50@example.org agent78"]

@@ -1,12 +1,15 @@
 """Find personal data: known forms first, then further identifiers by their context.
 
 E-mail addresses, IP addresses, card numbers and phone numbers have forms that expressions
-and checks can tell. They are the seeds of a bootstrapped search. Every word with a digit
-is a possible identifier, and the two words before it are its pattern, with ``^`` for words
+and checks can tell. They are the seeds of a bootstrapped search, together with long
+strings of mixed letters and digits, which only keys and other secrets have. Every word with a digit
+is a possible identifier; the word before it is a pattern, and so are the two words before
+it, with ``^`` for words
 missing at the start of a text and 0 for any number. A pattern earns
 confidence by the share of trusted ones among the different identifiers that follow it,
 and an identifier earns trust from confident patterns; after ``ROUNDS`` rounds over this
-graph, confident patterns point out identifiers of no known form, reported as kind ``id``.
+graph, confident patterns point out identifiers of no known form, reported as kind ``id``
+without the signs around them.
 
 Nulls and odd rows: a null text counts as empty and has no spans; null and repeated ids
 are reported once per row; an empty table gives an empty result.
@@ -30,6 +33,7 @@ FORMS = {
 }
 KINDS = list(FORMS)
 KNOWN = KINDS[:4]
+SECRET = r"(?i)(?=[a-z]*[0-9])(?=[0-9]*[a-z])[a-z0-9]{20}"
 CONTEXT_LETTERS = 80
 ROUNDS = 3
 CONFIDENT = 0.8
@@ -106,10 +110,13 @@ def with_discoveries(spans: DataFrame) -> DataFrame:
     meets = F.coalesce(F.col("reach") > F.col("start"), F.lit(False)) | F.coalesce(F.col("back") < F.col("end"), F.lit(False))
     pattern = F.lower(F.regexp_extract(F.concat(F.lit("^ ^ "), "before"), r"(\S+\s+\S+)\s*$", 1))
     pattern = F.regexp_replace(F.regexp_replace(pattern, r"\s+", " "), "[0-9]+", "0")
-    possible = stored(seen.filter(~known).select("row", "doc_id", "kind", "start", "end", "found", pattern.alias("pattern"), meets.alias("seed")), "possible_identifiers")
-    new = possible.filter("not seed").join(confident_patterns(possible), "pattern")
+    signs = [F.length(F.regexp_extract("found", form, 0)) for form in (r"^[^\p{L}\p{N}]*", r"[^\p{L}\p{N}]*$")]
+    possible = seen.filter(~known).select("row", "doc_id", "kind", (F.col("start") + signs[0]).alias("start"), (F.col("end") - signs[1]).alias("end"), "found", pattern.alias("pattern"), meets.alias("known"))
+    patterns = F.array("pattern", F.substring_index("pattern", " ", -1))
+    possible = stored(possible.withColumns({"pattern": F.explode(patterns), "seed": F.col("known") | F.col("found").rlike(SECRET)}), "possible_identifiers")
     columns = ["row", "doc_id", "kind", "start", "end"]
-    return spans.filter(F.col("kind").isNull() | known).select(columns).union(new.select(columns))
+    new = possible.filter("not known").join(confident_patterns(possible), "pattern").select(columns).distinct()
+    return spans.filter(F.col("kind").isNull() | known).select(columns).union(new)
 
 
 def personal_data_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
