@@ -25,20 +25,6 @@ def _bounded(df: DataFrame, value: Column, what: str, max_rows: int) -> Column:
     return df.agg(guarded.alias(what)).scalar()
 
 
-def member_map(df: DataFrame, key: str, what: str, max_rows: int = MAX_DICTIONARY_ROWS) -> Column:
-    """``map<key, true>`` of the distinct non-null values of one column, used as a set.
-
-    Spark looks keys up in a map value by scanning them, so this suits small sets.
-    """
-    keys = df.where(F.col(key).isNotNull()).select(key).distinct()
-    return _bounded(keys, F.map_from_entries(F.collect_list(F.struct(F.col(key), F.lit(True)))), what, max_rows)
-
-
-def entries(df: DataFrame, cols: list[str], what: str, max_rows: int = MAX_DICTIONARY_ROWS) -> Column:
-    """``array<struct<cols>>`` of a table's rows, for scans such as substring matching."""
-    return _bounded(df, F.collect_list(F.struct(*[F.col(c) for c in cols])), what, max_rows)
-
-
 def values_array(df: DataFrame, col: str, what: str, max_rows: int = MAX_DICTIONARY_ROWS) -> Column:
     """Sorted ``array`` of the distinct values of one column."""
     return _bounded(df.select(col).distinct(), F.array_sort(F.collect_list(F.col(col))), what, max_rows)

@@ -3,63 +3,91 @@
 A text names a ticker by *symbol* (a maximal word run of 2-5 ASCII capitals that is not a
 stop word and is in the universe; ``$NVDA`` counts, ``éNVDA`` and ``NVDA2`` do not) or by
 *name* (an alias found as a substring of the lower-cased text, even inside a longer
-word). Everything is evaluated inside each row against the dictionary values, so no
-text is shuffled to find its tickers.
+word). One pass of a multi-pattern automaton finds all names, so the time hardly depends on
+how many there are. Each text is searched inside its own row, and no text is shuffled to
+find its tickers.
 """
 
 from __future__ import annotations
 
+import re
+from uuid import uuid4
+
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.lookup import entries
-from tickerpulse.functions.text import word_runs
 from tickerpulse.sources.dictionaries import TickerDictionary
 
-SYMBOL_SHAPE = r"^[A-Z]{2,5}$"
-IN_WORD = r"[\p{L}\p{N}_]"
-
-
-def symbol_candidates_expr(text: Column, stop: Column) -> Column:
-    """Distinct word runs shaped like symbols, minus stop words."""
-    runs = F.filter(word_runs(text), lambda w: w.rlike(SYMBOL_SHAPE))
-    return F.array_distinct(F.filter(runs, lambda w: F.try_element_at(stop, w).isNull()))
-
-
-def symbol_tickers_expr(text: Column, d: TickerDictionary) -> Column:
-    """Distinct symbol candidates that are in the universe."""
-    return F.filter(symbol_candidates_expr(text, d.stop), lambda w: F.try_element_at(d.universe, w).isNotNull())
-
-
-def is_whole_word(text: Column, name: Column) -> Column:
-    """Whether ``name`` stands in the text at least once without a letter, digit or
-    underscore of any script next to it."""
-    quoted = F.concat(F.lit(r"\Q"), F.replace(name, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-    return F.rlike(text, F.concat(F.lit(f"(?<!{IN_WORD})"), quoted, F.lit(f"(?!{IN_WORD})")))
-
-
-def alias_tickers_expr(low: Column, d: TickerDictionary, whole_words: bool = False) -> Column:
-    """Distinct tickers whose alias is a substring of the lower-cased text ``low``, or with
-    ``whole_words`` a whole word of it.
-
-    ``low`` is bound once per row as a lambda variable: written directly inside the
-    alias filter, the optimizer would fold the lower-casing into the lambda and redo it
-    for every alias.
-    """
-
-    def matches(text: Column) -> Column:
-        hits = F.filter(d.aliases, lambda a: F.contains(text, a["alias"]))
-        if whole_words:
-            hits = F.filter(hits, lambda a: is_whole_word(text, a["alias"]))
-        return F.array_distinct(F.transform(hits, lambda a: a["ticker"]))
-
-    return F.get(F.transform(F.array(low), matches), 0)
-
-
-def tickers_expr(text: Column, low: Column, d: TickerDictionary, whole_words: bool = False) -> Column:
-    """Sorted distinct union of symbol and name matches; empty for null text."""
-    found = F.array_sort(F.array_distinct(F.concat(symbol_tickers_expr(text, d), alias_tickers_expr(low, d, whole_words))))
-    return F.when(text.isNull(), F.array().cast("array<string>")).otherwise(found)
+SYMBOL = re.compile(r"(?<!\w)[A-Z]{2,5}(?!\w)")
+IN_WORD = re.compile(r"\w")
+_FINDERS: dict[str, TickerFinder] = {}
+
+
+class TickerFinder:
+    """Finds the symbols and names of a dictionary in one text at a time."""
+
+    def __init__(self, d: TickerDictionary):
+        self.d = d
+        tickers: dict[str, list[str]] = {}
+        for name, ticker in d.names:
+            tickers.setdefault(name, []).append(ticker)
+        self.everywhere = tickers.pop("", [])  # an empty name is part of any text
+        self.names = ahocorasick.Automaton()
+        for name, named in tickers.items():
+            self.names.add_word(name, (name, named))
+        self.names.make_automaton()
+
+    def candidates(self, text: str) -> list[str]:
+        """Distinct words shaped like symbols, minus stop words, in text order."""
+        return [w for w in dict.fromkeys(SYMBOL.findall(text)) if w not in self.d.stop]
+
+    def symbols(self, text: str) -> list[str]:
+        return [w for w in self.candidates(text) if w in self.d.universe]
+
+    def named(self, low: str) -> dict[str, bool]:
+        """The names in a lower-cased text, and whether each stands there as a whole word,
+        without a letter, digit or underscore of any script next to it."""
+        found: dict[str, bool] = {}
+        for end, (name, _) in self.names.iter(low) if len(self.names) else ():
+            if not found.get(name):
+                beside = low[max(0, end - len(name)) : end - len(name) + 1] + low[end + 1 : end + 2]
+                found[name] = IN_WORD.search(beside) is None
+        return found
+
+    def aliases(self, low: str, whole_words: bool = False) -> list[str]:
+        """Distinct tickers whose name the lower-cased text holds."""
+        found = [t for name, whole in self.named(low).items() if whole or not whole_words for t in self.names.get(name)[1]]
+        return list(dict.fromkeys([*found, *([] if whole_words else self.everywhere)]))
+
+
+def _finder(token: str, d: TickerDictionary) -> TickerFinder:
+    """The finder of a job, built once per Python worker."""
+    if token not in _FINDERS:
+        _FINDERS.clear()
+        _FINDERS[token] = TickerFinder(d)
+    return _FINDERS[token]
+
+
+def tickers_in(text: Column, d: TickerDictionary, how: str = "tickers", whole_words: bool = False) -> Column:
+    """An array of what each text names (see ``tag_texts``); empty for a null text."""
+    token = uuid4().hex
+
+    @F.arrow_udf("array<string>")
+    def search(texts: pa.Array, lowered: pa.Array) -> pa.Array:
+        finder = _finder(token, d)
+        find = {
+            "tickers": lambda t, low: sorted({*finder.symbols(t), *finder.aliases(low, whole_words)}),
+            "symbols": lambda t, low: finder.symbols(t),
+            "aliases": lambda t, low: finder.aliases(low, whole_words),
+            "candidates": lambda t, low: finder.candidates(t),
+        }[how]
+        pairs = zip(texts.to_pylist(), lowered.to_pylist())
+        return pa.array([[] if t is None else find(t, low) for t, low in pairs], pa.list_(pa.string()))
+
+    # Spark may compute a deterministic function again for each filter or column above it.
+    return search.asNondeterministic()(text, F.lower(text))
 
 
 def tag_texts(
@@ -71,17 +99,7 @@ def tag_texts(
     (symbol-shaped words minus stop words, before the universe check). With ``whole_words``
     a company name counts only where it is not part of a longer word.
     """
-    r = d.ref
-    text = F.col("text")
-    low = F.col("_low_text")
-    exprs = {
-        "tickers": lambda: tickers_expr(text, low, r, whole_words),
-        "symbols": lambda: symbol_tickers_expr(text, r),
-        "aliases": lambda: alias_tickers_expr(low, r, whole_words),
-        "candidates": lambda: symbol_candidates_expr(text, r.stop),
-    }
-    lowered = d.attach(units).withColumn("_low_text", F.lower(text))
-    return d.detach(lowered.withColumn(name, exprs[how]())).drop("_low_text")
+    return units.withColumn(name, tickers_in(F.col("text"), d, how, whole_words))
 
 
 def alias_audit(units: DataFrame, ticker_aliases: DataFrame) -> DataFrame:
@@ -92,13 +110,17 @@ def alias_audit(units: DataFrame, ticker_aliases: DataFrame) -> DataFrame:
     hits are merged map-side, so a busy thread moves one row per alias and task.
     """
     named = ticker_aliases.where(F.col("alias") != "").select("ticker", "alias").distinct()
+    d = TickerDictionary(names=frozenset((r["alias"], r["ticker"]) for r in named.collect()))
+    token = uuid4().hex
 
-    def found(text: Column) -> Column:
-        hits = F.filter("_aliases", lambda a: F.contains(text, a["alias"]))
-        return F.transform(hits, lambda a: F.struct(a["alias"].alias("alias"), is_whole_word(text, a["alias"]).alias("word")))
+    @F.arrow_udf("array<struct<alias: string, word: boolean>>")
+    def search(lowered: pa.Array) -> pa.Array:
+        finder = _finder(token, d)
+        found = [[{"alias": n, "word": w} for n, w in finder.named(low or "").items()] for low in lowered.to_pylist()]
+        return pa.array(found, pa.list_(pa.struct([("alias", pa.string()), ("word", pa.bool_())])))
 
-    low = units.select("post_id", F.lower("text").alias("_low"), entries(named.select("alias").distinct(), ["alias"], "aliases").alias("_aliases"))
-    hits = low.select("post_id", F.explode_outer(F.get(F.transform(F.array("_low"), found), 0)).alias("h")).where("h is not null")
+    low = units.select("post_id", search.asNondeterministic()(F.lower("text")).alias("hits"))
+    hits = low.select("post_id", F.explode("hits").alias("h"))
     threads = hits.groupBy("post_id", "h.alias").agg(F.bool_or("h.word").alias("word"))
     counts = threads.groupBy("alias").agg(F.count("*").alias("any"), F.count_if("word").alias("word"))
     total, word = F.coalesce("any", F.lit(0)), F.coalesce("word", F.lit(0))

@@ -17,7 +17,7 @@ from tickerpulse.functions.time import epoch_to_ts
 from tickerpulse.operators import summaries, threads
 from tickerpulse.plans import daily, live
 from tickerpulse.session import checkpoint_root, job_folder
-from tickerpulse.sources import dictionaries, storage, tables
+from tickerpulse.sources import storage, tables
 
 DAY = 86_400_000_000
 MINUTE = 60_000_000
@@ -56,12 +56,11 @@ def scored_runs(
     kept = threads.clean_comments(comments, datetime(1970, 1, 1, tzinfo=UTC), keep=("fetched_at", "until", "created_utc"))
     kept = by_run(kept, every, end).join(chosen.select(*RUN, "post_id"), [*RUN, "post_id"], "left_semi")
     kept = kept.select(*RUN, "comment_id", "post_id", "position", "text")
-    names = dictionaries.ticker_dictionary(tables.load(spark, root, "ticker_aliases"), tables.load(spark, root, "word_lists"))
     closing = F.col("run_at") - MINUTE
     minute = F.floor(F.pmod(closing, F.lit(DAY)) / MINUTE)
     run_id = F.format_string("%02d%02d", F.floor(minute / 60), minute % 60)
     day = F.date_from_unix_date(F.floor(closing / DAY).cast("int"))
-    return daily.scored_threads(live.Feed(spark, chosen, kept, names, root), day, run_id, RUN)
+    return daily.scored_threads(live.Feed(spark, chosen, kept, root), day, run_id, RUN)
 
 
 def backfill_runs(

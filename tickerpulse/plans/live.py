@@ -27,9 +27,14 @@ class Feed:
     spark: SparkSession
     posts: DataFrame  # normalized current posts
     kept: DataFrame  # kept comments: comment_id, post_id, position, text
-    tickers: dictionaries.TickerDictionary
     root: str
 
+    @cached_property
+    def tickers(self) -> dictionaries.TickerDictionary:
+        """Built on first use, as only tagging jobs read it."""
+        aliases = tables.load(self.spark, self.root, "ticker_aliases")
+        return dictionaries.ticker_dictionary(aliases, tables.load(self.spark, self.root, "word_lists"))
+
     @cached_property
     def sentiment(self) -> dictionaries.SentimentDictionary:
         """Built on first use, as only scoring jobs read it."""
@@ -45,15 +50,7 @@ def open_feed(
 ) -> Feed:
     posts = threads.normalize_posts(threads.current_posts(tables.load(spark, root, "feed_posts")), site_prefix)
     kept = threads.clean_comments(threads.current_comments(tables.load(spark, root, "feed_comments")), cutoff)
-    aliases = tables.load(spark, root, "ticker_aliases")
-    words = tables.load(spark, root, "word_lists")
-    return Feed(
-        spark,
-        posts,
-        kept,
-        dictionaries.ticker_dictionary(aliases, words),
-        root,
-    )
+    return Feed(spark, posts, kept, root)
 
 
 def _tagged(feed: Feed, include_comments: bool = True, whole_words: bool = False) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The dictionaries the tagging and scoring jobs read, as bounded scalar values.
+"""The dictionaries the tagging and scoring jobs read.
 
 All of them come from input tables (``ticker_aliases``, ``word_lists``,
 ``lexicon_terms``), so callers can swap in larger or different dictionaries.
@@ -6,7 +6,7 @@ All of them come from input tables (``ticker_aliases``, ``word_lists``,
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,45 +31,27 @@ BUT = "but"
 WEIGHT_SCALE = 1_000_000
 
 
-class _Attached:
-    """Dictionary values that ride along as columns of the rows that use them.
+@dataclass(frozen=True)
+class TickerDictionary:
+    """Ticker universe, stop words and (company name, ticker) pairs, as each task gets them.
 
-    Spark does not allow a subquery inside a higher-order function, so each value is
-    first added as a column (``attach``); expressions then read it through ``ref``.
-    Catalyst folds the column back into the projection, still evaluated once per job.
+    They are the user's own lists and don't grow with the feed; a name takes a task about a
+    kilobyte.
     """
 
-    _prefix = "_dict_"
-
-    def _names(self) -> list[str]:
-        return [f.name for f in fields(self)]
-
-    def attach(self, df: DataFrame) -> DataFrame:
-        return df.withColumns({self._prefix + n: getattr(self, n) for n in self._names()})
-
-    def detach(self, df: DataFrame) -> DataFrame:
-        return df.drop(*[self._prefix + n for n in self._names()])
-
-    @property
-    def ref(self):
-        return type(self)(**{n: F.col(self._prefix + n) for n in self._names()})
-
-
-@dataclass(frozen=True)
-class TickerDictionary(_Attached):
-    """Ticker universe, stop words and company aliases as per-task values."""
-
-    universe: Column  # map<ticker, true>
-    stop: Column  # map<word, true>
-    aliases: Column  # array<struct<alias, ticker>>
+    universe: frozenset[str] = frozenset()
+    stop: frozenset[str] = frozenset()
+    names: frozenset[tuple[str, str]] = frozenset()
 
 
 def ticker_dictionary(ticker_aliases: DataFrame, word_lists: DataFrame) -> TickerDictionary:
-    universe = lookup.member_map(ticker_aliases, "ticker", "ticker_universe")
-    stop = lookup.member_map(word_lists.where(F.col("list_name") == "stop"), "word", "stop_words")
-    named = ticker_aliases.where(F.col("alias").isNotNull()).select("alias", "ticker").distinct()
-    aliases = lookup.entries(named, ["alias", "ticker"], "ticker_aliases")
-    return TickerDictionary(universe, stop, aliases)
+    rows = ticker_aliases.select("ticker", "alias").where(F.col("ticker").isNotNull()).distinct().collect()
+    stop = word_lists.where("list_name = 'stop' and word is not null").select("word").collect()
+    return TickerDictionary(
+        frozenset(r["ticker"] for r in rows),
+        frozenset(r["word"] for r in stop),
+        frozenset((r["alias"], r["ticker"]) for r in rows if r["alias"] is not None),
+    )
 
 
 @dataclass(frozen=True)
