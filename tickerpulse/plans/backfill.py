@@ -42,9 +42,9 @@ def scored_runs(
     every: timedelta = timedelta(days=1),
     forums: tuple[str, ...] = threads.DEFAULT_FORUMS,
     top: int = 10,
-) -> DataFrame:
-    """The scored threads of all runs, dated by the day that the run closes or falls in; the
-    run id is the time of day of its last minute."""
+) -> tuple[DataFrame, DataFrame]:
+    """The scored threads of all runs and their kept comments. Threads are dated by the day
+    that the run closes or falls in; the run id is the time of day of its last minute."""
     checkpoint_root(spark)
     landed = tables.load(spark, root, "feed_posts")
     end = landed.agg(((F.floor(F.unix_micros(F.max("fetched_at")) / DAY) + 1) * DAY).alias("end"))
@@ -60,7 +60,13 @@ def scored_runs(
     minute = F.floor(F.pmod(closing, F.lit(DAY)) / MINUTE)
     run_id = F.format_string("%02d%02d", F.floor(minute / 60), minute % 60)
     day = F.date_from_unix_date(F.floor(closing / DAY).cast("int"))
-    return daily.scored_threads(live.Feed(spark, chosen, kept, root), day, run_id, RUN)
+    return daily.scored_threads(live.Feed(spark, chosen, kept, root), day, run_id, RUN), kept
+
+
+def run_ids(every: timedelta) -> list[str]:
+    """The ids of the runs that close within a day."""
+    closing = [end // MINUTE - 1 for end in range(int(every / timedelta(microseconds=1)), DAY + 1, int(every / timedelta(microseconds=1)))]
+    return [f"{m // 60:02d}{m % 60:02d}" for m in closing]
 
 
 def backfill_runs(
@@ -71,14 +77,17 @@ def backfill_runs(
     Posts, mentions, scored snapshots, the summary and its exported views lie under
     ``storage_root``; running again replaces the same runs. Returns the stored summary.
     """
-    return daily.store_scored(scored_runs(spark, root, forums=forums), storage_root or job_folder(spark, "backfill_runs"))
+    scored, kept = scored_runs(spark, root, forums=forums)
+    folder = storage_root or job_folder(spark, "backfill_runs")
+    return daily.store_scored(scored, kept, folder, run_ids(timedelta(days=1)), RUN)
 
 
 def deduped_run_summary(spark: SparkSession, root: str, storage_root: str | None = None) -> DataFrame:
     """The daily summary over two runs a day, each post counted only in the latest run that
     stored it, whether or not that copy names a ticker."""
     folder = storage_root or job_folder(spark, "deduped_run_summary")
-    posts, mentions = daily.store_posts(scored_runs(spark, root, timedelta(hours=12)), folder)
+    scored, _ = scored_runs(spark, root, timedelta(hours=12))
+    posts, mentions, _ = daily.store_posts(scored, folder, run=RUN)
     newest = Window.partitionBy("post_id").orderBy(F.desc("date"), F.desc("run_id"))
     counted = posts.withColumn("_copy", F.row_number().over(newest)).where(F.col("_copy") == 1)
     return summaries.summarize_mentions(mentions.join(counted, ["date", "run_id", "post_id"])).select(*summaries.SUMMARY_COLUMNS)

@@ -215,8 +215,7 @@ def rebuild_day(spark: SparkSession, storage_root: str, day: date, post_schema=N
     mentions = storage.read_table(spark, storage_root, storage.STOCK_MENTIONS, mention_schema).where(F.col("date") == F.lit(day))
     facts = mentions.join(posts, ["date", "run_id", "row_number"])
     summary = summaries.summarize_mentions(facts).select(*summaries.SUMMARY_COLUMNS)
-    storage.clear_summary_date(spark, storage_root, day, summary.drop("date").schema)
-    storage.write_summary_dates(summary, storage_root)
+    storage.replace_summary_dates(summary, storage_root, {day})
     return storage.read_summary_date(spark, storage_root, day, summary.schema).select(*summaries.SUMMARY_COLUMNS)
 
 

@@ -8,6 +8,7 @@ landed table ``snapshot_threads`` keeps the file name in ``source_file``.
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,15 +113,20 @@ def coerce_scores(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("source_file", "url", *[parse_double(F.col(c)).alias(c) for c in SCORE_COLUMNS])
 
 
+def run_file_name(day: date, run_id: str) -> str:
+    """The snapshot file name of a run on a date."""
+    return f"{FILE_PREFIX}{day:%Y%m%d}_{run_id}{FILE_SUFFIX}"
+
+
 def scored_snapshot(scored: DataFrame) -> DataFrame:
     """Scored threads as snapshot rows, all columns text, under a file name of their date and
-    run. Single comments' scores are not kept."""
+    run. Comments are stored as rows of their own, and single comments' scores are not kept."""
     name = F.concat(F.lit(FILE_PREFIX), F.date_format("date", "yyyyMMdd"), F.lit("_"), "run_id", F.lit(FILE_SUFFIX))
     created = F.date_format(F.to_utc_timestamp("created", F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
     own = {
         "source_file": name,
         "created": created,
-        "comments": F.to_json("comments"),
+        "comments": F.lit(None),
         "mentioned_tickers": F.to_json("mentioned_tickers"),
         "comment_word_scores": F.lit(None),
     }

@@ -4,10 +4,12 @@ Layout under one storage root:
 
 * ``posts_raw/date=.../run_id=...``       one row per stored thread
 * ``stock_mentions/date=.../run_id=...``  one row per (thread, ticker)
+* ``run_comments/date=.../run_id=...``    one row per kept comment of a stored thread
 * ``daily_ticker_summary/date=...``       one row per (date, ticker)
 
 Writes use dynamic partition overwrite, so storing a run again replaces exactly its
-own partitions and a summary refresh replaces exactly the dates it rebuilds.
+own partitions and a summary refresh replaces exactly the dates it rebuilds. A partition
+that gets no row this time is overwritten with none, so nothing of an earlier run stays.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql.types import StructType
 
 POSTS_RAW = "posts_raw"
 STOCK_MENTIONS = "stock_mentions"
+RUN_COMMENTS = "run_comments"
 DAILY_SUMMARY = "daily_ticker_summary"
 
 
@@ -50,10 +53,33 @@ def exists(spark: SparkSession, root: str, name: str) -> bool:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
-def store_run(posts: DataFrame, mentions: DataFrame, root: str) -> None:
-    """Store a run's posts, then its mentions, each partitioned by date and run id."""
-    write_partitions(posts, root, POSTS_RAW, ["date", "run_id"])
-    write_partitions(mentions, root, STOCK_MENTIONS, ["date", "run_id"])
+def clear_partition(df: DataFrame, root: str, name: str, values: dict[str, object]) -> None:
+    """Overwrite one partition of a table like ``df`` with no rows."""
+    spark = df.sparkSession
+    named = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    path = os.path.join(table_dir(root, name), *[named(c, str(v)) for c, v in values.items()])
+    spark.createDataFrame([], df.drop(*values).schema).write.mode("overwrite").parquet(path)
+
+
+def replace_runs(df: DataFrame, root: str, name: str, runs: DataFrame) -> set[date]:
+    """Replace all that a table holds of some runs (column ``run_id``) by the rows of ``df``,
+    partitioned by date and run id; returns the dates on which the runs now have nothing."""
+    stale = []
+    if exists(df.sparkSession, root, name):
+        held = read_table(df.sparkSession, root, name, df.schema).select("date", "run_id").join(runs, "run_id", "left_semi")
+        stale = held.distinct().join(df.select("date", "run_id").distinct(), ["date", "run_id"], "left_anti").collect()
+    write_partitions(df, root, name, ["date", "run_id"])
+    for r in stale:  # partitions that a correction left empty
+        clear_partition(df, root, name, r.asDict())
+    return {r["date"] for r in stale}
+
+
+def store_run(posts: DataFrame, mentions: DataFrame, root: str, runs: DataFrame | None = None) -> set[date]:
+    """Store the posts of runs, then their mentions, in place of all that was stored for
+    these runs: those of ``posts``, unless ``runs`` (column ``run_id``) lists them. Returns the
+    dates on which they had rows before and now have none."""
+    runs = posts.select("run_id").distinct() if runs is None else runs
+    return replace_runs(posts, root, POSTS_RAW, runs) | replace_runs(mentions, root, STOCK_MENTIONS, runs)
 
 
 def write_summary_dates(summary: DataFrame, root: str) -> None:
@@ -61,10 +87,20 @@ def write_summary_dates(summary: DataFrame, root: str) -> None:
     write_partitions(summary, root, DAILY_SUMMARY, ["date"])
 
 
-def clear_summary_date(spark: SparkSession, root: str, day: date, schema) -> None:
-    """Empty one stored summary date: its partition is overwritten with no rows."""
-    path = os.path.join(table_dir(root, DAILY_SUMMARY), f"date={day.isoformat()}")
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+def replace_partitions(df: DataFrame, root: str, name: str, by: str, values: set) -> None:
+    """Overwrite a table's partitions ``by`` one column with the rows of ``df``; of the
+    partitions ``values``, those without rows in it are emptied."""
+    write_partitions(df, root, name, [by])
+    rest = values - {r[0] for r in df.select(by).distinct().collect()}
+    if rest:
+        table = read_table(df.sparkSession, root, name, df.schema).where(F.col(by).isin(list(rest)))
+        for r in table.select(by).distinct().collect():
+            clear_partition(df, root, name, r.asDict())
+
+
+def replace_summary_dates(summary: DataFrame, root: str, days: set[date]) -> None:
+    """Overwrite the summary of these dates; a date without rows in ``summary`` is emptied."""
+    replace_partitions(summary, root, DAILY_SUMMARY, "date", days)
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from tickerpulse.session import job_folder
 from tickerpulse.sources import snapshots as snap
 from tickerpulse.sources import storage, tables
 from tickerpulse.sources.tables import SNAPSHOT_THREADS
+from tickerpulse.streaming import state
 
 FACT_COLUMNS = [
     "forum",
@@ -27,7 +28,7 @@ FACT_COLUMNS = [
 ]
 
 
-def snapshot_stream(spark: SparkSession, folder: str, file_glob: str = "snapshot_threads*.parquet", max_files: int = 1) -> DataFrame:
+def snapshot_stream(spark: SparkSession, folder: str, file_glob: str = "snapshot_threads*.parquet", max_files: int = state.FILES_AT_ONCE) -> DataFrame:
     """Snapshot rows as a stream of Parquet files, read with the declared schema."""
     return (
         spark.readStream.format("parquet")
@@ -64,7 +65,7 @@ def apply_batch(batch: DataFrame, batch_id: int, storage_root: str) -> None:
     usable.unpersist()
 
 
-def run_stream(spark: SparkSession, source_folder: str, storage_root: str, file_glob: str, max_files: int = 1) -> None:
+def run_stream(spark: SparkSession, source_folder: str, storage_root: str, file_glob: str, max_files: int = state.FILES_AT_ONCE) -> None:
     """Drain the available snapshot files into the stored tables (restartable)."""
     query = (
         snapshot_stream(spark, source_folder, file_glob, max_files)

@@ -1,30 +1,26 @@
 """Daily distinct-post mention counts from the landed post stream.
 
-Rows arrive in ``fetched_at`` order. The watermark at a row is the largest event time
-(``created_utc``) among rows with a strictly earlier ``fetched_at``, minus the allowed
-lateness; a row whose event time is below it is late and dropped. Of the rest, the
-first copy of each post counts once, with the tickers of its title and body.
-
-Spark's own watermark advances only between micro-batches, which would make the result
-depend on batch sizes, so each batch computes the row-level watermark itself from a
-running maximum (``functions.prefix``) and the maximum of earlier batches. The stores
-under one folder are the operator's state:
-
-* ``batch_max``       one row per batch: the batch id and its largest event time
-* ``counted``         counted posts: ``day, post_id, fetched_at, tickers`` by day
-* ``mention_counts``  ``day, ticker, mention_count`` per counted day
-* ``closed_days``     days emitted once the watermark has passed their end
-
-Refetches older than the watermark would be late anyway, so the duplicate check only
-reads counted days at or after the watermark's day. Every write is keyed by batch id
-or replaces whole days, so a replayed batch after a restart changes nothing.
+Rows count in ``fetched_at`` order, however they arrive. The watermark at a row is the
+largest event time (``created_utc``) among rows with a strictly earlier ``fetched_at``, minus
+the allowed lateness; a row whose event time is below it is late and dropped. Of the
+rest, the first copy of each post counts once, with the tickers of its title and body.
+
+Spark's own watermark advances only between batches, which would make the result depend
+on batch sizes and on the order of files. So every row's event time and tickers are kept,
+without its text, and a batch decides again about all rows fetched from its own first day on.
+When rows arrive in order, these are the batch's rows and those of the day it begins in.
+The state under one folder:
+
+* ``facts``        one row per fetched post, by day of fetching and batch
+* ``counted``      the rows that count, by day of fetching
+* ``closed_days``  ``day, ticker, mention_count`` of the days whose end the watermark has passed
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.prefix import max_before
@@ -33,28 +29,25 @@ from tickerpulse.operators import threads, tickers
 from tickerpulse.session import job_folder
 from tickerpulse.sources import dictionaries, storage, tables
 from tickerpulse.sources.tables import FEED_POSTS
+from tickerpulse.streaming import state
 
 LATENESS = timedelta(hours=24)
 
-
+FACT = "post_id bigint, fetched_at timestamp, event timestamp, tickers array<string>"
 STATE = {
-    "batch_max": "max_event bigint, batch_id bigint",
-    "counted": "post_id bigint, fetched_at timestamp, tickers array<string>, day date, batch_id bigint",
-    "mention_counts": "ticker string, mention_count bigint, day date",
-    "closed_days": "day date, ticker string, mention_count bigint, closed_by bigint",
+    "facts": f"{FACT}, fetched_day date, batch_id bigint",
+    "counted": f"{FACT}, fetched_day date",
+    "closed_days": "ticker string, mention_count bigint, day date",
 }
 
 
-def _state(spark: SparkSession, state_root: str, name: str) -> DataFrame:
-    """A state table with its declared schema, also before it has any rows."""
-    if not storage.exists(spark, state_root, name):
-        return spark.createDataFrame([], STATE[name])
-    return spark.read.schema(STATE[name]).parquet(storage.table_dir(state_root, name))
+def earlier_by(time: Column, lateness: timedelta) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) - F.lit(int(lateness / timedelta(microseconds=1))))
 
 
-def _day_of(micros: int):
-    """The UTC day of epoch microseconds, whatever the time zone of the driver."""
-    return utc_day(F.timestamp_micros(F.lit(micros)))
+def counts_of(counted: DataFrame) -> DataFrame:
+    mentions = counted.select(utc_day(F.col("event")).alias("day"), F.explode("tickers").alias("ticker"))
+    return mentions.groupBy("day", "ticker").agg(F.count(F.lit(1)).alias("mention_count"))
 
 
 def apply_batch(
@@ -65,63 +58,43 @@ def apply_batch(
     lateness: timedelta = LATENESS,
 ) -> None:
     spark = batch.sparkSession
-    rows = batch.withColumn("event", epoch_to_ts(F.col("created_utc"))).persist()
-    if rows.limit(1).count() == 0:
-        rows.unpersist()
-        return
-    max_path = f"{state_root}/batch_max"
-    earlier = _state(spark, state_root, "batch_max").where(F.col("batch_id") < batch_id).agg(F.max("max_event")).first()[0]
-    with_wm = max_before(rows, "fetched_at", "event", "_prev")
-    prev = F.greatest(F.col("_prev"), F.timestamp_micros(F.lit(earlier))) if earlier is not None else F.col("_prev")
-    lateness_us = int(lateness / timedelta(microseconds=1))
-    wm = F.timestamp_micros(F.unix_micros(prev) - F.lit(lateness_us))
-    kept = with_wm.withColumn("_wm", wm).where(F.col("_wm").isNull() | (F.col("event") >= F.col("_wm")))
-    first = (
-        kept.groupBy("post_id")
-        .agg(F.min_by(F.struct("fetched_at", "event", "title", "selftext"), "fetched_at").alias("r"))
-        .select("post_id", "r.*")
-    )
-    # The current watermark, after this batch: only counted days from its day on can hold a repeat.
-    batch_max = rows.agg(F.max(F.unix_micros("event"))).first()[0]
-    horizon = max(m for m in (batch_max, earlier, 0) if m is not None) - lateness_us
-    seen = _state(spark, state_root, "counted").where(F.col("batch_id") < batch_id)
-    if earlier is not None:
-        seen = seen.where(F.col("day") >= _day_of(earlier - lateness_us))
-    fresh = first.join(seen.select("post_id"), "post_id", "left_anti")
-    units = fresh.select("post_id", "fetched_at", "event", threads.post_text("title", "selftext").alias("text"))
-    tagged = tickers.tag_texts(units, d).select(
-        utc_day(F.col("event")).alias("day"), "post_id", "fetched_at", "tickers", F.lit(batch_id).alias("batch_id")
-    )
-    storage.write_partitions(tagged, state_root, "counted", ["day", "batch_id"])
-    touched = _state(spark, state_root, "counted").where(F.col("batch_id") == batch_id).select("day").distinct()
-    counts = (
-        _state(spark, state_root, "counted")
-        .join(touched, "day", "left_semi")
-        .select("day", F.explode("tickers").alias("ticker"))
-        .groupBy("day", "ticker")
-        .agg(F.count(F.lit(1)).alias("mention_count"))
-    )
-    storage.write_partitions(counts, state_root, "mention_counts", ["day"])
-    spark.createDataFrame([(batch_id, batch_max)], "batch_id bigint, max_event bigint").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("batch_id").parquet(max_path)
-    already = _state(spark, state_root, "closed_days").where(F.col("closed_by") < batch_id).select("day").distinct()
-    closed = _state(spark, state_root, "mention_counts").where(F.date_add(F.col("day"), 1) <= _day_of(horizon))
-    closed = closed.join(already, "day", "left_anti").withColumn("closed_by", F.lit(batch_id))
-    closed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("closed_by").parquet(
-        storage.table_dir(state_root, "closed_days")
+    posts = batch.dropDuplicates(["post_id", "fetched_at"]).withColumn("text", threads.post_text("title", "selftext"))
+    facts = tickers.tag_texts(posts, d).select(
+        "post_id",
+        "fetched_at",
+        epoch_to_ts(F.col("created_utc")).alias("event"),
+        "tickers",
+        utc_day(F.col("fetched_at")).alias("fetched_day"),
+        F.lit(batch_id).alias("batch_id"),
     )
-    rows.unpersist()
-
+    storage.write_partitions(facts, state_root, "facts", ["fetched_day", "batch_id"])
+    known = state.read(spark, state_root, "facts", STATE["facts"]).where(F.col("batch_id") <= batch_id)
+    start = known.where(F.col("batch_id") == batch_id).agg(F.min("fetched_day")).first()[0]
+    if start is None:
+        return
 
-def post_stream(spark: SparkSession, folder: str, file_glob: str, max_files: int = 1) -> DataFrame:
-    return (
-        spark.readStream.format("parquet")
-        .schema(FEED_POSTS)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", str(max_files))
-        .load(folder)
-    )
+    earlier, recent = known.where(F.col("fetched_day") < F.lit(start)), known.where(F.col("fetched_day") >= F.lit(start))
+    before = F.greatest("_before", F.lit(state.largest(earlier, "event")).cast("timestamp"))
+    judged = max_before(recent, "fetched_at", "event", "_before").withColumn("_mark", earlier_by(before, lateness))
+    on_time = judged.where(F.col("_mark").isNull() | (F.col("event") >= F.col("_mark")))
+    first = on_time.groupBy("post_id").agg(F.min_by(F.struct("fetched_at", "event", "tickers", "fetched_day"), "fetched_at").alias("r"))
+    counted = state.read(spark, state_root, "counted", STATE["counted"])
+    held = counted.where(F.col("fetched_day") < F.lit(start))
+    fresh = first.select("post_id", "r.*").join(held.select("post_id"), "post_id", "left_anti").checkpoint()
+    days = {r[0] for r in counted.where(F.col("fetched_day") >= F.lit(start)).select("fetched_day").distinct().collect()}
+    storage.replace_partitions(fresh, state_root, "counted", "fetched_day", days)
+    close_days(spark, state_root, recent, earlier_by(F.lit(state.largest(known, "event")), lateness))
+
+
+def close_days(spark: SparkSession, state_root: str, recent: DataFrame, mark: Column) -> None:
+    """Store the counts of the days that end before the watermark: those that ``recent``
+    rows touch and those not stored yet."""
+    ended = F.date_add(F.col("day"), 1) <= utc_day(mark)
+    touched = recent.select(utc_day(F.col("event")).alias("day")).distinct().where(ended)
+    stored = state.read(spark, state_root, "closed_days", STATE["closed_days"]).select("day").distinct()
+    kept = stored.join(touched, "day", "left_anti")
+    closed = counts_of(state.read(spark, state_root, "counted", STATE["counted"])).where(ended).join(kept, "day", "left_anti")
+    storage.replace_partitions(closed.checkpoint(), state_root, "closed_days", "day", {r[0] for r in touched.collect()})
 
 
 def run_stream(
@@ -130,25 +103,18 @@ def run_stream(
     dict_root: str,
     state_root: str,
     file_glob: str,
-    max_files: int = 1,
+    max_files: int = state.FILES_AT_ONCE,
     lateness: timedelta = LATENESS,
 ) -> None:
     """Drain the available post files into the count state (restartable)."""
     d = dictionaries.ticker_dictionary(
         tables.load(spark, dict_root, "ticker_aliases"), tables.load(spark, dict_root, "word_lists")
     )
-    query = (
-        post_stream(spark, source_folder, file_glob, max_files)
-        .writeStream.foreachBatch(lambda df, i: apply_batch(df, i, state_root, d, lateness))
-        .option("checkpointLocation", f"{state_root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    state.drain(spark, source_folder, file_glob, FEED_POSTS, state_root, lambda df, i: apply_batch(df, i, state_root, d, lateness), max_files)
 
 
 def stored_counts(spark: SparkSession, state_root: str) -> DataFrame:
-    return _state(spark, state_root, "mention_counts").select("day", "ticker", "mention_count")
+    return counts_of(state.read(spark, state_root, "counted", STATE["counted"]))
 
 
 def stream_mention_counts(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
