@@ -2,12 +2,11 @@
 
 Texts are equal when identical after lower-casing A-Z. A directory maps the low bits of a
 text's hash to a bucket; a bucket that holds too many rows is split by one more bit. Every
-row reaches its bucket through the directory. The bucket's owner chains the texts that
-share a hash: the bytes of each are compared with those in the chain, so a copy adds only
-to the count and to the largest id, and a different text with the same hash gets a link of
-its own. Copies meet within their task first, so a text that a third of all rows share
-costs its owner one entry per task. The chains are written in ranges of
-(bucket, hash) under the shared job folder, and each row finds its link there.
+row reaches its bucket through the directory. There texts are compared by their bytes: a
+copy adds only to the count and to the largest id of its text. Copies meet within their
+task first, so a text that a third of all rows share costs one entry per task. Owner tasks
+take ranges of (bucket, hash), chain the different texts that share a hash, and write the
+chains to files under the shared job folder, where each row finds its link.
 
 Nulls and odd rows: a null text counts as empty; a null doc_id never wins over a
 non-null one; of repeated rows with the winning doc_id one is kept; an empty table gives
@@ -41,32 +40,27 @@ def cell(bits: int) -> Column:
     return F.col("hash").bitwiseAND(F.lit((1 << bits) - 1).cast("long"))
 
 
-def build_index(docs: DataFrame, rows: DataFrame, capacity: int = BUCKET_ROWS, bits: int = DIRECTORY_BITS) -> DataFrame:
-    """The stored index of documents (id, text, hash): for each text its place, hash,
-    digest, keep_id and group_size. ``rows`` holds the hashes alone."""
-    directory = F.broadcast(stored(bucket_directory(rows, capacity, bits), "text_directory"))  # at most 2^bits rows
-    placed = docs.withColumn("cell", cell(bits)).join(directory, "cell").drop("cell")
-    chains = placed.groupBy("place", "hash").agg(F.collect_set("text").alias("texts"), F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-    chains = chains.withColumn("digests", F.transform("texts", lambda t: F.sha2(t, 256))).drop("texts")
-    chains = stored(chains.repartitionByRange("place", "hash"), "text_chains")
-    alone = chains.filter(F.size("digests") == 1).select("place", "hash", F.col("digests")[0].alias("digest"), "keep_id", "group_size")
-    # texts that only share a hash: each link of the chain has its own copies
-    shared = placed.join(chains.filter(F.size("digests") > 1).select("place", "hash"), ["place", "hash"])
-    links = shared.groupBy("place", "hash", "text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-    return alone.union(links.select("place", "hash", F.sha2("text", 256), "keep_id", "group_size"))
-
-
-def _indexed(docs: DataFrame, id_col: str, text_col: str, hashed=F.xxhash64, **limits: int) -> tuple[DataFrame, DataFrame]:
-    """Every row's id, hash and digest, and the index."""
-    texts = docs.select(F.col(id_col).alias("id"), ascii_lower(F.col(text_col)).alias("text")).withColumn("hash", hashed("text"))
-    rows = stored(texts.select("id", "hash", F.sha2("text", 256).alias("digest")), "text_hashes")
-    return rows, stored(build_index(texts, rows, **limits), "text_index").drop("place")
+def build_index(docs: DataFrame, hashes: DataFrame, capacity: int = BUCKET_ROWS, bits: int = DIRECTORY_BITS) -> DataFrame:
+    """The stored index of documents (id, text, hash): per bucket and hash the chain of its
+    texts as (digest, keep_id, group_size). ``hashes`` holds the column hash alone."""
+    directory = F.broadcast(stored(bucket_directory(hashes, capacity, bits), "text_directory"))  # at most 2^bits rows
+    placed = docs.withColumn("cell", cell(bits)).join(directory, "cell")
+    links = placed.groupBy("place", "hash", "text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    link = F.struct(F.sha2("text", 256).alias("digest"), "keep_id", "group_size").alias("link")
+    owned = links.select("place", "hash", link).repartitionByRange("place", "hash")
+    return stored(owned.groupBy("place", "hash").agg(F.collect_list("link").alias("chain")), "text_index")
+
 
+def _texts(docs: DataFrame, id_col: str, text_col: str, hashed=F.xxhash64) -> DataFrame:
+    return docs.select(F.col(id_col).alias("id"), ascii_lower(F.col(text_col)).alias("text")).withColumn("hash", hashed("text"))
 
-def duplicate_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **index_options) -> DataFrame:
+
+def duplicate_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hashed=F.xxhash64, **limits: int) -> DataFrame:
     """Per row: the id of the copy that stays, the group's size and whether this row stays."""
-    rows, index = _indexed(docs, id_col, text_col, **index_options)
-    found = joined_to_groups(rows, index, ["hash", "digest"], "group_size")
+    texts = _texts(docs, id_col, text_col, hashed)
+    rows = stored(texts.select("id", "hash", F.sha2("text", 256).alias("digest")), "text_hashes")
+    links = build_index(texts, rows, **limits).select("hash", F.inline("chain"))
+    found = joined_to_groups(rows, links, ["hash", "digest"], "group_size")
     stays = F.col("id").eqNullSafe(F.col("keep_id"))
     nth = F.row_number().over(Window.partitionBy("digest", "id").orderBy(F.lit(0)))
     return found.select(
@@ -80,12 +74,15 @@ def duplicate_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The input rows that stay, unchanged: of equal texts the one with the largest id."""
-    _, index = _indexed(docs, id_col, text_col)
+    texts = _texts(docs, id_col, text_col)
+    chains = build_index(texts, stored(texts.select("hash"), "text_hashes"))
+    links = chains.select("hash", (F.size("chain") == 1).alias("alone"), F.inline("chain")).drop("group_size")
     rows = packed(docs, id=F.col(id_col), hash=F.xxhash64(ascii_lower(F.col(text_col))))
-    # hash and id together are as good as unique, so no common text gathers in one task
-    found = rows.join(index.withColumnRenamed("hash", "h"), F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("hash") == F.col("h")))
-    own = F.sha2(ascii_lower(F.col(f"row.`{text_col}`")), 256)
-    return first_of_repeats(found.filter(own == F.col("digest")), "digest", "id").select("row.*")
+    # A row is looked up by its hash and id together, so no common text gathers in one task.
+    key = ["hash", "id_hash"]
+    found = rows.withColumn("id_hash", F.xxhash64("id")).join(links.withColumn("id_hash", F.xxhash64("keep_id")), key)
+    same = F.col("alone") | (F.sha2(ascii_lower(F.col(f"row.`{text_col}`")), 256) == F.col("digest"))
+    return first_of_repeats(found.filter(F.col("id").eqNullSafe(F.col("keep_id")) & same), *key, "digest").select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -39,8 +39,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
 SHARPNESS = 1.0
 UNKNOWN_WEIGHT = -20.0
-EDGES_KEPT = 10_000_000
+EDGES_KEPT = 6_000_000
 LETTERS_AT_ONCE = 500_000
+WORDS_AT_ONCE, TEXTS_AT_ONCE = 10_000, 100
 GOLDEN, STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 
 
@@ -174,8 +175,9 @@ class Sampler:
         words = [self.word.findall(" " + t) if t else [] for t in texts]
         sizes = np.array([len(w) for w in words], np.int64)
         words = list(chain.from_iterable(words))
-        if new := set(words) - self.ends.keys():
-            self.add(list(new))
+        new = list(set(words) - self.ends.keys())
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            self.add(new[i : i + WORDS_AT_ONCE])
         at = np.fromiter(map(self.ends.__getitem__, words), np.int64, len(words))
         first = np.repeat(np.cumsum(sizes) - sizes, sizes)
         seeds = np.repeat(keys.astype(np.uint64), sizes) + (np.arange(len(at)) - first).astype(np.uint64) * GOLDEN
@@ -230,10 +232,14 @@ def encoded(sampler: Sampler, texts: list[str | None], keys: np.ndarray) -> tupl
 
 def decoded(spelled: pa.BinaryArray, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The texts of all piece ids in a row; text n's ids lie between its bounds."""
-    letters = spelled.take(pa.array(ids))
-    ends = np.concatenate(([0], np.cumsum(pc.binary_length(letters).to_numpy(zero_copy_only=False))))[bounds].tolist()
-    raw = bytes(letters.buffers()[2] or b"")
-    return pa.array([raw[a + 1 : b].decode() for a, b in pairwise(ends)], pa.string())  # encoding puts a space first
+    texts = []
+    for i in range(0, len(bounds) - 1, TEXTS_AT_ONCE):
+        part = bounds[i : i + TEXTS_AT_ONCE + 1]
+        letters = spelled.take(pa.array(ids[part[0] : part[-1]]))
+        ends = np.concatenate(([0], np.cumsum(pc.binary_length(letters).to_numpy(zero_copy_only=False))))[part - part[0]]
+        raw = bytes(letters.buffers()[2] or b"")
+        texts += [raw[a + 1 : b].decode() for a, b in pairwise(ends.tolist())]  # encoding puts a space first
+    return pa.array(texts, pa.string())
 
 
 class Coder:
