@@ -148,3 +148,49 @@ def mood_price_correlation(days: DataFrame) -> DataFrame:
     varies = (F.min(mood) < F.max(mood)) & (F.max(after) - F.min(after) > SAME_RETURN)
     bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.covar_pop(mood, after), F.stddev_pop(mood) * F.stddev_pop(after))))
     return days.groupBy("ticker").agg(F.count(mood).alias("paired_days"), F.when(varies, bounded).alias("correlation"))
+
+
+def nearest_quote(points: DataFrame, quotes: DataFrame, name: str, after: bool = False) -> DataFrame:
+    """Add to points (``ticker, at``) the last quote at or before ``at``, or with ``after`` the
+    first one at or after it, as a struct of ``fetched_at`` and ``price``.
+
+    Points and quotes of a ticker meet per day, so a ticker that is named all the time is
+    spread over many tasks. What lies beyond the day comes from one quote per day.
+    """
+    day = lambda time: F.floor(F.unix_micros(time) / F.lit(86_400_000_000))
+    priced = quotes.groupBy("ticker", "fetched_at").agg(F.max("price").alias("price"))
+    quote = F.struct("fetched_at", "price")
+    marks = priced.select("ticker", F.col("fetched_at").alias("at"), day("fetched_at").alias("_day"), quote.alias("_quote"))
+    order = [F.col("at").desc() if after else F.col("at"), F.col("_point").isNotNull()]
+    own = Window.partitionBy("ticker", "_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rest = F.struct(*[c for c in points.columns if c not in ("ticker", "at")], F.lit(True).alias("_is_point"))
+    both = points.select("ticker", "at", day("at").alias("_day"), rest.alias("_point")).unionByName(marks, allowMissingColumns=True)
+    within = both.withColumn("_own", F.last("_quote", ignorenulls=True).over(own)).where("_point is not null")
+
+    edge = F.min("_quote") if after else F.max("_quote")
+    days = marks.groupBy("ticker", "_day").agg(edge.alias("_edge"))
+    asked = points.select("ticker", day("at").alias("_day")).distinct()
+    calendar = asked.join(days, ["ticker", "_day"], "full")
+    beyond = Window.partitionBy("ticker").orderBy(F.desc("_day") if after else F.col("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = calendar.withColumn("_carried", F.last("_edge", ignorenulls=True).over(beyond)).drop("_edge")
+    found = within.drop("_quote").join(carried, ["ticker", "_day"], "left")
+    return found.select("ticker", "at", "_point.*", F.coalesce("_own", "_carried").alias(name)).drop("_is_point")
+
+
+def prices_around(mentions: DataFrame, quotes: DataFrame, later: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Each mention (``post_id, ticker, mentioned_at``) beside the ticker's price just before
+    it and the first one ``later``."""
+    usable = quotes.where(F.col("error").isNull() & (F.col("price") > 0)).withColumn("ticker", F.upper(strip_ws(F.col("ticker"))))
+    before = nearest_quote(mentions.withColumn("at", F.col("mentioned_at")), usable, "before")
+    target = F.timestamp_micros(F.unix_micros("mentioned_at") + F.lit(int(later / timedelta(microseconds=1))))
+    both = nearest_quote(before.withColumn("at", target), usable, "after", after=True)
+    return both.select(
+        "post_id",
+        "ticker",
+        "mentioned_at",
+        F.col("before.fetched_at").alias("before_at"),
+        F.col("before.price").alias("price_before"),
+        F.col("after.fetched_at").alias("after_at"),
+        F.col("after.price").alias("price_after"),
+        (F.col("after.price") / F.col("before.price") - 1).alias("price_change"),
+    )

@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerpulse.operators import quotes as q
-from tickerpulse.plans import history
+from tickerpulse.plans import history, live
 from tickerpulse.sources import tables
 
 
@@ -78,3 +79,10 @@ def mood_and_price(spark: SparkSession, root: str) -> DataFrame:
 def mood_price_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Whether a ticker's mood runs ahead of its share price."""
     return q.mood_price_correlation(mood_and_price(spark, root))
+
+
+def price_at_mention(spark: SparkSession, root: str, later: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Each mention of a ticker beside its share price just before the post and some time after."""
+    created = live.open_feed(spark, root).posts.select("post_id", F.col("created").alias("mentioned_at"))
+    mentions = live.thread_tickers(spark, root).select("post_id", F.explode("mentioned_tickers").alias("ticker"))
+    return q.prices_around(mentions.join(created, "post_id"), normalize_quotes(spark, root), later)
