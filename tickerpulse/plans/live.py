@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.time import date_lit, utc_day
@@ -66,27 +66,42 @@ def _scores(feed: Feed) -> DataFrame:
     return sent.thread_scores(posts, sent.comment_rollup(comments))
 
 
+def tag_and_score(
+    units: DataFrame,
+    key: str,
+    names: dictionaries.TickerDictionary,
+    words: dictionaries.SentimentDictionary,
+    run: tuple[str, ...] = (),
+) -> DataFrame:
+    """The columns of ``units`` without their ``text``, plus ``tickers`` and the text's scores."""
+    tagged = tickers.tag_texts(units, names)
+    carry = [c for c in tagged.columns if c not in (*run, key, "text")]
+    return sent.score_units(tagged, words, [*run, key], carry=carry)
+
+
 def analyzed_threads(feed: Feed, run: tuple[str, ...] = ()) -> DataFrame:
     """One row per current post: ``forum``, ``created``, ``mentioned_tickers`` and its scores.
 
-    Every text is tagged and scored in one projection. Comments then meet their thread
-    in a single aggregation by ``post_id`` whose state is bounded whatever the thread's
-    size: a count, a sum and the set of tickers (each comment contributes one statistics
-    row and one row per ticker it names, so the set is merged map-side). The per-comment
-    score list is not built here; ``score_threads`` builds it where it is asked for.
-    ``run`` names columns of posts and comments that tell apart several runs' threads.
+    Every text is tagged and scored in one projection. ``run`` names columns of posts and
+    comments that tell apart several runs' threads.
     """
+    post_units = feed.posts.select(*run, "post_id", "forum", "created", threads.post_text().alias("text"))
+    posts = tag_and_score(post_units, "post_id", feed.tickers, feed.sentiment, run)
+    comments = tag_and_score(feed.kept, "comment_id", feed.tickers, feed.sentiment, run)
+    return threads_of_scored(posts, comments, run)
 
-    def tag_and_score(units: DataFrame, key: str) -> DataFrame:
-        tagged = tickers.tag_texts(units, feed.tickers)
-        carry = [c for c in tagged.columns if c not in (*run, key, "text")]
-        return sent.score_units(tagged, feed.sentiment, [*run, key], carry=carry)
 
-    post_units = feed.posts.select(*run, "post_id", "forum", "created", threads.post_text().alias("text"))
-    posts = tag_and_score(post_units, "post_id").select(
-        *run, "post_id", "forum", "created", F.col("tickers").alias("_post_tickers"), "word_score", "blend"
-    )
-    comments = tag_and_score(feed.kept, "comment_id").select(
+def threads_of_scored(posts: DataFrame, comments: DataFrame, run: tuple[str, ...] = ()) -> DataFrame:
+    """The threads of ``analyzed_threads`` from tagged and scored posts and comments.
+
+    Comments meet their thread in a single aggregation by ``post_id`` whose state is bounded
+    whatever the thread's size: a count, a sum and the set of tickers (each comment
+    contributes one statistics row and one row per ticker it names, so the set is merged
+    map-side). The per-comment score list is not built here; ``score_threads`` builds it
+    where it is asked for.
+    """
+    posts = posts.select(*run, "post_id", "forum", "created", F.col("tickers").alias("_post_tickers"), "word_score", "blend")
+    comments = comments.select(
         *run, "post_id", "blend", F.explode(F.concat(F.array(F.lit(None).cast("string")), "tickers")).alias("_ticker")
     )
     stat = F.col("_ticker").isNull()
@@ -111,7 +126,11 @@ def analyzed_threads(feed: Feed, run: tuple[str, ...] = ()) -> DataFrame:
 def _facts(feed: Feed, run_date: date | None = None) -> DataFrame:
     """Mention facts of the feed: one row per (thread, ticker) with its scores."""
     day = date_lit(run_date) if run_date is not None else utc_day(F.col("created"))
-    analyzed = analyzed_threads(feed)
+    return facts_of_threads(analyzed_threads(feed), day)
+
+
+def facts_of_threads(analyzed: DataFrame, day: Column) -> DataFrame:
+    """One row per (thread, ticker) of analyzed threads, dated by ``day``."""
     return analyzed.select(
         "post_id", "forum", day.alias("date"), F.explode("mentioned_tickers").alias("ticker"), *[
             c for c in analyzed.columns if c not in ("post_id", "forum", "created", "mentioned_tickers")

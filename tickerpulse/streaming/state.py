@@ -30,6 +30,18 @@ def replace_batch(rows: DataFrame, root: str, name: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{storage.table_dir(root, name)}/batch_id={batch_id}")
 
 
+def files(spark: SparkSession, folder: str, file_glob: str, schema: StructType, max_files: int = FILES_AT_ONCE) -> DataFrame:
+    """The Parquet files of a folder as a stream."""
+    reader = spark.readStream.format("parquet").schema(schema).option("pathGlobFilter", file_glob)
+    return reader.option("maxFilesPerTrigger", str(max_files)).load(folder)
+
+
+def apply_all(stream: DataFrame, root: str, apply_batch: Callable[[DataFrame, int], None], checkpoint: str = "_checkpoint") -> None:
+    """Feed all that a stream has not yet given to ``apply_batch``; a later call goes on from there."""
+    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{root}/{checkpoint}")
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
 def drain(
     spark: SparkSession,
     folder: str,
@@ -40,10 +52,8 @@ def drain(
     max_files: int = FILES_AT_ONCE,
     checkpoint: str = "_checkpoint",
 ) -> None:
-    """Feed the Parquet files not yet seen to ``apply_batch``; a later call goes on from there."""
-    files = spark.readStream.format("parquet").schema(schema).option("pathGlobFilter", file_glob)
-    stream = files.option("maxFilesPerTrigger", str(max_files)).load(folder).writeStream.foreachBatch(apply_batch)
-    stream.option("checkpointLocation", f"{root}/{checkpoint}").trigger(availableNow=True).start().awaitTermination()
+    """Feed the Parquet files not yet seen to ``apply_batch``."""
+    apply_all(files(spark, folder, file_glob, schema, max_files), root, apply_batch, checkpoint)
 
 
 def largest(rows: DataFrame, column: str):
