@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.time import epoch_to_ts
-from tickerpulse.operators import summaries, threads
+from tickerpulse.operators import report, summaries, threads
 from tickerpulse.plans import daily, live
 from tickerpulse.session import checkpoint_root, job_folder
 from tickerpulse.sources import storage, tables
@@ -22,6 +22,12 @@ from tickerpulse.sources import storage, tables
 DAY = 86_400_000_000
 MINUTE = 60_000_000
 RUN = ("run_at",)
+# What a report reads of a stored thread and its mentions.
+REPORTED = (
+    "date date, run_id string, post_id bigint, post_title string, num_comments bigint, post_sentiment string, post_score double, "
+    "post_word_score double, comment_sentiment string, comment_score double, overall_sentiment string, overall_score double"
+)
+MENTIONED = "date date, run_id string, post_id bigint, ticker string"
 
 
 def by_run(rows: DataFrame, every: timedelta, end: DataFrame) -> DataFrame:
@@ -91,3 +97,20 @@ def deduped_run_summary(spark: SparkSession, root: str, storage_root: str | None
     newest = Window.partitionBy("post_id").orderBy(F.desc("date"), F.desc("run_id"))
     counted = posts.withColumn("_copy", F.row_number().over(newest)).where(F.col("_copy") == 1)
     return summaries.summarize_mentions(mentions.join(counted, ["date", "run_id", "post_id"])).select(*summaries.SUMMARY_COLUMNS)
+
+
+def stored_reports(spark: SparkSession, storage_root: str) -> DataFrame:
+    """The reports of all runs in a store, also written there as text under ``reports``."""
+    posts = storage.read_table(spark, storage_root, storage.POSTS_RAW, REPORTED)
+    mentions = storage.read_table(spark, storage_root, storage.STOCK_MENTIONS, MENTIONED)
+    reports = report.run_reports(posts, mentions)
+    texts = report.report_texts(reports, posts)
+    texts.write.mode("overwrite").partitionBy("date", "run_id").text(f"{storage_root}/reports")
+    return reports
+
+
+def run_report(spark: SparkSession, root: str, storage_root: str | None = None) -> DataFrame:
+    """Run the daily job for every day of the feed and report on each run."""
+    folder = storage_root or job_folder(spark, "run_report")
+    backfill_runs(spark, root, folder)
+    return stored_reports(spark, folder).drop("run_id")

@@ -103,7 +103,7 @@ def replace_summary_dates(summary: DataFrame, root: str, days: set[date]) -> Non
     replace_partitions(summary, root, DAILY_SUMMARY, "date", days)
 
 
-def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, schema: StructType | str | None = None) -> DataFrame:
     """A stored table; with a schema it can also be read while it has no rows."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(table_dir(root, name))
