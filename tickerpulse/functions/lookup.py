@@ -1,33 +1,8 @@
-"""Dictionaries as bounded scalar values.
-
-A dictionary (lexicon, stop list, ticker universe, aliases) is small but user supplied.
-Each one becomes a single map or array value through an uncorrelated scalar subquery:
-Spark computes it once and ships it to every task, so lookups run inside the row's own
-projection with no join and no shuffle of the large side. The aggregate itself checks
-the bound and fails the job with a clear message when a dictionary outgrows it, so a
-broadcast never grows with the data unnoticed.
-"""
+"""Dictionary tables: small, but supplied by the user and of any size."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Largest dictionary, in rows, that is shipped to every task as one value.
-MAX_DICTIONARY_ROWS = 200_000
-
-
-def _bounded(df: DataFrame, value: Column, what: str, max_rows: int) -> Column:
-    n = F.count(F.lit(1))
-    guarded = F.when(n <= F.lit(max_rows), value).otherwise(
-        F.raise_error(F.lit(f"{what} has more than {max_rows} rows; too large to ship to every task"))
-    )
-    return df.agg(guarded.alias(what)).scalar()
-
-
-def values_array(df: DataFrame, col: str, what: str, max_rows: int = MAX_DICTIONARY_ROWS) -> Column:
-    """Sorted ``array`` of the distinct values of one column."""
-    return _bounded(df.select(col).distinct(), F.array_sort(F.collect_list(F.col(col))), what, max_rows)
+from pyspark.sql import DataFrame
 
 
 def measured(df: DataFrame) -> DataFrame:
