@@ -6,6 +6,7 @@ All texts, names and numbers below are made up for the tests.
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
 import pytest
@@ -78,6 +79,16 @@ def test_word_score_uses_finance_weights_and_counts_zero_weights(spark, sentimen
     assert got == [75.0, 37.5, 50.0, 50.0, round((2.5 / 3 + 1) / 2 * 100, 1)]
 
 
+def test_texts_are_scored_inside_their_rows_unless_the_dictionary_is_too_large(spark, sentiment_dict, capsys):
+    texts = ["GOOD but not very good!", "sell-off, hold", "", None, "'good' bad \u00a0 slightly BAD"]
+    units = spark.createDataFrame(list(enumerate(texts)), "post_id long, text string")
+    sent.score_units(units, sentiment_dict, ["post_id"]).explain()
+    plan = capsys.readouterr().out
+    assert "Generate" not in plan and "Exchange" not in plan and "Join" not in plan
+    joined = replace(sentiment_dict, by_word=None)
+    assert _scores(spark, sentiment_dict, texts) == _scores(spark, joined, texts)
+
+
 def _compound(s):
     return s / math.sqrt(s * s + 15)
 

@@ -18,12 +18,18 @@ comment roll-up groups by thread, with partial aggregation before its shuffle.
 
 from __future__ import annotations
 
+import math
+import re
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tickerpulse.functions.numbers import mean_rounded
 from tickerpulse.functions.text import NON_ALNUM, WS_CLASS, count_char
-from tickerpulse.sources.dictionaries import WEIGHT_SCALE, SentimentDictionary
+from tickerpulse.sources.dictionaries import WEIGHT_SCALE, SentimentDictionary, Word
 
 # Rule constants of the valence model: emphasis for an all-caps word, damping before and
 # after the first 'but', per-'!' emphasis and its cap, and the normalisation constant.
@@ -47,7 +53,9 @@ NEGATIVE_AT = -0.05
 # match start only at the first sign of a run, so long runs cost one pass.
 _BETWEEN_WORDS = rf"(?<!{NON_ALNUM}){NON_ALNUM}*?{WS_CLASS}{NON_ALNUM}*"
 
-_TERM = "struct<i:int,tok:string,base:double,boost:double,neg:double,is_but:boolean>"
+# A word as the pattern above leaves it, and the signs inside it.
+WORD = re.compile(r"[^\W_](?:\S*[^\W_])?")
+SIGNS = re.compile(r"[\W_]+")
 
 
 def _token_rows(text: Column) -> Column:
@@ -78,25 +86,108 @@ def _token_rows(text: Column) -> Column:
     return F.concat(whole, bare)
 
 
+def in_capitals(tok: str) -> bool:
+    kinds = {unicodedata.category(c) for c in tok}
+    return "Lu" in kinds and not kinds & {"Ll", "Lt"}
+
+
+def valence(terms: list[tuple[int, str, Word]], has_lower: bool) -> float:
+    """The summed valence of a text from its base terms, boosters, negators and 'but', each with
+    its index and as written. ``has_lower`` tells whether the text has any lower-case letter.
+
+    A booster or negator counts for a term when it sits one, two or three tokens before it.
+    """
+    at = {i: word for i, _, word in terms}
+    but_at = min((i for i, word in at.items() if word.is_but), default=None)
+    total = 0.0
+    for i, tok, word in terms:
+        if word.base is None:
+            continue
+        value = word.base
+        if has_lower and value and in_capitals(tok):
+            value += math.copysign(CAPS_INCREMENT, value)
+        near = [at[i - k] for k in (1, 2, 3) if i - k in at]
+        for other in near:
+            if other.boost is not None and value:
+                value += other.boost * math.copysign(1.0, value)
+        value *= next((other.neg for other in near if other.neg is not None), 1.0)
+        if but_at is not None and i != but_at:
+            value *= BUT_BEFORE if i < but_at else BUT_AFTER
+        total += value
+    return total
+
+
+def known_words(text: str, has_lower: bool, words: dict[str, Word]) -> tuple[int, int | None, float]:
+    """The word-score sums of a text and its valence (see ``unit_lookups``)."""
+    n, total, terms = 0, None, []
+    for i, tok in enumerate(WORD.findall(text)):
+        low = tok.lower()
+        found = words.get(low)
+        scored = found if low.isalnum() else words.get(SIGNS.sub("", low))
+        if scored and scored.entries:
+            n += scored.entries
+            if scored.scaled_weight is not None:
+                total = (total or 0) + scored.scaled_weight
+        if found and found.is_but is not None:
+            terms.append((i, tok, found))
+    return n, total, valence(terms, has_lower)
+
+
+def words_in(text: Column, has_lower: Column, words: dict[str, Word]) -> Column:
+    """``struct<_n, _s, _valence>`` of each text."""
+    result = pa.struct([("_n", pa.int64()), ("_s", pa.int64()), ("_valence", pa.float64())])
+
+    @F.arrow_udf("struct<_n:bigint,_s:bigint,_valence:double>")
+    def search(texts: pa.Array, lower: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), lower.to_pylist())
+        return pa.array([known_words(t or "", low, words) for t, low in pairs], result)
+
+    # Spark may compute a deterministic function again for each column taken from it.
+    return search.asNondeterministic()(text, has_lower)
+
+
+@F.arrow_udf(DoubleType())
+def _valence_of_terms(lists: pa.Array, has_lower: pa.Array) -> pa.Array:
+    def read(terms: list[dict]) -> list[tuple[int, str, Word]]:
+        return [(t["i"], t["tok"], Word(None, None, t["base"], t["boost"], t["neg"], t["is_but"])) for t in terms]
+
+    return pa.array([valence(read(t), low) for t, low in zip(lists.to_pylist(), has_lower.to_pylist())], pa.float64())
+
+
 def unit_lookups(units: DataFrame, d: SentimentDictionary, key: list[str], carry: list[str]) -> DataFrame:
-    """Per unit: ``key``, ``carry``, ``_n`` and ``_s`` (word-score sums) and ``_terms``.
+    """Per unit: ``key``, ``carry``, ``_n`` and ``_s`` (word-score sums), ``_valence`` (summed, before
+    exclamation marks) and ``_bangs``.
+
+    Each text's words are looked up inside its own row, so nothing is shuffled; only for a
+    dictionary too large for a task do they join to it.
+    """
+    if d.by_word is None:
+        return joined_lookups(units, d, key, carry)
+    found = words_in(F.col("text"), _has_lower(), d.by_word)
+    return units.select(*key, *carry, _bangs(), found.alias("_found")).select(*key, *carry, "_bangs", "_found.*")
+
+
+def _has_lower() -> Column:
+    return F.col("text").rlike(r"\p{Ll}")
+
+
+def _bangs() -> Column:
+    return F.least(count_char(F.col("text"), "!"), F.lit(EXCLAMATION_CAP)).alias("_bangs")
+
+
+def joined_lookups(units: DataFrame, d: SentimentDictionary, key: list[str], carry: list[str]) -> DataFrame:
+    """``unit_lookups`` by a join, for a dictionary of any size.
 
     The text's token rows are exploded, joined to the word table and folded back by the
     unit key in one aggregation. One row per unit without a token holds the unit's other
     values, so token rows carry nothing but their key, and keeps units without a known
     word; its lookup key is the unit's own, which spreads these rows if the join
     shuffles. Units are usually partitioned by their key already (deduplicated posts
-    and comments are), so the aggregation moves no data. ``_terms`` lists the tokens
-    found among base terms, boosters, negators and 'but' as ``struct<i, tok, base, boost,
-    neg, is_but>`` in text order.
+    and comments are), so the aggregation moves no data.
     """
     # The per-unit values are computed before the explode, in a projection of their own:
     # next to the generator they would be evaluated (and the text carried) per token.
-    held = F.struct(
-        *carry,
-        F.col("text").rlike(r"\p{Ll}").alias("_has_lower"),
-        F.least(count_char(F.col("text"), "!"), F.lit(EXCLAMATION_CAP)).alias("_bangs"),
-    )
+    held = F.struct(*carry, _has_lower().alias("_has_lower"), _bangs())
     tokens = F.coalesce(_token_rows(F.col("text")), F.array())
     per_unit = units.select(*key, held.alias("_held"), tokens.alias("_tokens"))
     unit_row = F.struct(
@@ -122,7 +213,8 @@ def unit_lookups(units: DataFrame, d: SentimentDictionary, key: list[str], carry
         F.sum(F.when(F.col("_t.scored"), F.col("scaled_weight"))).alias("_s"),
         F.sort_array(F.collect_list(F.when(F.col("_t.i").isNotNull() & F.col("is_but").isNotNull(), term))).alias("_terms"),
     )
-    return folded.select(*key, "_held.*", "_n", "_s", "_terms")
+    found = folded.select(*key, "_held.*", "_n", "_s", "_terms")
+    return found.withColumn("_valence", _valence_of_terms("_terms", "_has_lower")).drop("_terms", "_has_lower")
 
 
 def word_score_from_sum(scaled_sum: Column, n: Column) -> Column:
@@ -145,44 +237,16 @@ def word_score_expr() -> Column:
 
 
 def compound_expr() -> Column:
-    """The compound valence of a unit row carrying ``_terms``, ``_has_lower`` and ``_bangs``.
-
-    A booster or negator counts for a term when it sits one, two or three tokens before
-    it; since the listed tokens are sorted by index, those are among the three entries
-    just before the term's own entry. The valence is 0 when no base term occurs.
-    """
-    listed = F.coalesce(F.col("_terms"), F.array().cast(f"array<{_TERM}>"))
-    but_at = F.array_min(F.transform(F.filter(listed, lambda e: e["is_but"]), lambda e: e["i"]))
-
-    def valence(e: Column, j: Column) -> Column:
-        v0 = e["base"]
-        tok = e["tok"]
-        caps = tok.rlike(r"\p{Lu}") & ~tok.rlike(r"[\p{Ll}\p{Lt}]") & F.col("_has_lower")
-        v1 = v0 + F.when(caps, F.lit(CAPS_INCREMENT) * F.signum(v0)).otherwise(F.lit(0.0))
-
-        def before(k: int, field: str) -> Column:
-            near = [F.get(listed, j - F.lit(m)) for m in (1, 2, 3)]
-            return F.coalesce(*[F.when(x["i"] == e["i"] - F.lit(k), x[field]) for x in near])
-
-        boosts = F.array(*[F.coalesce(before(k, "boost"), F.lit(0.0)) for k in (1, 2, 3)])
-        boosted = F.aggregate(boosts, v1, lambda acc, b: acc + b * F.signum(acc))
-        neg = F.coalesce(*[before(k, "neg") for k in (1, 2, 3)])
-        negated = F.when(neg.isNotNull(), boosted * neg).otherwise(boosted)
-        damp = (
-            F.when(but_at.isNotNull() & (e["i"] < but_at), F.lit(BUT_BEFORE))
-            .when(but_at.isNotNull() & (e["i"] > but_at), F.lit(BUT_AFTER))
-            .otherwise(F.lit(1.0))
-        )
-        return F.when(v0.isNull(), F.lit(0.0)).otherwise(negated * damp)
-
+    """The compound valence of a unit row carrying ``_valence`` and ``_bangs``; 0 when no base
+    term occurs."""
     # Weights carry a few decimals, so the exact sum has at most about six; rounding to
     # nine removes the binary noise that would make a sum of zero test as non-zero.
-    s = F.round(F.aggregate(F.transform(listed, valence), F.lit(0.0), lambda acc, v: acc + v), SUM_DECIMALS)
+    s = F.round("_valence", SUM_DECIMALS)
     s2 = F.when(s != 0, s + F.signum(s) * F.lit(EXCLAMATION_INCREMENT) * F.col("_bangs")).otherwise(s)
     return s2 / F.sqrt(s2 * s2 + F.lit(NORMALIZATION_ALPHA))
 
 
-_LOOKUP_COLUMNS = ["_has_lower", "_bangs", "_n", "_s", "_terms"]
+_LOOKUP_COLUMNS = ["_bangs", "_n", "_s", "_valence"]
 
 
 def with_word_score(units: DataFrame, d: SentimentDictionary, key: list[str], name: str = "word_score") -> DataFrame:

@@ -7,6 +7,7 @@ All of them come from input tables (``ticker_aliases``, ``word_lists``,
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ def merge_lexicon(lexicon_terms: DataFrame) -> DataFrame:
 BUT = "but"
 # Lexicon weights are summed exactly as integer multiples of 1 / WEIGHT_SCALE.
 WEIGHT_SCALE = 1_000_000
+# Words of a sentiment dictionary that every task can hold (some 50 MB); texts join to larger ones.
+MAX_WORDS_IN_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -54,9 +57,20 @@ def ticker_dictionary(ticker_aliases: DataFrame, word_lists: DataFrame) -> Ticke
     )
 
 
+class Word(NamedTuple):
+    """What a ``SentimentDictionary`` says of one word."""
+
+    entries: int | None
+    scaled_weight: int | None
+    base: float | None
+    boost: float | None
+    neg: float | None
+    is_but: bool | None
+
+
 @dataclass(frozen=True)
 class SentimentDictionary:
-    """Lexicons and modifier words as one table that token rows join to.
+    """Lexicons and modifier words as one table in which a text's words are looked up.
 
     ``words`` has one row per ``key``. For the word score, ``entries`` and
     ``scaled_weight`` are the number and summed weight of the merged lexicon's entries
@@ -67,6 +81,8 @@ class SentimentDictionary:
     """
 
     words: DataFrame
+    # The same rows by key, as each task gets them; None if there are too many for that.
+    by_word: dict[str, Word] | None = None
 
 
 def _first_weight(df: DataFrame, key: str) -> DataFrame:
@@ -76,7 +92,7 @@ def _first_weight(df: DataFrame, key: str) -> DataFrame:
 def sentiment_dictionary(lexicon_terms: DataFrame, word_lists: DataFrame) -> SentimentDictionary:
     kinds = {"entries": "long", "scaled_weight": "long", "base": "double", "boost": "double", "neg": "double", "is_but": "boolean"}
 
-    def rows(df: DataFrame, key: str, **values: Column) -> DataFrame:
+    def entries(df: DataFrame, key: str, **values: Column) -> DataFrame:
         return df.select(F.col(key).alias("key"), *[values.get(c, F.lit(None)).cast(t).alias(c) for c, t in kinds.items()])
 
     merged = merge_lexicon(lexicon_terms)
@@ -86,11 +102,11 @@ def sentiment_dictionary(lexicon_terms: DataFrame, word_lists: DataFrame) -> Sen
     but = lexicon_terms.sparkSession.range(1).select(F.lit(BUT).alias("word"))
     no = F.lit(False)
     words = (
-        rows(merged, "term", entries=F.lit(1), scaled_weight=F.round(F.col("weight") * F.lit(WEIGHT_SCALE)))
-        .unionByName(rows(base, "term", base=F.col("weight"), is_but=no))
-        .unionByName(rows(boosters, "word", boost=F.col("weight"), is_but=no))
-        .unionByName(rows(negators, "word", neg=F.col("weight"), is_but=no))
-        .unionByName(rows(but, "word", is_but=F.lit(True)))
+        entries(merged, "term", entries=F.lit(1), scaled_weight=F.round(F.col("weight") * F.lit(WEIGHT_SCALE)))
+        .unionByName(entries(base, "term", base=F.col("weight"), is_but=no))
+        .unionByName(entries(boosters, "word", boost=F.col("weight"), is_but=no))
+        .unionByName(entries(negators, "word", neg=F.col("weight"), is_but=no))
+        .unionByName(entries(but, "word", is_but=F.lit(True)))
         .groupBy("key")
         .agg(
             *[F.sum(c).alias(c) for c in ("entries", "scaled_weight")],
@@ -98,4 +114,6 @@ def sentiment_dictionary(lexicon_terms: DataFrame, word_lists: DataFrame) -> Sen
             F.bool_or("is_but").alias("is_but"),
         )
     )
-    return SentimentDictionary(lookup.measured(words))
+    words = lookup.measured(words)
+    rows = words.limit(MAX_WORDS_IN_TASK + 1).collect()
+    return SentimentDictionary(words, {key: Word(*entry) for key, *entry in rows} if len(rows) <= MAX_WORDS_IN_TASK else None)
