@@ -96,6 +96,16 @@ def test_commenters_are_close_to_the_exact_number(spark):
     assert exact == {t: len(people) for t, people in want.items()}
 
 
+def test_exact_commenters_of_threads_that_name_many_tickers(spark):
+    names = [f"T{i:03}" for i in range(150)]
+    tagged = spark.createDataFrame([(i, names[i :: i + 1]) for i in range(5)] + [(5, [])], "post_id long, mentioned_tickers array<string>")
+    day = date(2026, 2, 1)
+    comments = [(i % 6, day, f"user{i * i % 97}") for i in range(300)]
+    exact = discussion.exact_commenters(spark.createDataFrame(comments, "post_id long, day date, author string"), tagged, day, day)
+    want = {t: len({a for post, _, a in comments if post < 5 and t in names[post :: post + 1]}) for t in names}
+    assert {r["ticker"]: r["commenters"] for r in exact.collect()} == want
+
+
 def test_jobs_run_on_odd_tables(spark):
     root = data_dir("odd")
     assert jobs.discussion_bursts(spark, root).count() > 0

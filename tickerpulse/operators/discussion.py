@@ -59,11 +59,23 @@ def commenters_in_range(sketches: DataFrame, lo: date, hi: date) -> DataFrame:
 
 
 def exact_commenters(comments: DataFrame, tagged: DataFrame, lo: date, hi: date) -> DataFrame:
-    """The exact numbers that ``commenters_in_range`` estimates."""
+    """The exact numbers that ``commenters_in_range`` estimates.
+
+    Tickers are numbered and a thread's set of them is held as bits, 64 to a row. So an author
+    meets a few rows per thread and not one per ticker, which would multiply where busy threads
+    name many.
+    """
     chosen = comments.where(F.col("day").between(F.lit(lo), F.lit(hi)) & F.col("author").isNotNull())
     named = tagged.select("post_id", F.explode("mentioned_tickers").alias("ticker"))
-    people = chosen.select("post_id", "author").distinct().join(named, "post_id").select("ticker", "author").distinct()
-    return people.groupBy("ticker").agg(F.count("*").alias("commenters"))
+    # One row per ticker, so the window stays small.
+    place = F.row_number().over(Window.orderBy("ticker"))
+    tickers = named.select("ticker").distinct().select("ticker", place.alias("n")).select(
+        "ticker", F.expr("n div 64").alias("part"), F.expr("shiftleft(1L, n % 64)").alias("bit")
+    )
+    sets = named.join(tickers, "ticker").groupBy("post_id", "part").agg(F.bit_or("bit").alias("bits"))
+    people = chosen.select("post_id", "author").distinct().join(sets, "post_id").groupBy("author", "part").agg(F.bit_or("bits").alias("bits"))
+    alike = people.groupBy("part", "bits").agg(F.count("*").alias("people"))
+    return alike.join(tickers, "part").where(F.col("bits").bitwiseAND(F.col("bit")) != 0).groupBy("ticker").agg(F.sum("people").alias("commenters"))
 
 
 def cut_in_phases(values: np.ndarray, penalty: float = PENALTY) -> list[int]:
