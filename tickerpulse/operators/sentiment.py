@@ -57,6 +57,10 @@ _BETWEEN_WORDS = rf"(?<!{NON_ALNUM}){NON_ALNUM}*?{WS_CLASS}{NON_ALNUM}*"
 WORD = re.compile(r"[^\W_](?:\S*[^\W_])?")
 SIGNS = re.compile(r"[\W_]+")
 
+# Pieces of text that a task remembers, and the length of the longest (some 20 MB in all).
+PIECES_HELD = 100_000
+LONGEST_PIECE = 40
+
 
 def _token_rows(text: Column) -> Column:
     """Every lookup a text needs, as one array of ``struct<key, i, tok, scored>``.
@@ -91,56 +95,90 @@ def in_capitals(tok: str) -> bool:
     return "Lu" in kinds and not kinds & {"Ll", "Lt"}
 
 
-def valence(terms: list[tuple[int, str, Word]], has_lower: bool) -> float:
+def valence(terms: list[tuple[int, bool, Word]], has_lower: bool) -> float:
     """The summed valence of a text from its base terms, boosters, negators and 'but', each with
-    its index and as written. ``has_lower`` tells whether the text has any lower-case letter.
+    its index and whether it is in capitals. ``has_lower`` tells whether the text has any lower-case letter.
 
     A booster or negator counts for a term when it sits one, two or three tokens before it.
     """
-    at = {i: word for i, _, word in terms}
-    but_at = min((i for i, word in at.items() if word.is_but), default=None)
+    modifiers = {i: word for i, _, word in terms if word.boost is not None or word.neg is not None}
+    but_at = min([i for i, _, word in terms if word.is_but], default=None)
     total = 0.0
-    for i, tok, word in terms:
-        if word.base is None:
-            continue
+    for i, capitals, word in terms:
         value = word.base
-        if has_lower and value and in_capitals(tok):
+        if value is None:
+            continue
+        if capitals and has_lower and value:
             value += math.copysign(CAPS_INCREMENT, value)
-        near = [at[i - k] for k in (1, 2, 3) if i - k in at]
-        for other in near:
-            if other.boost is not None and value:
-                value += other.boost * math.copysign(1.0, value)
-        value *= next((other.neg for other in near if other.neg is not None), 1.0)
+        if modifiers:
+            near = [modifiers[k] for k in (i - 1, i - 2, i - 3) if k in modifiers]
+            for other in near:
+                if other.boost is not None and value:
+                    value += other.boost * math.copysign(1.0, value)
+            value *= next((other.neg for other in near if other.neg is not None), 1.0) if near else 1.0
         if but_at is not None and i != but_at:
             value *= BUT_BEFORE if i < but_at else BUT_AFTER
         total += value
     return total
 
 
-def known_words(text: str, has_lower: bool, words: dict[str, Word]) -> tuple[int, int | None, float]:
+class Pieces(dict):
+    """What a dictionary says of the pieces of a text between white space.
+
+    Texts use the same words over and over, so each piece is cleaned and looked up when it is
+    first met and then remembered. A piece gives None if it holds no word, an empty tuple for a
+    word without meaning here, else ``(entries, scaled_weight, in capitals, Word)``: the first two
+    for the word score, the others for the valence (None if it does not use the word).
+    """
+
+    def __init__(self, words: dict[str, Word]):
+        super().__init__()
+        self.words = words
+
+    def __missing__(self, piece: str) -> tuple | None:
+        found = self.look_up(piece)
+        if len(piece) <= LONGEST_PIECE:
+            if len(self) >= PIECES_HELD:
+                self.clear()
+            self[piece] = found
+        return found
+
+    def look_up(self, piece: str) -> tuple | None:
+        word = WORD.search(piece)
+        if word is None:
+            return None
+        low = word[0].lower()
+        found = self.words.get(low)
+        scored = found if low.isalnum() else self.words.get(SIGNS.sub("", low))
+        entries, weight = (scored.entries or 0, scored.scaled_weight) if scored else (0, None)
+        used = found if found and found.is_but is not None else None
+        return (entries, weight if entries else None, in_capitals(word[0]), used) if entries or used else ()
+
+
+def known_words(text: str, has_lower: bool, pieces: Pieces) -> tuple[int, int | None, float]:
     """The word-score sums of a text and its valence (see ``unit_lookups``)."""
     n, total, terms = 0, None, []
-    for i, tok in enumerate(WORD.findall(text)):
-        low = tok.lower()
-        found = words.get(low)
-        scored = found if low.isalnum() else words.get(SIGNS.sub("", low))
-        if scored and scored.entries:
-            n += scored.entries
-            if scored.scaled_weight is not None:
-                total = (total or 0) + scored.scaled_weight
-        if found and found.is_but is not None:
-            terms.append((i, tok, found))
-    return n, total, valence(terms, has_lower)
+    words = [found for found in map(pieces.__getitem__, text.split()) if found is not None]
+    for i, found in enumerate(words):
+        if found:
+            entries, weight, capitals, word = found
+            n += entries
+            if weight is not None:
+                total = (total or 0) + weight
+            if word:
+                terms.append((i, capitals, word))
+    return n, total, valence(terms, has_lower) if terms else 0.0
 
 
 def words_in(text: Column, has_lower: Column, words: dict[str, Word]) -> Column:
     """``struct<_n, _s, _valence>`` of each text."""
     result = pa.struct([("_n", pa.int64()), ("_s", pa.int64()), ("_valence", pa.float64())])
+    pieces = Pieces(words)
 
     @F.arrow_udf("struct<_n:bigint,_s:bigint,_valence:double>")
     def search(texts: pa.Array, lower: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), lower.to_pylist())
-        return pa.array([known_words(t or "", low, words) for t, low in pairs], result)
+        return pa.array([known_words(t or "", low, pieces) for t, low in pairs], result)
 
     # Spark may compute a deterministic function again for each column taken from it.
     return search.asNondeterministic()(text, has_lower)
@@ -148,13 +186,13 @@ def words_in(text: Column, has_lower: Column, words: dict[str, Word]) -> Column:
 
 @F.arrow_udf(DoubleType())
 def _valence_of_terms(lists: pa.Array, has_lower: pa.Array) -> pa.Array:
-    def read(terms: list[dict]) -> list[tuple[int, str, Word]]:
-        return [(t["i"], t["tok"], Word(None, None, t["base"], t["boost"], t["neg"], t["is_but"])) for t in terms]
+    def read(terms: list[dict]) -> list[tuple[int, bool, Word]]:
+        return [(t["i"], in_capitals(t["tok"]), Word(None, None, t["base"], t["boost"], t["neg"], t["is_but"])) for t in terms]
 
     return pa.array([valence(read(t), low) for t, low in zip(lists.to_pylist(), has_lower.to_pylist())], pa.float64())
 
 
-def unit_lookups(units: DataFrame, d: SentimentDictionary, key: list[str], carry: list[str]) -> DataFrame:
+def unit_lookups(units: DataFrame, d: SentimentDictionary, key: list[str], carry: list[str | Column]) -> DataFrame:
     """Per unit: ``key``, ``carry``, ``_n`` and ``_s`` (word-score sums), ``_valence`` (summed, before
     exclamation marks) and ``_bangs``.
 
@@ -164,7 +202,7 @@ def unit_lookups(units: DataFrame, d: SentimentDictionary, key: list[str], carry
     if d.by_word is None:
         return joined_lookups(units, d, key, carry)
     found = words_in(F.col("text"), _has_lower(), d.by_word)
-    return units.select(*key, *carry, _bangs(), found.alias("_found")).select(*key, *carry, "_bangs", "_found.*")
+    return units.select(*key, *carry, _bangs(), found.alias("_found")).select("*", "_found.*").drop("_found")
 
 
 def _has_lower() -> Column:
@@ -175,7 +213,7 @@ def _bangs() -> Column:
     return F.least(count_char(F.col("text"), "!"), F.lit(EXCLAMATION_CAP)).alias("_bangs")
 
 
-def joined_lookups(units: DataFrame, d: SentimentDictionary, key: list[str], carry: list[str]) -> DataFrame:
+def joined_lookups(units: DataFrame, d: SentimentDictionary, key: list[str], carry: list[str | Column]) -> DataFrame:
     """``unit_lookups`` by a join, for a dictionary of any size.
 
     The text's token rows are exploded, joined to the word table and folded back by the
@@ -277,12 +315,16 @@ def label(x: Column) -> Column:
 
 
 def score_units(
-    units: DataFrame, d: SentimentDictionary, key: list[str], carry: list[str] | None = None, compound: str | None = None
+    units: DataFrame,
+    d: SentimentDictionary,
+    key: list[str],
+    carry: list[str | Column] | None = None,
+    compound: str | None = None,
 ) -> DataFrame:
     """``key``, ``carry``, ``word_score``, ``compound`` and ``blend`` for text units.
 
-    ``key`` identifies a unit; ``carry`` names other columns of the unit to keep (the
-    text is dropped). When ``compound`` names a column of the units (carried along), it
+    ``key`` identifies a unit; ``carry`` names other columns of the unit to keep or to work out
+    in the same pass over the texts (the text is dropped unless named). When ``compound`` names a column of the units (carried along), it
     is used as the valence as it is.
     """
     keep = list(carry or [])
