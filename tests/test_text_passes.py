@@ -8,6 +8,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from tickerpulse.operators import sentiment as sent
+from tickerpulse.plans import live
 from tickerpulse.sources import dictionaries, tables
 
 AT = datetime(2026, 3, 1)
@@ -43,3 +44,12 @@ def test_a_repeated_word_is_looked_up_once():
     results = {sent.known_words("-- good, plain GOOD! _ ", True, pieces) for _ in range(50)}
     assert results == {(2, 1_000_000, 2.0 + (2.0 + sent.CAPS_INCREMENT))}
     assert words.looked_up == 3
+
+
+def test_tickers_and_scores_come_from_one_pass(spark):
+    names = dictionaries.ticker_dictionary(table(spark, "ticker_aliases"), table(spark, "word_lists"))
+    words = dictionaries.sentiment_dictionary(table(spark, "lexicon_terms"), table(spark, "word_lists"))
+    units = spark.createDataFrame([(1, "oakworks is good"), (2, None)], "post_id long, text string")
+    scored = live.tag_and_score(units, "post_id", names, words)
+    assert plan(scored).count("ArrowEvalPython") == 1
+    assert [(r["post_id"], r["tickers"], r["word_score"]) for r in scored.orderBy("post_id").collect()] == [(1, ["OAK"], 150.0), (2, [], 50.0)]

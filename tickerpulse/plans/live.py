@@ -72,11 +72,13 @@ def tag_and_score(
     names: dictionaries.TickerDictionary,
     words: dictionaries.SentimentDictionary,
     run: tuple[str, ...] = (),
+    keep_text: bool = False,
 ) -> DataFrame:
-    """The columns of ``units`` without their ``text``, plus ``tickers`` and the text's scores."""
-    tagged = tickers.tag_texts(units, names)
-    carry = [c for c in tagged.columns if c not in (*run, key, "text")]
-    return sent.score_units(tagged, words, [*run, key], carry=carry)
+    """The columns of ``units``, without their ``text`` unless asked for, plus ``tickers`` and the
+    text's scores. Both searches get the texts in one pass."""
+    carry = [c for c in units.columns if c not in (*run, key) and (keep_text or c != "text")]
+    found = tickers.tickers_in(F.col("text"), names).alias("tickers")
+    return sent.score_units(units, words, [*run, key], carry=[*carry, found])
 
 
 def analyzed_threads(feed: Feed, run: tuple[str, ...] = ()) -> DataFrame:
