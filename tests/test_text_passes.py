@@ -53,3 +53,11 @@ def test_tickers_and_scores_come_from_one_pass(spark):
     scored = live.tag_and_score(units, "post_id", names, words)
     assert plan(scored).count("ArrowEvalPython") == 1
     assert [(r["post_id"], r["tickers"], r["word_score"]) for r in scored.orderBy("post_id").collect()] == [(1, ["OAK"], 150.0), (2, [], 50.0)]
+
+
+def test_the_company_summary_passes_once_over_posts_and_once_over_comments(spark, tmp_path):
+    for name in ROWS:
+        table(spark, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    summary = live.company_summary(spark, str(tmp_path))
+    assert plan(summary).count("ArrowEvalPython") == 2
+    assert [(r["ticker"], r["post_score_count"], r["num_comments_analyzed_sum"]) for r in summary.collect()] == [("OAK", 1, 1)]

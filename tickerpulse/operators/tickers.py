@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tickerpulse.sources.dictionaries import TickerDictionary
 
-SYMBOL = re.compile(r"(?<!\w)[A-Z]{2,5}(?!\w)")
+# A search that starts at a capital, and looks back only there, skips all other signs quickly.
+SYMBOL = re.compile(r"[A-Z](?<!\w[A-Z])[A-Z]{1,4}(?!\w)")
 IN_WORD = re.compile(r"\w")
 _FINDERS: dict[str, TickerFinder] = {}
 
