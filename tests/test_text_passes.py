@@ -10,6 +10,7 @@ from datetime import datetime
 from tickerpulse.operators import sentiment as sent
 from tickerpulse.plans import live
 from tickerpulse.sources import dictionaries, tables
+from tickerpulse.streaming import feed_summary
 
 AT = datetime(2026, 3, 1)
 COMMENT = (7, 1, 0, 0, "oakworks looks very good", "a", 1_772_000_000.0, AT)
@@ -61,3 +62,13 @@ def test_the_company_summary_passes_once_over_posts_and_once_over_comments(spark
     summary = live.company_summary(spark, str(tmp_path))
     assert plan(summary).count("ArrowEvalPython") == 2
     assert [(r["ticker"], r["post_score_count"], r["num_comments_analyzed_sum"]) for r in summary.collect()] == [("OAK", 1, 1)]
+
+
+def test_streamed_texts_are_scored_inside_their_rows(spark):
+    names = dictionaries.ticker_dictionary(table(spark, "ticker_aliases"), table(spark, "word_lists"))
+    words = dictionaries.sentiment_dictionary(table(spark, "lexicon_terms"), table(spark, "word_lists"))
+    posts = feed_summary.scored_posts(table(spark, "feed_posts"), names, words)
+    comments = feed_summary.scored_comments(table(spark, "feed_comments"), names, words)
+    for scored in (posts, comments):
+        assert "Join" not in plan(scored)
+        assert [r["tickers"] for r in scored.collect()] == [["OAK"]]

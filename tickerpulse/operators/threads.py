@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.ordinal import ordinal_within
@@ -66,6 +66,22 @@ def normalize_posts(posts: DataFrame, site_prefix: str = SITE_PREFIX, keep: tupl
     )
 
 
+def _may_count(cutoff: datetime) -> Column:
+    """Whether a comment is top-level, at or after the cutoff and not deleted."""
+    return (
+        (F.col("depth") == 0)
+        & (epoch_to_ts(F.col("created_utc")) >= utc_ts_lit(cutoff))
+        & F.col("body").isNotNull()
+        & ~F.col("body").isin(*REMOVED_BODIES)
+    )
+
+
+def kept_text(cutoff: datetime = COMMENT_CUTOFF) -> Column:
+    """The stripped text of a comment that ``clean_comments`` keeps, null for any other."""
+    text = strip_ws(F.col("body"))
+    return F.when(_may_count(cutoff) & (F.length(text) > 10), text)
+
+
 def clean_comments(comments: DataFrame, cutoff: datetime = COMMENT_CUTOFF, keep: tuple[str, ...] = ()) -> DataFrame:
     """Top-level comments at or after the cutoff, not deleted, over 10 characters once stripped.
 
@@ -73,12 +89,7 @@ def clean_comments(comments: DataFrame, cutoff: datetime = COMMENT_CUTOFF, keep:
     """
     text = strip_ws(F.col("body"))
     return (
-        comments.where(
-            (F.col("depth") == 0)
-            & (epoch_to_ts(F.col("created_utc")) >= utc_ts_lit(cutoff))
-            & F.col("body").isNotNull()
-            & ~F.col("body").isin(*REMOVED_BODIES)
-        )
+        comments.where(_may_count(cutoff))
         .select(*keep, "comment_id", "post_id", "position", text.alias("text"))
         .where(F.length("text") > 10)
     )
@@ -97,15 +108,19 @@ def recent_posts(posts: DataFrame, as_of: datetime, window: timedelta = timedelt
     return posts.where(created >= utc_ts_lit(as_of - window))
 
 
-def assemble_threads(posts: DataFrame, kept_comments: DataFrame) -> DataFrame:
+def assemble_threads(
+    posts: DataFrame, kept_comments: DataFrame, keep: tuple[str, ...] = (), of_comments: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per normalized post with its kept comments in feed order.
 
     Comments are ordered by ``position`` then ``comment_id``. Posts without kept comments
     get an empty list; comments of posts that never landed are left out. The list of a
-    very large thread is still one row, as the thread schema asks.
+    very large thread is still one row, as the thread schema asks. ``keep`` names further
+    columns of the posts, ``of_comments`` further columns of the comments, each a list in the
+    same order (null without comments).
     """
     nested = kept_comments.groupBy("post_id").agg(
-        F.sort_array(F.collect_list(F.struct("position", "comment_id", "text"))).alias("_kept")
+        F.sort_array(F.collect_list(F.struct("position", "comment_id", "text", *of_comments))).alias("_kept")
     )
     return posts.join(nested, "post_id", "left").select(
         "post_id",
@@ -118,6 +133,8 @@ def assemble_threads(posts: DataFrame, kept_comments: DataFrame) -> DataFrame:
         "created",
         F.coalesce(F.transform("_kept", lambda c: c["text"]), F.array().cast("array<string>")).alias("comments"),
         "url",
+        *keep,
+        *[F.col(f"_kept.{c}").alias(f"comment_{c}") for c in of_comments],
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.time import utc_day
+from tickerpulse.operators import sentiment as sent
 from tickerpulse.operators import summaries, threads
 from tickerpulse.plans import live
 from tickerpulse.session import checkpoint_root, job_folder
@@ -40,16 +41,25 @@ def newest(rows: DataFrame, key: str) -> DataFrame:
 
 def scored_posts(posts: DataFrame, names: dictionaries.TickerDictionary, words: dictionaries.SentimentDictionary) -> DataFrame:
     latest = threads.normalize_posts(threads.current_posts(posts), keep=("fetched_at",))
-    units = latest.select("post_id", threads.post_text().alias("text"))
-    return latest.join(live.tag_and_score(units, "post_id", names, words), "post_id")
+    return live.tag_and_score(latest.withColumn("text", threads.post_text()), "post_id", names, words)
 
 
 def scored_comments(comments: DataFrame, names: dictionaries.TickerDictionary, words: dictionaries.SentimentDictionary) -> DataFrame:
     """The newest fetch of each comment; ``text`` is null if it isn't one to keep."""
     latest = threads.current_comments(comments)
-    kept = threads.clean_comments(latest).select("comment_id", "text")
-    scored = live.tag_and_score(kept, "comment_id", names, words)
-    return latest.select("comment_id", "fetched_at", "post_id", "position").join(kept, "comment_id", "left").join(scored, "comment_id", "left")
+    units = latest.select("comment_id", "fetched_at", "post_id", "position", threads.kept_text().alias("text"))
+    return live.tag_and_score(units, "comment_id", names, words, keep_text=True)
+
+
+def assembled_threads(posts: DataFrame, kept: DataFrame) -> DataFrame:
+    """Threads with their tickers and scores, worked out from the comment list that each holds
+    anyway, so posts and comments meet only once."""
+    rows = threads.assemble_threads(posts, kept, ("tickers", "word_score", "blend"), ("tickers", "blend"))
+    n, empty = F.col("num_comments"), F.array().cast("array<string>")
+    total = F.aggregate("comment_blend", F.lit(0.0), lambda so_far, blend: so_far + blend)
+    named = F.concat("tickers", F.coalesce(F.flatten("comment_tickers"), empty))
+    rows = rows.withColumns({"num_comments_analyzed": n, "comment_mean": F.when(n > 0, total / n)})
+    return rows.select(*THREAD_COLUMNS, F.array_sort(F.array_distinct(named)).alias("mentioned_tickers"), *sent.thread_columns(with_list=False))
 
 
 def apply_batch(
@@ -75,18 +85,17 @@ def apply_batch(
     mine = comments.join(touched, "post_id", "left_semi").select("comment_id").distinct()
     kept = newest(comments.join(mine, "comment_id", "left_semi"), "comment_id").where(F.col("text").isNotNull())
     kept = kept.join(touched, "post_id", "left_semi")
-    analyzed = live.threads_of_scored(posts, kept).drop("forum", "created")
-    assembled = threads.assemble_threads(posts, kept).join(analyzed, "post_id")
     held = state.read(spark, state_root, "threads", "post_id bigint, created timestamp, batch_id bigint")
     before = held.where(F.col("batch_id") < batch_id).join(touched, "post_id", "left_semi").select("created").checkpoint()
-    state.replace_batch(assembled, state_root, "threads", batch_id)
+    state.replace_batch(assembled_threads(posts, kept), state_root, "threads", batch_id)
     current = current_rows(spark, state_root)
     now = current.join(touched, "post_id", "left_semi").select("created")
     days = {r["day"] for r in before.union(now).select(utc_day(F.col("created")).alias("day")).distinct().collect()}
     if days:
         facts = live.facts_of_threads(current.drop(*set(THREAD_COLUMNS) - {"post_id", "forum", "created"}), utc_day(F.col("created")))
         summary = summaries.summarize_mentions(facts.where(F.col("date").isin(list(days)))).select(*summaries.SUMMARY_COLUMNS)
-        storage.replace_summary_dates(summary, state_root, days)
+        # The summary is written and then asked for its dates: checkpointed, it is worked out once.
+        storage.replace_summary_dates(summary.checkpoint(), state_root, days)
 
 
 def current_rows(spark: SparkSession, state_root: str) -> DataFrame:
