@@ -18,16 +18,19 @@ comment roll-up groups by thread, with partial aggregation before its shuffle.
 
 from __future__ import annotations
 
-import math
 import re
 import unicodedata
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tickerpulse.functions.numbers import mean_rounded
+from tickerpulse.functions.pieces import cut, rows_at
 from tickerpulse.functions.text import NON_ALNUM, WS_CLASS, count_char
 from tickerpulse.sources.dictionaries import WEIGHT_SCALE, SentimentDictionary, Word
 
@@ -95,31 +98,37 @@ def in_capitals(tok: str) -> bool:
     return "Lu" in kinds and not kinds & {"Ll", "Lt"}
 
 
-def valence(terms: list[tuple[int, bool, Word]], has_lower: bool) -> float:
-    """The summed valence of a text from its base terms, boosters, negators and 'but', each with
-    its index and whether it is in capitals. ``has_lower`` tells whether the text has any lower-case letter.
+class Terms(NamedTuple):
+    """Words with a meaning for the valence, as arrays in the order of their texts and places."""
 
-    A booster or negator counts for a term when it sits one, two or three tokens before it.
+    row: np.ndarray  # the number of the text
+    place: np.ndarray  # the word's index in it
+    capitals: np.ndarray
+    base: np.ndarray  # this and the next two are NaN where the word has none
+    boost: np.ndarray
+    neg: np.ndarray
+    is_but: np.ndarray
+
+
+def valence(t: Terms, has_lower: np.ndarray) -> np.ndarray:
+    """The summed valence of each text. ``has_lower`` tells which texts have any lower-case letter.
+
+    A booster or negator counts for a term when it sits one, two or three words before it.
     """
-    modifiers = {i: word for i, _, word in terms if word.boost is not None or word.neg is not None}
-    but_at = min([i for i, _, word in terms if word.is_but], default=None)
-    total = 0.0
-    for i, capitals, word in terms:
-        value = word.base
-        if value is None:
-            continue
-        if capitals and has_lower and value:
-            value += math.copysign(CAPS_INCREMENT, value)
-        if modifiers:
-            near = [modifiers[k] for k in (i - 1, i - 2, i - 3) if k in modifiers]
-            for other in near:
-                if other.boost is not None and value:
-                    value += other.boost * math.copysign(1.0, value)
-            value *= next((other.neg for other in near if other.neg is not None), 1.0) if near else 1.0
-        if but_at is not None and i != but_at:
-            value *= BUT_BEFORE if i < but_at else BUT_AFTER
-        total += value
-    return total
+    value = t.base + np.where(t.capitals & has_lower[t.row] & (t.base != 0), np.copysign(CAPS_INCREMENT, t.base), 0.0)
+    factor = np.full(len(value), np.nan)
+    for k in (1, 2, 3):  # the nearest first
+        near = (t.row[k:] == t.row[:-k]) & (t.place[k:] - t.place[:-k] <= 3)
+        after, boost = value[k:], t.boost[:-k]
+        after += np.where(near & ~np.isnan(boost) & (after != 0), boost * np.copysign(1.0, after), 0.0)
+        factor[k:] = np.where(near & np.isnan(factor[k:]), t.neg[:-k], factor[k:])
+    value *= np.where(np.isnan(factor), 1.0, factor)
+    but_at = np.full(len(has_lower), -1)
+    but_at[t.row[t.is_but][::-1]] = t.place[t.is_but][::-1]  # the first one stays
+    but_at = but_at[t.row]
+    value *= np.select([(but_at < 0) | (t.place == but_at), t.place < but_at], [1.0, BUT_BEFORE], BUT_AFTER)
+    counts = ~np.isnan(t.base)
+    return np.bincount(t.row[counts], value[counts], len(has_lower))
 
 
 class Pieces(dict):
@@ -156,29 +165,54 @@ class Pieces(dict):
 
 
 def known_words(text: str, has_lower: bool, pieces: Pieces) -> tuple[int, int | None, float]:
-    """The word-score sums of a text and its valence (see ``unit_lookups``)."""
-    n, total, terms = 0, None, []
-    words = [found for found in map(pieces.__getitem__, text.split()) if found is not None]
-    for i, found in enumerate(words):
-        if found:
-            entries, weight, capitals, word = found
-            n += entries
-            if weight is not None:
-                total = (total or 0) + weight
-            if word:
-                terms.append((i, capitals, word))
-    return n, total, valence(terms, has_lower) if terms else 0.0
+    """The word-score sums of one text and its valence (see ``unit_lookups``)."""
+    return tuple(found[0].as_py() for found in known_words_of(pa.array([text]), pa.array([has_lower]), pieces).flatten())
+
+
+def known_words_of(texts: pa.Array, has_lower: pa.Array, pieces: Pieces) -> pa.StructArray:
+    """``_n, _s, _valence`` of each text of a batch."""
+    starts, ids, distinct = cut(texts)
+    found = [pieces[piece] for piece in distinct]
+    is_word = np.array([f is not None for f in found], bool)
+    is_known = np.array([bool(f) for f in found], bool)
+    at = np.flatnonzero(is_known[ids])  # where the texts have known words
+    entries, weights, capitals, words = zip(*filter(None, found)) if is_known.any() else ((), (), (), ())
+    which = (np.cumsum(is_known) - 1)[ids[at]]
+    row, ends = rows_at(starts, at), np.searchsorted(at, starts)
+
+    def column(values, kind=float) -> np.ndarray:
+        return np.array(list(values), kind)[which]
+
+    def summed(values: np.ndarray) -> np.ndarray:
+        return np.diff(np.concatenate([[0], np.cumsum(values)])[ends])
+
+    words_before = np.concatenate([[0], np.cumsum(is_word[ids])])
+    terms = Terms(
+        row,
+        words_before[at] - words_before[starts[row]],
+        column(capitals, bool),
+        *[column((getattr(w, c, None) for w in words)) for c in ("base", "boost", "neg")],
+        column((bool(w and w.is_but) for w in words), bool),
+    )
+    used = column((w is not None for w in words), bool)
+    unweighed = summed(column((w is not None for w in weights), int)) == 0
+    return pa.StructArray.from_arrays(
+        [
+            pa.array(summed(column(entries, int))),
+            pa.array(summed(column((w or 0 for w in weights), int)), mask=unweighed),
+            pa.array(valence(Terms(*[c[used] for c in terms]), has_lower.fill_null(False).to_numpy(False))),
+        ],
+        ["_n", "_s", "_valence"],
+    )
 
 
 def words_in(text: Column, has_lower: Column, words: dict[str, Word]) -> Column:
     """``struct<_n, _s, _valence>`` of each text."""
-    result = pa.struct([("_n", pa.int64()), ("_s", pa.int64()), ("_valence", pa.float64())])
     pieces = Pieces(words)
 
     @F.arrow_udf("struct<_n:bigint,_s:bigint,_valence:double>")
     def search(texts: pa.Array, lower: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), lower.to_pylist())
-        return pa.array([known_words(t or "", low, pieces) for t, low in pairs], result)
+        return known_words_of(texts, lower, pieces)
 
     # Spark may compute a deterministic function again for each column taken from it.
     return search.asNondeterministic()(text, has_lower)
@@ -186,10 +220,15 @@ def words_in(text: Column, has_lower: Column, words: dict[str, Word]) -> Column:
 
 @F.arrow_udf(DoubleType())
 def _valence_of_terms(lists: pa.Array, has_lower: pa.Array) -> pa.Array:
-    def read(terms: list[dict]) -> list[tuple[int, bool, Word]]:
-        return [(t["i"], in_capitals(t["tok"]), Word(None, None, t["base"], t["boost"], t["neg"], t["is_but"])) for t in terms]
+    terms = lists.flatten()
+    row = pc.list_parent_indices(lists).to_numpy()
+
+    def column(name: str, kind=float) -> np.ndarray:
+        return np.array(pc.struct_field(terms, name).to_pylist(), kind)
 
-    return pa.array([valence(read(t), low) for t, low in zip(lists.to_pylist(), has_lower.to_pylist())], pa.float64())
+    capitals = np.array([in_capitals(tok) for tok in pc.struct_field(terms, "tok").to_pylist()], bool)
+    words = Terms(row, column("i", int), capitals, *map(column, ("base", "boost", "neg")), column("is_but", bool))
+    return pa.array(valence(words, has_lower.fill_null(False).to_numpy(False)))
 
 
 def unit_lookups(units: DataFrame, d: SentimentDictionary, key: list[str], carry: list[str | Column]) -> DataFrame:

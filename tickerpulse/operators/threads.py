@@ -95,6 +95,13 @@ def clean_comments(comments: DataFrame, cutoff: datetime = COMMENT_CUTOFF, keep:
     )
 
 
+def kept_comments(feed_comments: DataFrame, cutoff: datetime = COMMENT_CUTOFF) -> DataFrame:
+    """``clean_comments`` of ``current_comments``, where texts that are not kept are left out
+    before the rows meet their other fetches."""
+    landed = feed_comments.select("comment_id", "post_id", "position", kept_text(cutoff).alias("text"), "fetched_at")
+    return latest_copy(landed, "comment_id").where(F.col("text").isNotNull()).drop("fetched_at")
+
+
 def select_forums(posts: DataFrame, forums: tuple[str, ...] | list[str] = DEFAULT_FORUMS) -> DataFrame:
     """Posts of the listed forums (exact names); an empty list keeps nothing."""
     if not forums:

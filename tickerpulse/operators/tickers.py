@@ -59,8 +59,10 @@ class TickerFinder:
 
     def aliases(self, low: str, whole_words: bool = False) -> list[str]:
         """Distinct tickers whose name the lower-cased text holds."""
-        found = [t for name, whole in self.named(low).items() if whole or not whole_words for t in self.names.get(name)[1]]
-        return list(dict.fromkeys([*found, *([] if whole_words else self.everywhere)]))
+        if whole_words:
+            return list(dict.fromkeys(t for name, whole in self.named(low).items() if whole for t in self.names.get(name)[1]))
+        hits = self.names.iter(low) if len(self.names) else ()
+        return list(dict.fromkeys([t for _, (_, named) in hits for t in named] + self.everywhere))
 
 
 def _finder(token: str, d: TickerDictionary) -> TickerFinder:
@@ -84,7 +86,7 @@ def tickers_in(text: Column, d: TickerDictionary, how: str = "tickers", whole_wo
             "aliases": lambda t, low: finder.aliases(low, whole_words),
             "candidates": lambda t, low: finder.candidates(t),
         }[how]
-        pairs = zip(texts.to_pylist(), lowered.to_pylist())
+        pairs = zip(texts.to_numpy(False), lowered.to_numpy(False))
         return pa.array([[] if t is None else find(t, low) for t, low in pairs], pa.list_(pa.string()))
 
     # Spark may compute a deterministic function again for each filter or column above it.

@@ -49,7 +49,7 @@ def open_feed(
     site_prefix: str = threads.SITE_PREFIX,
 ) -> Feed:
     posts = threads.normalize_posts(threads.current_posts(tables.load(spark, root, "feed_posts")), site_prefix)
-    kept = threads.clean_comments(threads.current_comments(tables.load(spark, root, "feed_comments")), cutoff)
+    kept = threads.kept_comments(tables.load(spark, root, "feed_comments"), cutoff)
     return Feed(spark, posts, kept, root)
 
 
