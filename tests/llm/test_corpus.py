@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -231,6 +232,50 @@ def test_known_personal_data_and_context(spark):
     assert got[41]["spans"] == "id:18:25" and got[42]["spans"] == ""
 
 
+def test_each_form_is_searched_once_in_a_text(spark):
+    plan = personal_data.located(made(spark, ["a"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == len(personal_data.KINDS)
+    assert "split(text" not in plan
+
+
+def test_known_forms_equal_a_search_from_letter_to_letter(spark):
+    # Made-up scraps of addresses and numbers, in any order.
+    scraps = ["a", "Z_", "x@y.org", "@", ".", "1", "12", "1.2.3.4", "300.1.1.1", "+", "+1 555", "(", "-", " ", " ", "\n", "4539 1488 0343 6467", "é", "\U0001f600", "%", "0000"]
+    draw = random.Random(3)
+    texts = ["".join(draw.choices(scraps, k=draw.randint(0, 40))) for _ in range(3000)] + [None, ""]
+    digits, local = "[0-9]", "[A-Za-z0-9._%+-]"
+    # the signs of a run, which a match takes from its start, and the match
+    forms = {
+        0: (local, local + r"++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+        1: (digits, r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
+        2: ("(?!)", r"[0-9](?:[ -]?[0-9])++"),
+        3: ("(?!)", r"\+[0-9][ ().0-9-]+[0-9]"),
+        4: (r"\S", r"[^\s0-9]*+[0-9]\S*+"),
+    }
+
+    def valid(kind, found):
+        number = [int(c) for c in found if c in "0123456789"]
+        if kind == 1:
+            return all(int(part) <= 255 for part in found.split("."))
+        if kind == 2:
+            return 16 <= len(number) <= 19 and sum(n if i % 2 == 0 else sum(divmod(2 * n, 10)) for i, n in enumerate(reversed(number))) % 10 == 0
+        return kind != 3 or 8 <= len(number) <= 15
+
+    expected = set()
+    for doc_id, text in enumerate(texts):
+        for kind, (run, form) in forms.items():
+            end = 0
+            for at in range(len(text or "")):
+                starts = at == end or at > end and not re.match(run, text[at - 1], re.ASCII)
+                if starts and (match := re.compile(form, re.ASCII).match(text, at)):
+                    end = match.end()
+                    if valid(kind, match[0]):
+                        expected.add((doc_id, kind, at, end, match[0]))
+    got = personal_data.located(made(spark, texts)).filter("kind is not null").select("doc_id", "kind", "start", "end", "found").collect()
+    assert {kind for _, kind, *_ in expected} == set(forms)
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
 def test_secrets_are_found_by_their_context(spark):
     # Made-up keys.
     keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(12)]

op5_pii: search each text once per form, and only where its signs occur

Symptom: finding personal data took 720 CPU seconds per GB of documents (JVM 717, Python 0, GC 3).
Evidence: 361 of 371 task seconds on 0.51 GB went into one stage, where ten regular expressions (five forms, once for the matches and once for the text between them) looked back from every letter of every text.
Fix: one expression per form now yields a match together with the text before it and passes over whole runs of letters; texts without a digit, "@" or "+" skip the forms that need one, and digit runs too short for a card number are no longer passed on.
Effect: at 0.6 GB of input CPU 1032 -> 278 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 74 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 9196 -> 738 s, shuffle 0.47 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 6.31 GB, longest task 200 -> 13 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 506 -> 236 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 33 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -22,14 +22,13 @@ from pyspark.sql import functions as F
 
 from tickerpulse.llm.rows import read_table, stored
 
-# Each expression starts only where a whole run of its signs starts, so that long runs
-# are read once and not from each of their letters.
+# For each kind: signs that cannot start a match, how a match starts, and how it goes on.
 FORMS = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
-    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "id": r"(?<!\S)[^\s0-9]*+[0-9]\S*+",
+    "email": (r"[^\w.%+-]", r"[\w.%+-]++", r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+    "ip": (r"[^0-9]", r"[0-9]++", r"\.[0-9]++\.[0-9]++\.[0-9]++"),
+    "card": (r"[^0-9]", r"[0-9]", r"(?:[\x20-]?[0-9]){15,}+"),
+    "phone": (r"[^+]", r"\+", r"[0-9][\x20().0-9-]+[0-9]"),
+    "id": (r"\s", r"[^\s0-9]*+", r"[0-9]\S*+"),
 }
 KINDS = list(FORMS)
 KNOWN = KINDS[:4]
@@ -45,21 +44,23 @@ LUHN_SUM = """aggregate(sequence(1, length(digits)), 0, (total, i) -> total + ca
 
 
 def matches(text: Column, kind: str) -> Column:
-    """All matches of a form from left to right: the letters since the match before, the
-    end of the text between them, and the match."""
-    between, found = F.split(text, FORMS[kind], -1), F.regexp_extract_all(text, F.lit(FORMS[kind]), F.lit(0))
-    pairs = F.arrays_zip(between.alias("between"), found.alias("found"))
-    told = F.transform(
-        pairs,
-        lambda p, i: F.struct(
+    """All matches of a form from left to right, each with the part of the text that leads
+    from the end of the match before to its own end.
+
+    Whatever starts like a match and does not go on like one is passed over as a whole, so
+    long runs are read once and not from each of their letters.
+    """
+    other, start, rest = FORMS[kind]
+    form = rf"\G(?:{other}++|{start}(?!{rest}))*+({start}{rest})"
+    return F.transform(
+        F.regexp_extract_all(text, F.lit(form), F.lit(0)),
+        lambda part, i: F.struct(
             F.lit(KINDS.index(kind)).alias("kind"),
             i.alias("nth"),
-            F.length(p["between"]).alias("gap"),
-            F.right(p["between"], F.lit(CONTEXT_LETTERS)).alias("before"),
-            p["found"].alias("found"),
+            part.alias("part"),
+            F.regexp_extract(part, form, 1).alias("found"),
         ),
     )
-    return F.filter(told, lambda m: m["found"].isNotNull())
 
 
 def is_valid() -> Column:
@@ -75,10 +76,15 @@ def located(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     """A row per valid match: row, doc_id, kind, start, end, found, before; and for every
     document one row without a kind."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), text.alias("text"))
-    found = rows.select("row", "doc_id", F.explode(F.concat(F.array(F.lit(None)), *[matches(F.col("text"), k) for k in KINDS])).alias("m")).select("row", "doc_id", "m.*")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), text.alias("text"), text.rlike("[0-9]").alias("has_digit"))
+    # A form is searched only in texts that have a sign it needs.
+    signs = {"email": F.col("text").contains("@"), "phone": F.col("has_digit") & F.col("text").contains("+")}
+    every = [matches(F.when(signs.get(k, F.col("has_digit")), F.col("text")).otherwise(""), k) for k in KINDS]
+    found = rows.select("row", "doc_id", F.explode(F.concat(F.array(F.lit(None)), *every)).alias("m")).select("row", "doc_id", "m.*")
+    between = F.left("part", F.length("part") - F.length("found"))
+    found = found.select("row", "doc_id", "kind", "nth", "found", F.length("part").alias("letters"), F.right(between, F.lit(CONTEXT_LETTERS)).alias("before"))
     in_turn = Window.partitionBy("row", "kind").orderBy("nth")
-    so_far = F.sum(F.col("gap") + F.length("found")).over(in_turn)
+    so_far = F.sum("letters").over(in_turn)
     # the two matches before are words of the context too
     earlier = [F.lag("found", 2).over(in_turn), F.lag("before").over(in_turn), F.lag("found").over(in_turn)]
     before = F.right(F.concat_ws("", *earlier, "before"), F.lit(CONTEXT_LETTERS))
