@@ -5,6 +5,10 @@ All rows below are made up for the tests.
 
 from __future__ import annotations
 
+import math
+import random
+import re
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -91,6 +95,50 @@ def test_folds_are_predicted_by_the_others(spark):
     assert rows(alone) == {("positive", None, 2)}
 
 
+def folds_by_hand(data):
+    """Cross-validation of rows of ``TRAINING_THREADS`` with plain counters. Examples without
+    an id are in no fold: they train no model, and none predicts them."""
+    examples = [(i if i is None else i % 5, label, re.findall("[a-z]{3,}", text or "")) for i, _, text, _, _, label in data]
+    found = Counter()
+    for fold, label, words in examples:
+        others = [e for e in examples if fold is not None and e[0] not in (None, fold)]
+        classes = Counter(e[1] for e in others)
+        counts = {c: Counter(w for e in others if e[1] == c for w in e[2]) for c in classes}
+        known = {w for n in counts.values() for w in n}
+        score = {
+            c: math.log(classes[c] / len(others)) + sum(math.log((n[w] + 1) / (n.total() + len(known))) for w in words if w in known)
+            for c, n in counts.items()
+        }
+        found[label, min(score, key=lambda c: (-score[c], c), default=None)] += 1
+    return {(*pair, n) for pair, n in found.items()}
+
+
+@pytest.mark.parametrize("common_words", [training.COMMON_WORDS, 20, 1])
+def test_common_and_rare_words_predict_alike(spark, monkeypatch, common_words):
+    draw = random.Random(7)
+    pool = {"positive": "moon rally gain buy", "negative": "crash loss sell fear", "neutral": "chart volume report open"}
+    text = lambda label: " ".join(draw.choices(pool[label].split(), k=4) + ["the"] * 3 + [w + draw.choice(["ing", "ed", ""]) for w in draw.choices(" ".join(pool.values()).split(), k=6)])
+    data = [(draw.randrange(-40, 200), "f", text(label), None, None, label) for label in draw.choices(list(pool), k=300)]
+    # repeated rows, one id with two texts, and examples without an id or any word
+    data += data[:20] + [(None, "f", "moon rally", None, None, "positive"), (7, "f", "moon moon", None, None, "negative"), (7, "f", "crash", None, None, "negative"), (8, "f", None, None, None, "neutral"), (9, "f", "12 ab", None, None, "positive")]
+    monkeypatch.setattr(training, "COMMON_WORDS", common_words)
+    assert rows(training.cross_validate(spark.createDataFrame(data, TRAINING_THREADS))) == folds_by_hand(data)
+
+
+def test_folds_share_one_shuffle_of_rare_words(spark):
+    examples = spark.createDataFrame([(i, "f", "moon rally", None, None, "positive") for i in range(5)], TRAINING_THREADS)
+    plan = training.cross_validate(examples)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") <= 10
+    assert not re.search(r"Exchange hashpartitioning\([^)]*text", plan)
+
+
+def test_folds_of_no_examples_and_of_unknown_labels(spark):
+    examples = spark.createDataFrame([(1, "f", "moon", None, None, "positive"), (2, "f", "moon", None, None, "mixed")], TRAINING_THREADS)
+    assert rows(training.cross_validate(examples.limit(0))) == set()
+    with pytest.raises(Exception, match="invalid sentiment_label: mixed"):
+        training.cross_validate(examples).collect()
+
+
 def test_runs_see_only_what_landed_before_them(spark):
     at = lambda d, h: datetime(2026, 1, d, h)
     landed = [(1, at(1, 5), at(1, 5)), (1, at(1, 5), at(2, 5)), (2, at(1, 13), at(3, 1))]
